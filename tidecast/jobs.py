@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidecast.operators import forecast_store, history, model_store, quality, scoring, summaries
-from tidecast.plans import backtesting, fitting, forecasting, prediction, refit
+from tidecast.operators import approximate, forecast_store, history, model_store, quality, scoring, summaries
+from tidecast.plans import backtesting, exploration, fitting, forecasting, prediction, refit
 from tidecast.session import fresh_dir
 from tidecast.sources.tables import read_table
 
@@ -256,3 +256,23 @@ def refit_changed_series(spark, tables_dir):
     """The merged model table after refitting changed series, written and read back."""
     merged = refit.refit_changed_series(_sales(spark, tables_dir), _models(spark, tables_dir), "2018-01-01")
     return refit.write_merged_models(merged, fresh_dir(spark, "merged-models"))
+
+
+# Approximate statistics and exploration.
+
+
+def approx_history_quartiles(spark, tables_dir):
+    return approximate.approx_history_quartiles(_sales(spark, tables_dir))
+
+
+def approx_distinct_series(spark, tables_dir):
+    return approximate.approx_distinct_series(_sales(spark, tables_dir))
+
+
+def approx_series_quartiles(spark, tables_dir):
+    return approximate.approx_series_quartiles(_sales(spark, tables_dir))
+
+
+def sales_exploration(spark, tables_dir):
+    """Stores, distinct items, top ten series and history statistics as one long table."""
+    return exploration.exploration_report(_sales(spark, tables_dir))
