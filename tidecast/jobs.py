@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidecast.operators import approximate, forecast_store, history, model_store, quality, scoring, summaries
-from tidecast.plans import backtesting, exploration, fitting, forecasting, prediction, refit
+from tidecast.plans import backtesting, exploration, fitting, forecasting, ingest, prediction, refit
 from tidecast.session import fresh_dir
+from tidecast.sources import csv_files
 from tidecast.sources.tables import read_table
 
 
@@ -276,3 +277,26 @@ def approx_series_quartiles(spark, tables_dir):
 def sales_exploration(spark, tables_dir):
     """Stores, distinct items, top ten series and history statistics as one long table."""
     return exploration.exploration_report(_sales(spark, tables_dir))
+
+
+# Landing files and history upkeep.
+
+
+def landing_bad_lines(spark, tables_dir):
+    """Landing data lines that do not parse into four values."""
+    return csv_files.bad_landing_lines(read_table(spark, tables_dir, "landing_lines"))
+
+
+def refresh_daily_history(spark, tables_dir):
+    """Daily history of the loaded feed plus the valid landing lines."""
+    return ingest.refresh_daily_history(_sales(spark, tables_dir), read_table(spark, tables_dir, "landing_lines"))
+
+
+def incremental_daily_history(spark, tables_dir):
+    """Stored history of rows loaded before 2017-10-01, brought up to date by one increment."""
+    return ingest.incremental_daily_history(
+        _sales(spark, tables_dir),
+        fresh_dir(spark, "history"),
+        fresh_dir(spark, "history-staging"),
+        "2017-10-01 00:00:00",
+    )

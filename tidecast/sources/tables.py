@@ -15,6 +15,8 @@ SALES_CSV_SCHEMA = T.StructType(
     ]
 )
 
+SALES_CSV_DDL = "date DATE, store INT, item INT, sales INT"
+
 # The loaded feed: the CSV columns plus the delivered file and its load time.
 LOADED_SALES_SCHEMA = T.StructType(
     SALES_CSV_SCHEMA.fields
