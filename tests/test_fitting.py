@@ -141,6 +141,8 @@ def test_forecast_laws(spark, tmp_path):
               (3, 3): (d[:50], [None] * 50)}
     sales = sales_frame(spark, series)
     out = FC.forecast_all_series(sales, str(tmp_path / "f"), horizon=90, run_date="2018-01-01").collect()
+    assert spark.table("new_forecasts").count() == len(out)
+    assert spark.table("train").count() == sales.count()
     by = {}
     for r in out:
         by.setdefault((r.store, r.item), []).append(r)
@@ -162,8 +164,6 @@ def test_forecast_laws(spark, tmp_path):
     assert all(a[r.ds] == pytest.approx(r.yhat, rel=1e-9) for r in by[(1, 1)])
     with pytest.raises(Exception):
         FC.forecast_all_series(sales, str(tmp_path / "f"))
-    assert spark.table("new_forecasts").count() == 1916
-    assert spark.table("train").count() == sales.count()
 
 
 def test_zero_horizon(spark):

@@ -112,7 +112,8 @@ def partition_by_series(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, n: int
     partitions of CPU-heavy per-series work into a few tasks.
     """
     if n is None:
-        n = df.sparkSession.sparkContext.defaultParallelism
+        spark = df.sparkSession
+        n = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(n, *keys)
 
 

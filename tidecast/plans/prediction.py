@@ -127,8 +127,10 @@ def _spread(df: DataFrame, key: Sequence[str], n_partitions: int | None) -> Data
 
 def with_model_constants(models: DataFrame) -> DataFrame:
     """Add the per-model constants of the interval: changepoint count and mean |delta|."""
-    return models.withColumn("_n_cp", MT.changepoint_count(F.col("changepoints"))).withColumn(
-        "_lambda", MT.mean_abs_delta(F.col("delta"))
+    return models.select(
+        "*",
+        MT.changepoint_count(F.col("changepoints")).alias("_n_cp"),
+        MT.mean_abs_delta(F.col("delta")).alias("_lambda"),
     )
 
 
@@ -139,16 +141,18 @@ def score(frame: DataFrame, columns: Sequence[str] = COMPONENT_COLUMNS) -> DataF
     Null coefficients (a series without a usable model) give null predictions.
     """
     ds = F.col("ds")
-    t = MT.scaled_time(ds, F.col("first_ds"), F.col("span_days"))
-    staged = (
-        frame.withColumn("_t", t)
-        .withColumn(
-            "_trend",
-            F.col("y_scale") * MT.trend_shape(F.col("_t"), F.col("m"), F.col("k"), F.col("changepoints"), F.col("delta")),
-        )
-        .withColumn("_weekly", MT.weekly_effect(ds, F.col("beta_weekly")))
-        .withColumn("_yearly", MT.yearly_effect(ds, F.col("beta_yearly")))
-        .withColumn("_v", MT.future_trend_variance(F.col("_t"), F.col("_n_cp"), F.col("_lambda")))
+    # Three projections: the scaled time, then the terms, then the outputs.  Each
+    # term is computed once and referenced by name, which keeps the plan small.
+    timed = frame.select("*", MT.scaled_time(ds, F.col("first_ds"), F.col("span_days")).alias("_t"))
+    t = F.col("_t")
+    staged = timed.select(
+        "*",
+        (F.col("y_scale") * MT.trend_shape(t, F.col("m"), F.col("k"), F.col("changepoints"), F.col("delta"))).alias(
+            "_trend"
+        ),
+        MT.weekly_effect(ds, F.col("beta_weekly")).alias("_weekly"),
+        MT.yearly_effect(ds, F.col("beta_yearly")).alias("_yearly"),
+        MT.future_trend_variance(t, F.col("_n_cp"), F.col("_lambda")).alias("_v"),
     )
     trend = F.col("_trend")
     s = F.col("_weekly") + F.col("_yearly")
