@@ -205,3 +205,80 @@ def test_backtest_counts_pairs(spark):
     assert r.n == 90 and r.rmse == pytest.approx(math.sqrt(r.mse)) and r.rmse < 6
     assert rows[(1, 1, dt.date(2017, 1, 1))].n == 90
     assert (2, 1, dt.date(2017, 10, 1)) not in rows
+
+
+def test_fitted_table_is_stored_and_rescored(spark, tmp_path):
+    from tidecast.plans.prediction import COMPONENT_COLUMNS, predict_models
+
+    rng = np.random.default_rng(9)
+    d, _, y = planted(3, 1, rng)
+    sales = sales_frame(spark, {(3, 1): (d, y), (4, 1): (d[:300], y[:300])})
+    stored = FT.write_models(FT.fit_sales_models(sales), str(tmp_path / "m"))
+    pred = {(r.store, r.ds): r for r in predict_models(stored, 30, COMPONENT_COLUMNS, key=("store", "item")).collect()}
+    assert len(pred) == (1826 + 30) + (300 + 30)
+    local = fit_series(d, y)
+    days = np.arange(d[0], d[-1] + 31, dtype=float)
+    expect = predict(local, days)
+    got = np.array([pred[(3, dt.date(1970, 1, 1) + dt.timedelta(days=int(x)))].yhat for x in days])
+    assert np.allclose(got, expect, rtol=1e-9, atol=1e-9)
+
+
+def test_flagship_predictions_equal_numpy_scoring(spark, tmp_path):
+    rng = np.random.default_rng(12)
+    d, _, y = planted(2, 2, rng)
+    keep = rng.random(len(d)) > 0.2
+    d, y = d[keep], y[keep]
+    out = FC.forecast_all_series(sales_frame(spark, {(2, 2): (d, y)}), str(tmp_path / "f"), run_date="2018-01-01")
+    rows = sorted(out.collect(), key=lambda r: r.ds)
+    local = fit_series(d, y)
+    days = np.array([(r.ds - dt.date(1970, 1, 1)).days for r in rows], dtype=float)
+    assert len(rows) == len(d) + 90
+    assert np.allclose([r.yhat for r in rows], predict(local, days), rtol=1e-9, atol=1e-9)
+    t = (days - local.first_d) / local.span_days
+    lam = np.mean(np.abs(local.delta))
+    v = len(local.delta) * 2 * lam**2 * np.maximum(t - 1, 0) ** 3 / 3
+    s = predict(local, days) / (local.y_scale * (local.m + local.k * t + (
+        np.maximum(t[:, None] - np.array(local.changepoints)[None, :], 0) @ np.array(local.delta)))) - 1
+    half = 1.959964 * local.y_scale * np.sqrt(local.sigma**2 + (1 + s) ** 2 * v)
+    assert np.allclose([r.yhat_upper - r.yhat for r in rows], half, rtol=1e-7, atol=1e-7)
+
+
+def test_backtest_matches_brute_force(spark):
+    rng = np.random.default_rng(13)
+    d, _, y = planted(1, 3, rng)
+    keep = rng.random(len(d)) > 0.1
+    d, y = d[keep], y[keep]
+    sales = sales_frame(spark, {(1, 3): (d, y)})
+    cutoff = (dt.date(2017, 10, 1) - dt.date(1970, 1, 1)).days
+    r = BT.backtest_holdout(sales).collect()[0]
+    local = fit_series(d[d < cutoff], y[d < cutoff])
+    last = d[d < cutoff].max()
+    test = (d > last) & (d <= last + 90)
+    err = y[test] - predict(local, d[test])
+    assert r.n == test.sum()
+    assert r.mae == pytest.approx(np.mean(np.abs(err)), rel=1e-9)
+    assert r.rmse == pytest.approx(math.sqrt(np.mean(err**2)), rel=1e-9)
+
+
+def test_refit_only_changed_series(spark, tmp_path):
+    from tidecast.plans import refit as RF
+
+    rng = np.random.default_rng(14)
+    d, _, y = planted(1, 1, rng)
+    rows = []
+    for store in (1, 2, 3):
+        for di, yi in zip(d[:400], y[:400]):
+            day = dt.date(1970, 1, 1) + dt.timedelta(days=int(di))
+            loaded = dt.datetime(2017, 12, 20) if (store == 2 and di == d[399]) else dt.datetime(2014, 3, 1)
+            rows.append((day, store, 1, int(yi), "f", loaded))
+    sales = spark.createDataFrame(rows, "date date, store int, item int, sales int, file_name string, loaded_at timestamp_ntz")
+    stored = FT.fit_sales_models(sales.where("store <> 3")).selectExpr(
+        "CAST(store * 10 AS BIGINT) AS model_id", "*", "DATE'2017-01-01' AS training_date")
+    merged = RF.refit_changed_series(sales, stored, "2018-01-01").collect()
+    by = {r.store: r for r in merged}
+    assert (by[1].refit, by[2].refit, by[3].refit) == (False, True, True)
+    assert by[1].training_date == dt.date(2017, 1, 1) and by[2].training_date == dt.date(2018, 1, 1)
+    kept = stored.where("store = 1").collect()[0]
+    assert by[1].delta == kept.delta and by[1].k == kept.k
+    again = RF.refit_changed_series(sales, spark.createDataFrame(merged).drop("refit"), "2018-02-01").collect()
+    assert not any(r.refit for r in again)

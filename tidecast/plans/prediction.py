@@ -178,10 +178,15 @@ def score(frame: DataFrame, columns: Sequence[str] = COMPONENT_COLUMNS) -> DataF
     return staged.select(*keep, *[exprs[c].alias(c) for c in columns])
 
 
-def model_days(models: DataFrame, horizon: int = DEFAULT_HORIZON, n_partitions: int | None = None) -> DataFrame:
+def model_days(
+    models: DataFrame,
+    horizon: int = DEFAULT_HORIZON,
+    n_partitions: int | None = None,
+    key: Sequence[str] = ("model_id",),
+) -> DataFrame:
     """Every day of each usable model's fitted span plus ``horizon`` days after it."""
     usable = with_model_constants(models.where(F.col("status") != F.lit("insufficient_data")))
-    spread = _spread(usable, ["model_id"], n_partitions)
+    spread = _spread(usable, list(key), n_partitions)
     last = F.date_add(F.col("first_ds"), F.col("span_days") + F.lit(horizon))
     return spread.withColumn("ds", F.explode(F.sequence(F.col("first_ds"), last)))
 
@@ -191,10 +196,15 @@ def predict_models(
     horizon: int = DEFAULT_HORIZON,
     columns: Sequence[str] = PREDICTION_COLUMNS,
     n_partitions: int | None = None,
+    key: Sequence[str] = ("model_id",),
 ) -> DataFrame:
-    """Predictions of stored models: ``model_id, ds`` and the requested columns."""
-    scored = score(model_days(models, horizon, n_partitions), columns)
-    return scored.select("model_id", "ds", *columns)
+    """Predictions of a model table: ``*key, ds`` and the requested columns.
+
+    Stored models are keyed by ``model_id``; a freshly fitted table by its
+    series keys (``key=("store", "item")``).
+    """
+    scored = score(model_days(models, horizon, n_partitions, key), columns)
+    return scored.select(*key, "ds", *columns)
 
 
 def predict_from_models(models: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
