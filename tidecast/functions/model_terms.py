@@ -48,44 +48,52 @@ def scaled_time(ds: Column, first_ds: Column, span_days: Column) -> Column:
     return F.try_divide(F.datediff(ds, first_ds).cast("double"), span_days.cast("double"))
 
 
-def _element(arr: Column, i: int) -> Column:
-    return F.coalesce(F.get(arr, i), F.lit(0.0))
-
-
-def trend_shape(t: Column, m: Column, k: Column, changepoints: Column, delta: Column) -> Column:
-    """``g(t)`` of the scaled data: offset, growth and rate changes at changepoints."""
-    total = m + k * t
-    for j in range(MAX_CHANGEPOINTS):
-        cp = F.get(changepoints, j)
-        total = total + F.coalesce(F.get(delta, j) * F.greatest(t - cp, F.lit(0.0)), F.lit(0.0))
-    beyond = F.aggregate(
-        F.slice(F.arrays_zip(changepoints.alias("c"), delta.alias("d")), MAX_CHANGEPOINTS + 1, 1 << 30),
-        F.lit(0.0),
-        lambda acc, x: acc + x["d"] * F.greatest(t - x["c"], F.lit(0.0)),
+# The unrolled sums are written as SQL text and parsed once: one expression
+# object per term instead of hundreds of small ones built one call at a time.
+
+
+def trend_shape_sql(t: str, m: str, k: str, changepoints: str, delta: str) -> str:
+    """SQL for ``g(t)``; null when either array is missing."""
+    terms = " + ".join(
+        f"coalesce(get({delta}, {j}) * greatest({t} - get({changepoints}, {j}), 0D), 0D)"
+        for j in range(MAX_CHANGEPOINTS)
+    )
+    beyond = (
+        f"CASE WHEN size({changepoints}) > {MAX_CHANGEPOINTS} THEN "
+        f"aggregate(slice(arrays_zip({changepoints}, {delta}), {MAX_CHANGEPOINTS + 1}, {1 << 30}), 0D, "
+        f"(acc, x) -> acc + x['{delta}'] * greatest({t} - x['{changepoints}'], 0D)) ELSE 0D END"
     )
-    total = total + F.when(F.size(changepoints) > MAX_CHANGEPOINTS, beyond).otherwise(F.lit(0.0))
-    return F.when(changepoints.isNotNull() & delta.isNotNull(), total)
+    return (
+        f"CASE WHEN {changepoints} IS NOT NULL AND {delta} IS NOT NULL "
+        f"THEN {m} + {k} * {t} + {terms} + {beyond} END"
+    )
+
+
+def trend_shape(t: str, m: str, k: str, changepoints: str, delta: str) -> Column:
+    """``g(t)`` of the scaled data: offset, growth and rate changes at changepoints (column names)."""
+    return F.expr(trend_shape_sql(t, m, k, changepoints, delta))
 
 
-def fourier_sum(d: Column, beta: Column, period: float, order: int) -> Column:
-    """Sum of sin/cos pairs of ``d`` (days since epoch) weighted by ``beta``.
+def fourier_sum_sql(ds: str, beta: str, period: float, order: int) -> str:
+    """SQL for the Fourier sum of ``ds``'s days since epoch; null when ``beta`` is missing.
 
-    ``beta`` is ordered sin 1, cos 1, sin 2, cos 2 and so on; a missing array
-    gives a null effect rather than a silent zero.
+    ``beta`` is ordered sin 1, cos 1, sin 2, cos 2 and so on.
     """
-    total = F.lit(0.0)
+    d = f"CAST(unix_date({ds}) AS DOUBLE)"
+    terms = []
     for n in range(1, order + 1):
-        x = d * F.lit(2.0 * math.pi * n / period)
-        total = total + _element(beta, 2 * n - 2) * F.sin(x) + _element(beta, 2 * n - 1) * F.cos(x)
-    return F.when(beta.isNotNull(), total)
+        w = repr(2.0 * math.pi * n / period)
+        terms.append(f"coalesce(get({beta}, {2 * n - 2}), 0D) * sin({d} * {w}D)")
+        terms.append(f"coalesce(get({beta}, {2 * n - 1}), 0D) * cos({d} * {w}D)")
+    return f"CASE WHEN {beta} IS NOT NULL THEN {' + '.join(terms)} END"
 
 
-def weekly_effect(ds: Column, beta_weekly: Column) -> Column:
-    return fourier_sum(days_since_epoch(ds), beta_weekly, WEEKLY_PERIOD, WEEKLY_ORDER)
+def weekly_effect(ds: str, beta_weekly: str) -> Column:
+    return F.expr(fourier_sum_sql(ds, beta_weekly, WEEKLY_PERIOD, WEEKLY_ORDER))
 
 
-def yearly_effect(ds: Column, beta_yearly: Column) -> Column:
-    return fourier_sum(days_since_epoch(ds), beta_yearly, YEARLY_PERIOD, YEARLY_ORDER)
+def yearly_effect(ds: str, beta_yearly: str) -> Column:
+    return F.expr(fourier_sum_sql(ds, beta_yearly, YEARLY_PERIOD, YEARLY_ORDER))
 
 
 def changepoint_count(changepoints: Column) -> Column:

@@ -147,11 +147,9 @@ def score(frame: DataFrame, columns: Sequence[str] = COMPONENT_COLUMNS) -> DataF
     t = F.col("_t")
     staged = timed.select(
         "*",
-        (F.col("y_scale") * MT.trend_shape(t, F.col("m"), F.col("k"), F.col("changepoints"), F.col("delta"))).alias(
-            "_trend"
-        ),
-        MT.weekly_effect(ds, F.col("beta_weekly")).alias("_weekly"),
-        MT.yearly_effect(ds, F.col("beta_yearly")).alias("_yearly"),
+        (F.col("y_scale") * MT.trend_shape("_t", "m", "k", "changepoints", "delta")).alias("_trend"),
+        MT.weekly_effect("ds", "beta_weekly").alias("_weekly"),
+        MT.yearly_effect("ds", "beta_yearly").alias("_yearly"),
         MT.future_trend_variance(t, F.col("_n_cp"), F.col("_lambda")).alias("_v"),
     )
     trend = F.col("_trend")
@@ -235,14 +233,14 @@ def seasonal_profiles(models: DataFrame, key: Sequence[str] = ("model_id",), n_p
         F.explode(F.sequence(F.lit(0), F.lit(6))).alias("position"),
         "beta_weekly",
     ).withColumn("ds", F.date_add(F.lit(PROFILE_START).cast("date"), F.col("position")))
-    weekly = weekly.select(*key, "component", "position", "ds", MT.weekly_effect(F.col("ds"), F.col("beta_weekly")).alias("effect"))
+    weekly = weekly.select(*key, "component", "position", "ds", MT.weekly_effect("ds", "beta_weekly").alias("effect"))
     yearly = spread.select(
         *key,
         F.lit("yearly").alias("component"),
         F.explode(F.sequence(F.lit(0), F.lit(364))).alias("position"),
         "beta_yearly",
     ).withColumn("ds", F.date_add(F.lit(PROFILE_START).cast("date"), F.col("position")))
-    yearly = yearly.select(*key, "component", "position", "ds", MT.yearly_effect(F.col("ds"), F.col("beta_yearly")).alias("effect"))
+    yearly = yearly.select(*key, "component", "position", "ds", MT.yearly_effect("ds", "beta_yearly").alias("effect"))
     return weekly.unionByName(yearly)
 
 
