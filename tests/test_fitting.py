@@ -282,3 +282,10 @@ def test_refit_only_changed_series(spark, tmp_path):
     assert by[1].delta == kept.delta and by[1].k == kept.k
     again = RF.refit_changed_series(sales, spark.createDataFrame(merged).drop("refit"), "2018-02-01").collect()
     assert not any(r.refit for r in again)
+
+
+def test_in_sample_metrics(spark):
+    rng = np.random.default_rng(15)
+    d, _, y = planted(2, 1, rng)
+    r = FC.in_sample_series_metrics(sales_frame(spark, {(2, 1): (d, y)})).collect()[0]
+    assert r.n == 1826 and abs(r.rmse - 3.0) < 0.3 and 0.93 <= r.coverage <= 0.97

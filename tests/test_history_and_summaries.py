@@ -86,3 +86,32 @@ def test_describe_interpolates_like_pandas(spark):
 def test_top_series_plans_as_top_k(spark):
     plan = S.top_series(sales(spark, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_pivots_hold_the_history(spark, name):
+    from tests.compare import duck_rows
+
+    s = sales(spark, name)
+    h = H.daily_history(s)
+    pivot = S.item_store_pivot(h)
+    _, rows = duck_rows(folder(name), "SELECT item, date, store, SUM(sales) FROM daily_sales WHERE store IS NOT NULL GROUP BY ALL")
+    cells = {(i, d, st): v for i, d, st, v in rows}
+    stores = [c for c in pivot.columns if c not in ("item", "ds")]
+    got = {}
+    for r in pivot.collect():
+        for c in stores:
+            if r[c] is not None:
+                got[(r.item, r.ds, int(c))] = r[c]
+    assert got == {k: v for k, v in cells.items() if v is not None}
+    by_day = S.date_store_pivot(h)
+    _, rows = duck_rows(folder(name), """SELECT date, store, SUM(y) FROM (
+        SELECT store, item, date, SUM(sales) AS y FROM daily_sales GROUP BY ALL)
+        WHERE store IS NOT NULL AND item IS NOT NULL AND date IS NOT NULL AND y IS NOT NULL GROUP BY ALL""")
+    expect = {(d, st): v for d, st, v in rows}
+    got = {}
+    for r in by_day.collect():
+        for c in by_day.columns[1:]:
+            if r[c] is not None:
+                got[(r.ds, int(c))] = r[c]
+    assert got == expect

@@ -300,3 +300,21 @@ def incremental_daily_history(spark, tables_dir):
         fresh_dir(spark, "history-staging"),
         "2017-10-01 00:00:00",
     )
+
+
+# Reports without a fixed layout.
+
+
+def item_store_pivot(spark, tables_dir):
+    """Sales per item and day with one column per store."""
+    return summaries.item_store_pivot(history.daily_history(_sales(spark, tables_dir)))
+
+
+def date_store_pivot(spark, tables_dir):
+    """Sales per day over all items with one column per store, complete rows only."""
+    return summaries.date_store_pivot(history.daily_history(_sales(spark, tables_dir)))
+
+
+def in_sample_series_metrics(spark, tables_dir):
+    """In-sample errors and interval coverage of a fresh fit of every series."""
+    return forecasting.in_sample_series_metrics(_sales(spark, tables_dir))
