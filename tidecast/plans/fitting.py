@@ -117,10 +117,11 @@ def fit_models(
 def fit_partitioned(history: DataFrame, keys: Sequence[str], spec: ModelSpec = ModelSpec()) -> DataFrame:
     """``fit_models`` for a history already hash-partitioned by ``keys`` (no further shuffle).
 
-    ``history`` has exactly the columns ``*keys, ds, y``.  Rows with a null
-    ``ds`` or ``y`` are skipped inside the fit, so the grouped map reads the
-    partitioned history as it is and Spark can share that one exchange with
-    other branches of the same job.  Groups with a null key are dropped.
+    ``history`` has the columns ``*keys, ds, y``.  Rows with a null ``ds`` or
+    ``y`` are skipped inside the fit rather than filtered before it, so the
+    grouped map reads the partitioned history as it is and Spark can share that
+    one exchange with other branches of the same job.  Groups with a null key
+    are dropped.
     """
     ship_package()
     keys = list(keys)
@@ -132,13 +133,12 @@ def fit_partitioned(history: DataFrame, keys: Sequence[str], spec: ModelSpec = M
     columns = [f.name for f in schema.fields]
 
     def fit_group(key, pdf):
-        days = pd.to_datetime(pdf["ds"], errors="coerce")
-        frame = pd.DataFrame(
-            {"d": (days - pd.Timestamp("1970-01-01")).dt.days.astype(float), "y": pdf["y"].astype(float)}
-        )
-        return pd.DataFrame([_fit_row(key, frame, spec, n_keys)], columns=columns)
+        return pd.DataFrame([_fit_row(key, pdf, spec, n_keys)], columns=columns)
 
-    fitted = history.select(*keys, "ds", "y").groupBy(*keys).applyInPandas(fit_group, schema)
+    # Day numbers are computed on the JVM side (above any exchange, so a shared
+    # exchange of the history is still reused) and reach pandas as numbers.
+    rows = history.select(*keys, F.unix_date("ds").alias("d"), F.col("y").cast("double").alias("y"))
+    fitted = rows.groupBy(*keys).applyInPandas(fit_group, schema)
     key_ok = None
     for i in range(n_keys):
         c = F.col(f"_key{i}").isNotNull()
