@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.plans.ingest import LOADED, QUARANTINED
-from tidecast.sources.csv_files import SALES_FIELDS, parsed_landing_lines, split_file_lines
+from tidecast.sources.csv_files import SALES_FIELDS, number_file_lines, parsed_landing_lines
 from tidecast.streaming.sinks import run_available, write_batch
 
 
 def landing_file_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New files under ``landing_path`` as whole-text rows, in arrival order."""
-    reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+    """Lines of new files under ``landing_path``, with their file metadata, in arrival order."""
+    reader = spark.readStream.format("text").option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(landing_path).select("value", "_metadata")
@@ -34,7 +34,7 @@ def stream_sales_files(
     """
 
     def write(files: DataFrame, batch_id: int) -> None:
-        parsed = parsed_landing_lines(split_file_lines(files, landing_path))
+        parsed = parsed_landing_lines(number_file_lines(files, landing_path))
         out = parsed.select(
             "file_name",
             "line_no",
