@@ -2,6 +2,7 @@ import datetime as dt
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 
 from tests.compare import assert_matches_sql
@@ -289,3 +290,20 @@ def test_in_sample_metrics(spark):
     d, _, y = planted(2, 1, rng)
     r = FC.in_sample_series_metrics(sales_frame(spark, {(2, 1): (d, y)})).collect()[0]
     assert r.n == 1826 and abs(r.rmse - 3.0) < 0.3 and 0.93 <= r.coverage <= 0.97
+
+
+def test_forecast_does_not_depend_on_partitioning_or_row_order(spark):
+    from tidecast.operators.history import observed_history
+
+    s = read_table(spark, folder("odd"), "daily_sales")
+    a = FC.forecast_frame(observed_history(s), n_partitions=3)
+    shuffled = s.orderBy(F.rand(7)).repartition(5)
+    b = FC.forecast_frame(observed_history(shuffled), n_partitions=11)
+    ra = {(r.store, r.item, r.ds): (r.y, r.yhat, r.yhat_lower, r.yhat_upper) for r in a.collect()}
+    rb = {(r.store, r.item, r.ds): (r.y, r.yhat, r.yhat_lower, r.yhat_upper) for r in b.collect()}
+    assert ra.keys() == rb.keys()
+    for k, va in ra.items():
+        vb = rb[k]
+        assert va[0] == vb[0]
+        for x, y in zip(va[1:], vb[1:]):
+            assert (x is None and y is None) or x == pytest.approx(y, rel=1e-9, abs=1e-9)
