@@ -56,46 +56,57 @@ def history_before_cutoff(spark, tables_dir):
 
 
 def series_totals(spark, tables_dir):
+    """Total units per store and item over the whole feed."""
     return summaries.series_totals(_sales(spark, tables_dir))
 
 
 def distinct_stores(spark, tables_dir):
+    """The stores present in the feed, ascending."""
     return summaries.distinct_stores(_sales(spark, tables_dir))
 
 
 def distinct_item_count(spark, tables_dir):
+    """Exact number of distinct items, a null item counting once."""
     return summaries.distinct_item_count(_sales(spark, tables_dir))
 
 
 def top_series(spark, tables_dir):
+    """The ten best-selling store and item pairs overall."""
     return summaries.top_series(_sales(spark, tables_dir))
 
 
 def preview_history(spark, tables_dir):
+    """First five daily-history rows by store, item and day."""
     return summaries.preview_history(_sales(spark, tables_dir))
 
 
 def sales_by_year(spark, tables_dir):
+    """Units per calendar year."""
     return summaries.sales_by_year(_sales(spark, tables_dir))
 
 
 def sales_by_month(spark, tables_dir):
+    """Units per calendar month, labelled by its first day."""
     return summaries.sales_by_month(_sales(spark, tables_dir))
 
 
 def sales_by_day(spark, tables_dir):
+    """Units per date over all stores and items."""
     return summaries.sales_by_day(_sales(spark, tables_dir))
 
 
 def weekday_profile(spark, tables_dir):
+    """Mean chain-wide daily total per year and weekday (0 = Sunday)."""
     return summaries.weekday_profile(_sales(spark, tables_dir))
 
 
 def describe_history(spark, tables_dir):
+    """Count, mean, deviation, min, quartiles and max of store, item and y."""
     return summaries.describe_history(_sales(spark, tables_dir))
 
 
 def series_statistics(spark, tables_dir):
+    """Descriptive statistics of daily sales per series."""
     return summaries.series_statistics(_sales(spark, tables_dir))
 
 
@@ -103,6 +114,7 @@ def series_statistics(spark, tables_dir):
 
 
 def sales_quality_report(spark, tables_dir):
+    """One-row health report: nulls, negative sales, repeated and late rows."""
     return quality.sales_quality_report(_sales(spark, tables_dir))
 
 
@@ -114,26 +126,32 @@ def quarantine_bad_sales_rows(spark, tables_dir):
 
 
 def dedupe_sales_rows(spark, tables_dir):
+    """The feed without exact repeated rows."""
     return quality.dedupe_sales_rows(_sales(spark, tables_dir))
 
 
 def late_arrivals(spark, tables_dir):
+    """Feed rows loaded more than 14 days after their sales day."""
     return quality.late_arrivals(_sales(spark, tables_dir))
 
 
 def file_load_summary(spark, tables_dir):
+    """Per delivered file: load time, rows, date range, incomplete rows, units."""
     return quality.file_load_summary(_sales(spark, tables_dir))
 
 
 def series_coverage(spark, tables_dir):
+    """Per series: first and last day, days observed and missing, units."""
     return quality.series_coverage(_sales(spark, tables_dir))
 
 
 def series_gaps(spark, tables_dir):
+    """Every run of missing days inside each series' span."""
     return quality.series_gaps(_sales(spark, tables_dir))
 
 
 def degenerate_series(spark, tables_dir):
+    """Series that are too short, constant, all zero or negative."""
     return quality.degenerate_series(_sales(spark, tables_dir))
 
 
@@ -141,26 +159,32 @@ def degenerate_series(spark, tables_dir):
 
 
 def publish_forecast(spark, tables_dir):
+    """Stored forecasts renamed to business names."""
     return forecast_store.publish_forecast(_forecasts(spark, tables_dir))
 
 
 def published_actuals(spark, tables_dir):
+    """Published forecast rows without any missing value."""
     return forecast_store.published_actuals(forecast_store.publish_forecast(_forecasts(spark, tables_dir)))
 
 
 def attach_actuals(spark, tables_dir):
+    """Today's actual daily sales beside every stored prediction."""
     return forecast_store.attach_actuals(_forecasts(spark, tables_dir), _sales(spark, tables_dir))
 
 
 def pair_actual_predicted(spark, tables_dir):
+    """Actual and predicted values paired by series and day."""
     return forecast_store.pair_actual_predicted(_forecasts(spark, tables_dir), _sales(spark, tables_dir))
 
 
 def forecast_window(spark, tables_dir):
+    """The last year of history plus the horizon per series and run."""
     return forecast_store.forecast_window(_forecasts(spark, tables_dir))
 
 
 def store_daily_forecast_totals(spark, tables_dir):
+    """Each run's predictions summed per store and day."""
     return forecast_store.store_daily_forecast_totals(_forecasts(spark, tables_dir))
 
 
@@ -177,18 +201,22 @@ def export_forecast_csv(spark, tables_dir):
 
 
 def forecast_metrics(spark, tables_dir):
+    """n, MAE, MSE and RMSE of the 2017-10-01 run before 2018-01-01."""
     return scoring.forecast_metrics(_forecasts(spark, tables_dir), _sales(spark, tables_dir))
 
 
 def series_metrics(spark, tables_dir):
+    """The same metrics for every series separately."""
     return scoring.series_metrics(_forecasts(spark, tables_dir), _sales(spark, tables_dir))
 
 
 def interval_coverage(spark, tables_dir):
+    """Share of actual days inside the stored 95% bounds, per series and run."""
     return scoring.interval_coverage(_forecasts(spark, tables_dir), _sales(spark, tables_dir))
 
 
 def forecast_accuracy_by_horizon(spark, tables_dir):
+    """Accuracy, bias and coverage by run and days ahead."""
     return scoring.forecast_accuracy_by_horizon(_forecasts(spark, tables_dir), _sales(spark, tables_dir))
 
 
@@ -196,30 +224,37 @@ def forecast_accuracy_by_horizon(spark, tables_dir):
 
 
 def latest_models(spark, tables_dir):
+    """Each series' most recent model with status ok."""
     return model_store.latest_models(_models(spark, tables_dir))
 
 
 def model_status_summary(spark, tables_dir):
+    """Stored models per run and status, with the median days observed."""
     return model_store.model_status_summary(_models(spark, tables_dir))
 
 
 def predict_from_models(spark, tables_dir):
+    """Point predictions of every stored model over its span and 90 days."""
     return prediction.predict_from_models(_models(spark, tables_dir))
 
 
 def predict_intervals(spark, tables_dir):
+    """Stored-model predictions with 95% bounds."""
     return prediction.predict_intervals(_models(spark, tables_dir))
 
 
 def predict_components(spark, tables_dir):
+    """Stored-model predictions split into trend, seasonal parts and bounds."""
     return prediction.predict_components(_models(spark, tables_dir))
 
 
 def seasonal_profiles(spark, tables_dir):
+    """Weekly and yearly curves of every stored model."""
     return prediction.seasonal_profiles(_models(spark, tables_dir))
 
 
 def future_calendar(spark, tables_dir):
+    """Observed days of each series plus 90 days after its last one."""
     return prediction.sales_calendar(_sales(spark, tables_dir), 90)
 
 
@@ -233,6 +268,7 @@ def fit_models(spark, tables_dir):
 
 
 def fit_linear_trend(spark, tables_dir):
+    """Least-squares line of daily sales per series."""
     return fitting.fit_linear_trend(_sales(spark, tables_dir))
 
 
@@ -242,14 +278,17 @@ def forecast_all_series(spark, tables_dir):
 
 
 def single_series_forecast(spark, tables_dir):
+    """Store 1, item 1: forecast with components and intervals."""
     return forecasting.single_series_forecast(_sales(spark, tables_dir), 1, 1, 90)
 
 
 def backtest_holdout(spark, tables_dir):
+    """Fit before 2017-10-01, forecast 90 days, score against actuals."""
     return backtesting.backtest_holdout(_sales(spark, tables_dir), "2017-10-01", 90)
 
 
 def rolling_origin_backtest(spark, tables_dir):
+    """The holdout backtest from four quarterly origins in 2017."""
     return backtesting.rolling_origin_backtest(_sales(spark, tables_dir))
 
 
@@ -263,14 +302,17 @@ def refit_changed_series(spark, tables_dir):
 
 
 def approx_history_quartiles(spark, tables_dir):
+    """Approximate quartiles of store, item and y of the daily history."""
     return approximate.approx_history_quartiles(_sales(spark, tables_dir))
 
 
 def approx_distinct_series(spark, tables_dir):
+    """Estimated numbers of distinct series and stores."""
     return approximate.approx_distinct_series(_sales(spark, tables_dir))
 
 
 def approx_series_quartiles(spark, tables_dir):
+    """Approximate median and 90th percentile of daily sales per series."""
     return approximate.approx_series_quartiles(_sales(spark, tables_dir))
 
 
