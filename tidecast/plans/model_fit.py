@@ -60,11 +60,20 @@ def changepoint_positions(t: np.ndarray, spec: ModelSpec) -> np.ndarray:
 
 
 def fourier_features(d: np.ndarray, period: float, order: int) -> np.ndarray:
-    """Columns sin 1, cos 1, sin 2, cos 2, ... of ``2 pi n d / period``."""
-    x = (2.0 * math.pi / period) * np.outer(d, np.arange(1, order + 1))
-    out = np.empty((len(d), 2 * order))
-    out[:, 0::2] = np.sin(x)
-    out[:, 1::2] = np.cos(x)
+    """Columns sin 1, cos 1, sin 2, cos 2, ... of ``2 pi n d / period``.
+
+    Higher harmonics come from the first by the angle-addition formulas, which
+    needs one sine and one cosine per day instead of one per harmonic.
+    """
+    base = (2.0 * math.pi / period) * np.asarray(d, dtype=float)
+    s1, c1 = np.sin(base), np.cos(base)
+    out = np.empty((len(base), 2 * order))
+    s, c = s1, c1
+    for n in range(order):
+        if n:
+            s, c = s * c1 + c * s1, c * c1 - s * s1
+        out[:, 2 * n] = s
+        out[:, 2 * n + 1] = c
     return out
 
 
@@ -219,14 +228,12 @@ def fit_series(d: np.ndarray, y: np.ndarray, spec: ModelSpec = ModelSpec()) -> F
     lam_all = np.concatenate([lam_unit, np.zeros(n_beta)])
     n_theta = 2 + n_cp
 
-    def penalised(theta, beta, var):
-        g = a @ theta
-        w = 1.0 + x @ beta
-        r = z - g * w
-        rss = float(r @ r)
+    def terms(theta, beta):
+        """Residual sum of squares and prior penalty (before weighting by the noise)."""
+        r = z - (a @ theta) * (1.0 + x @ beta)
         pen = 0.5 * float(trend_ridge @ (theta * theta)) + float(lam_unit @ np.abs(theta))
         pen += 0.5 * beta_ridge * float(beta @ beta)
-        return 0.5 * rss + var * pen, rss
+        return float(r @ r), pen
 
     def block_step(theta, beta, var):
         g = a @ theta
@@ -239,42 +246,48 @@ def fit_series(d: np.ndarray, y: np.ndarray, spec: ModelSpec = ModelSpec()) -> F
         theta, _ = lasso_qp(q, bt.T @ z, var * lam_unit, theta)
         return theta, beta
 
-    def joint_step(theta, beta, var):
+    jac = np.empty((n, n_theta + n_beta))
+
+    def joint_step(theta, beta, var, current):
         # Proximal Gauss-Newton: linearise g*(1 + X beta) around the current
         # point, solve the penalised least squares exactly, then backtrack on
-        # the true objective.
+        # the true objective.  ``current`` is (rss, penalty) at the start.
         g = a @ theta
         w = 1.0 + x @ beta
-        jac = np.hstack([a * w[:, None], x * g[:, None]])
+        np.multiply(a, w[:, None], out=jac[:, :n_theta])
+        np.multiply(x, g[:, None], out=jac[:, n_theta:])
         p0 = np.concatenate([theta, beta])
         target = (z - g * w) + jac @ p0
-        q = jac.T @ jac + np.diag(var * ridge_all)
+        q = jac.T @ jac
+        q[np.diag_indices_from(q)] += var * ridge_all
         p_new, _ = lasso_qp(q, jac.T @ target, var * lam_all, p0)
-        f0, _ = penalised(theta, beta, var)
+        f0 = 0.5 * current[0] + var * current[1]
         step = p_new - p0
         alpha = 1.0
         while alpha > 1e-6:
             cand = p0 + alpha * step
             cand[2:n_theta][np.abs(cand[2:n_theta]) < 1e-14] = 0.0
-            f1, _ = penalised(cand[:n_theta], cand[n_theta:], var)
-            if f1 <= f0:
-                return cand[:n_theta], cand[n_theta:], True
+            cand_terms = terms(cand[:n_theta], cand[n_theta:])
+            if 0.5 * cand_terms[0] + var * cand_terms[1] <= f0:
+                return cand[:n_theta], cand[n_theta:], cand_terms
             alpha *= 0.5
-        return theta, beta, False
+        return theta, beta, None
 
-    _, rss = penalised(theta, beta, 1.0)
-    var = noise_var(rss)
+    current = terms(theta, beta)
+    var = noise_var(current[0])
     prev = math.inf
     status = "not_converged"
     it = 0
     for it in range(1, spec.max_iter + 1):
-        if it <= 2:
+        moved = None
+        if it > 2:
+            theta, beta, moved = joint_step(theta, beta, var, current)
+        if moved is None:
             theta, beta = block_step(theta, beta, var)
+            current = terms(theta, beta)
         else:
-            theta, beta, moved = joint_step(theta, beta, var)
-            if not moved:
-                theta, beta = block_step(theta, beta, var)
-        _, rss = penalised(theta, beta, var)
+            current = moved
+        rss = current[0]
         var = noise_var(rss)
         f = objective(rss, var, theta, beta)
         if abs(prev - f) <= spec.tol * max(1.0, abs(f)):
