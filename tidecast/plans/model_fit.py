@@ -93,7 +93,7 @@ def lasso_qp(q: np.ndarray, b: np.ndarray, lam: np.ndarray, x0: np.ndarray, max_
     x[pen & (np.abs(x) < 1e-15)] = 0.0
     scale = max(1.0, float(np.max(np.abs(b))) if p else 1.0, float(np.max(np.abs(np.diag(q)))) if p else 1.0)
     tol = 1e-10 * scale
-    jitter = 1e-12 * scale * np.eye(p)
+    jitter = 1e-12 * scale
 
     def objective(v):
         return 0.5 * v @ q @ v - b @ v + lam @ np.abs(v)
@@ -117,10 +117,12 @@ def lasso_qp(q: np.ndarray, b: np.ndarray, lam: np.ndarray, x0: np.ndarray, max_
             s[i] = sign_i
         idx = np.flatnonzero(active)
         rhs = b[idx] - lam[idx] * s[idx]
+        sub = q[np.ix_(idx, idx)]
+        sub[np.diag_indices_from(sub)] += jitter
         try:
-            new = np.linalg.solve(q[np.ix_(idx, idx)] + jitter[np.ix_(idx, idx)], rhs)
+            new = np.linalg.solve(sub, rhs)
         except np.linalg.LinAlgError:
-            new = np.linalg.lstsq(q[np.ix_(idx, idx)], rhs, rcond=None)[0]
+            new = np.linalg.lstsq(sub, rhs, rcond=None)[0]
         old = x[idx]
         steps = [1.0]
         crossing = pen[idx] & (np.sign(new) != np.sign(old)) & (old != 0.0)
