@@ -1,4 +1,4 @@
-"""Row-set comparison between a Spark result and DuckDB running reference SQL."""
+"""Row-set comparison between a Spark result and DuckDB running the SQL statement of the same result."""
 
 import datetime as dt
 import decimal

@@ -191,7 +191,7 @@ def test_single_series_forecast_laws(spark):
     assert m.n > 0 and m.rmse == pytest.approx(math.sqrt(m.mse))
 
 
-def test_linear_trend_matches_reference_sql(spark):
+def test_linear_trend_matches_sql_statement(spark):
     for name in ("sf0.001", "odd"):
         df = FT.fit_linear_trend(read_table(spark, folder(name), "daily_sales"))
         assert_matches_sql(df, folder(name), FT.LINEAR_TREND_SQL, rel=1e-7)

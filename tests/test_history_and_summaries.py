@@ -33,7 +33,7 @@ def sales(spark, name):
         (S.series_statistics, S.SERIES_STATISTICS_SQL, False),
     ],
 )
-def test_matches_reference_sql(spark, name, fn, sql, ordered):
+def test_matches_sql_statement(spark, name, fn, sql, ordered):
     assert_matches_sql(fn(sales(spark, name)), folder(name), sql, ordered=ordered)
 
 

@@ -18,12 +18,12 @@ from tidecast.sources.tables import read_table
         (P.seasonal_profiles, P.SEASONAL_PROFILES_SQL),
     ],
 )
-def test_matches_reference_sql(spark, name, fn, sql):
+def test_matches_sql_statement(spark, name, fn, sql):
     assert_matches_sql(fn(read_table(spark, folder(name), "series_models")), folder(name), sql, rel=1e-7)
 
 
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
-def test_calendar_matches_reference_sql(spark, name):
+def test_calendar_matches_sql_statement(spark, name):
     df = P.sales_calendar(read_table(spark, folder(name), "daily_sales"), 90)
     assert_matches_sql(df, folder(name), P.CALENDAR_90_DAYS_SQL)
 

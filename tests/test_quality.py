@@ -20,7 +20,7 @@ from tidecast.sources.tables import read_table
         (Q.degenerate_series, Q.DEGENERATE_SERIES_SQL),
     ],
 )
-def test_matches_reference_sql(spark, name, fn, sql):
+def test_matches_sql_statement(spark, name, fn, sql):
     df = fn(read_table(spark, folder(name), "daily_sales"))
     assert_matches_sql(df, folder(name), sql)
 

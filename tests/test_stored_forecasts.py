@@ -32,7 +32,7 @@ def tables(spark, name):
         (SC.forecast_accuracy_by_horizon, SC.ACCURACY_BY_DAYS_AHEAD_SQL),
     ],
 )
-def test_matches_reference_sql(spark, name, fn, sql):
+def test_matches_sql_statement(spark, name, fn, sql):
     f, s = tables(spark, name)
     assert_matches_sql(fn(f, s), folder(name), sql)
 
@@ -41,7 +41,7 @@ def test_matches_reference_sql(spark, name, fn, sql):
 @pytest.mark.parametrize(
     "fn,sql", [(MS.latest_models, MS.LATEST_USABLE_MODELS_SQL), (MS.model_status_summary, MS.MODEL_STATUS_SUMMARY_SQL)]
 )
-def test_model_store_matches_reference_sql(spark, name, fn, sql):
+def test_model_store_matches_sql_statement(spark, name, fn, sql):
     assert_matches_sql(fn(read_table(spark, folder(name), "series_models")), folder(name), sql)
 
 
