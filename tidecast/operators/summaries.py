@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidecast import SERIES_KEYS
 from tidecast.operators.history import daily_history, observed_history
+from tidecast.operators.quantiles import quantiles_from_counts, value_counts
 
 DISTINCT_STORES_SQL = "SELECT DISTINCT store FROM daily_sales ORDER BY store NULLS FIRST"
 
@@ -188,50 +189,48 @@ def weekday_profile(sales: DataFrame) -> DataFrame:
     )
 
 
-def _stat_columns(c: str, exact: bool = True):
-    v = F.col(c).cast("double")
-    q = (
-        F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        if exact
-        else F.percentile_approx(v, [0.25, 0.5, 0.75], 10000)
-    )
-    return [
-        F.count(v).alias(f"{c}__count"),
-        F.avg(v).alias(f"{c}__mean"),
-        F.stddev_samp(v).alias(f"{c}__std"),
-        F.min(v).alias(f"{c}__min"),
-        q.alias(f"{c}__q"),
-        F.max(v).alias(f"{c}__max"),
-    ]
-
-
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per column.
 
-    One aggregate pass computes every column's statistics; ``stack`` then turns
-    the single wide row into one row per column.  Quartiles are exact
-    (``percentile`` keeps a count per distinct value, so its state is bounded by
-    the number of distinct values, not rows) and interpolate between ranks the
-    way pandas ``describe`` does.
+    Every column's non-null values are first counted per distinct value (one
+    scan, combined map-side); all statistics are then computed from that much
+    smaller table: count, mean, min and max as weighted sums, the deviation
+    in a second pass with the exact mean, and the quartiles with the
+    distributed exact quantile, which interpolates between ranks the way
+    pandas ``describe`` does.  No task ever holds a whole column.  A column
+    without values gets count 0 and nulls.
     """
-    aggs = [a for c in cols for a in _stat_columns(c)]
-    wide = df.agg(*aggs)
-    pieces = ", ".join(
-        f"'{c}', `{c}__count`, `{c}__mean`, `{c}__std`, `{c}__min`, `{c}__q`, `{c}__max`"
-        for c in cols
+    spark = df.sparkSession
+    pieces = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in cols)
+    long = df.selectExpr(f"stack({len(cols)}, {pieces}) AS (column, value)")
+    counts = value_counts(long, "column", "value")
+    first = counts.groupBy("_g").agg(
+        F.sum("_c").alias("count"),
+        (F.sum(F.col("_v") * F.col("_c")) / F.sum("_c")).alias("mean"),
+        F.min("_v").alias("min"),
+        F.max("_v").alias("max"),
+    )
+    spread = (
+        counts.join(F.broadcast(first.select("_g", F.col("mean").alias("_m"))), "_g")
+        .groupBy("_g")
+        .agg(F.sum(F.col("_c") * (F.col("_v") - F.col("_m")) * (F.col("_v") - F.col("_m"))).alias("_ss"))
     )
-    long = wide.selectExpr(
-        f"stack({len(cols)}, {pieces}) AS (column, count, mean, std, min, q, max)"
+    q = quantiles_from_counts(counts, [0.25, 0.5, 0.75])
+    quartiles = q.groupBy("_g").agg(
+        *[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(name) for p, name in
+          ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))]
     )
-    return long.select(
-        "column",
-        F.col("count").cast("bigint").alias("count"),
+    names = spark.createDataFrame([(c, i) for i, c in enumerate(cols)], "_g string, _order int")
+    out = names.join(first, "_g", "left").join(spread, "_g", "left").join(quartiles, "_g", "left")
+    return out.orderBy("_order").select(
+        F.col("_g").alias("column"),
+        F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
         "mean",
-        "std",
+        F.when(F.col("count") >= 2, F.sqrt(F.col("_ss") / (F.col("count") - 1))).alias("std"),
         "min",
-        F.col("q")[0].alias("p25"),
-        F.col("q")[1].alias("p50"),
-        F.col("q")[2].alias("p75"),
+        "p25",
+        "p50",
+        "p75",
         "max",
     )
 
