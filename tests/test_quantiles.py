@@ -10,14 +10,14 @@ from tidecast.sources.tables import read_table
 PROBS = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
 
 
-@pytest.mark.parametrize("n_ranges", [1, 3, 17])
-def test_matches_pandas_with_duplicates_and_nulls(spark, n_ranges):
-    rng = np.random.default_rng(n_ranges)
+@pytest.mark.parametrize("seed", [1, 3, 17])
+def test_matches_pandas_with_duplicates_and_nulls(spark, seed):
+    rng = np.random.default_rng(seed)
     rows = [("a", float(v)) for v in rng.integers(0, 5, 400)]
     rows += [("b", None if rng.random() < 0.2 else float(v)) for v in rng.normal(0, 10, 700).round(1)]
     rows += [("c", 42.0), ("d", None)]
-    df = spark.createDataFrame(rows, "g string, v double")
-    got = {(r.g, r.p): r.quantile for r in exact_quantiles(df, "g", "v", PROBS, n_ranges).collect()}
+    df = spark.createDataFrame(rows, "g string, v double").repartition(7)
+    got = {(r.g, r.p): r.quantile for r in exact_quantiles(df, "g", "v", PROBS).collect()}
     frame = pd.DataFrame(rows, columns=["g", "v"])
     for g in ("a", "b", "c"):
         values = frame.loc[frame.g == g, "v"].dropna()

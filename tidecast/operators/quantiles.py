@@ -1,19 +1,16 @@
-"""Exact, linearly interpolated quantiles computed without gathering a column in one task.
-
-For each group (for example each column of a table), the value at fractional
-rank ``(n - 1) * p`` of the sorted non-null values, interpolated between its two
-neighbouring ranks, as pandas and SQL ``quantile_cont`` define it.
-
-Spark's exact ``percentile`` merges every partial count map into one task for
-a global statistic.  Here the work stays distributed:
-
-1. values are counted per (group, value), combining map-side;
-2. the counts are range-partitioned by (group, value) and each range is summed,
-   which gives a small table of range totals and so each range's starting rank;
-3. a running sum inside each range gives every distinct value its interval of
-   ranks;
-4. the few values whose intervals hold a target rank are picked by joining a
-   broadcast table of target ranks (one row per group and probability).
+"""Exact, linearly interpolated quantiles and moments from per-value counts.
+
+For each group (for example each column of a table) the value at fractional
+rank ``(n - 1) * p`` of the sorted non-null values, interpolated between its
+two neighbouring ranks, as pandas and SQL ``quantile_cont`` define it.
+
+Spark's exact ``percentile`` ships one partial count map per map task into a
+single task for a global statistic, so that task's work grows with the number
+of map tasks times the number of distinct values.  Here values are first
+counted per (group, value), combining map-side and shuffling by value; a
+window per group then sees each distinct value once, with its count, and
+running counts give every value its interval of ranks.  The statistics of a
+group are read off those rows in the same pass.
 """
 
 from __future__ import annotations
@@ -34,76 +31,59 @@ def value_counts(long: DataFrame, group: str, value: str) -> DataFrame:
     )
 
 
-def exact_quantiles(
-    long: DataFrame,
-    group: str,
-    value: str,
-    probs: Sequence[float],
-    n_ranges: int | None = None,
-) -> DataFrame:
-    """Quantiles of ``value`` per ``group``: one row per group and probability.
-
-    Output: ``group, p, quantile``.  Groups with no non-null value are absent.
-    ``long`` must have a small number of groups (they are broadcast with the
-    target ranks); values may be as many as the data.
-    """
-    q = quantiles_from_counts(value_counts(long, group, value), probs, n_ranges)
-    return q.select(F.col("_g").alias(group), "p", "quantile")
-
-
-def quantiles_from_counts(counts: DataFrame, probs: Sequence[float], n_ranges: int | None = None) -> DataFrame:
-    """Quantiles from a ``value_counts`` table: ``_g, p, quantile``."""
-    spark = counts.sparkSession
-    if n_ranges is None:
-        n_ranges = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = counts.repartitionByRange(n_ranges, "_g", "_v").withColumn("_r", F.spark_partition_id())
-    totals = ranged.groupBy("_r", "_g").agg(F.sum("_c").alias("_t"))
-    before = Window.partitionBy("_g").orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(before), F.lit(0)))
-    sizes = totals.groupBy("_g").agg(F.sum("_t").alias("_n"))
-
-    targets = sizes.select(
-        "_g",
-        F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"),
-        "_n",
-    )
-    pos = (F.col("_n") - 1) * F.col("p")
-    targets = targets.select(
-        "_g",
-        "p",
-        F.floor(pos).cast("long").alias("_lo"),
-        F.ceil(pos).cast("long").alias("_hi"),
-        (pos - F.floor(pos)).alias("_frac"),
-    )
-    # One row per group, probability and neighbouring rank: bounded by
-    # groups x probabilities x 2, so broadcasting it is safe.
-    ranks = targets.select(
-        "_g", "p", "_frac", F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("_lo").alias("rank")),
-                                                F.struct(F.lit(1).alias("side"), F.col("_hi").alias("rank")))).alias("_k")
-    ).select(F.col("_g").alias("_tg"), "p", "_frac", F.col("_k.side").alias("_side"), F.col("_k.rank").alias("_rank"))
-
-    running = Window.partitionBy("_r", "_g").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    spans = (
-        ranged.join(F.broadcast(offsets.select("_r", "_g", "_off")), ["_r", "_g"])
-        .withColumn("_end", F.col("_off") + F.sum("_c").over(running))
-        .withColumn("_start", F.col("_end") - F.col("_c"))
-    )
-    hits = spans.join(
-        F.broadcast(ranks),
-        F.col("_g").eqNullSafe(F.col("_tg")) & (F.col("_rank") >= F.col("_start")) & (F.col("_rank") < F.col("_end")),
-    ).select("_g", "p", "_frac", "_side", "_v")
-    picked = hits.groupBy("_g", "p").agg(
-        F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_a"),
-        F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_b"),
-        F.first("_frac").alias("_frac"),
-    )
-    return picked.select("_g", "p", (F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_frac")).alias("quantile"))
+def _quantile_name(p: float) -> str:
+    return f"q{round(p * 1000):04d}"
 
 
+def statistics_from_counts(counts: DataFrame, probs: Sequence[float]) -> DataFrame:
+    """Per group ``_g``: count, mean, sample deviation, min, max and a column per probability.
 
+    Quantile columns are named ``q0250`` for 0.25 and so on.  The deviation is
+    computed around the exact mean, not from raw sums of squares.
+    """
+    whole = Window.partitionBy("_g")
+    upto = Window.partitionBy("_g").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    rows = counts.select(
+        "_g",
+        "_v",
+        "_c",
+        F.sum("_c").over(whole).alias("_n"),
+        (F.sum(F.col("_v") * F.col("_c")).over(whole) / F.sum("_c").over(whole)).alias("_mean"),
+        F.sum("_c").over(upto).alias("_end"),
+    ).withColumn("_start", F.col("_end") - F.col("_c"))
+
+    def value_at(rank):
+        holds = (F.col("_start") <= rank) & (rank < F.col("_end"))
+        return F.max(F.when(holds, F.col("_v")))
+
+    aggs = [
+        F.first("_n").alias("count"),
+        F.first("_mean").alias("mean"),
+        F.sum(F.col("_c") * (F.col("_v") - F.col("_mean")) * (F.col("_v") - F.col("_mean"))).alias("_ss"),
+        F.min("_v").alias("min"),
+        F.max("_v").alias("max"),
+    ]
+    finals = []
+    for p in probs:
+        pos = (F.col("_n") - 1) * F.lit(float(p))
+        name = _quantile_name(p)
+        aggs += [
+            value_at(F.floor(pos)).alias(f"_{name}_a"),
+            value_at(F.ceil(pos)).alias(f"_{name}_b"),
+            F.first(pos - F.floor(pos)).alias(f"_{name}_f"),
+        ]
+        a, b, f = F.col(f"_{name}_a"), F.col(f"_{name}_b"), F.col(f"_{name}_f")
+        finals.append((a + (b - a) * f).alias(name))
+    stats = rows.groupBy("_g").agg(*aggs)
+    std = F.when(F.col("count") >= 2, F.sqrt(F.col("_ss") / (F.col("count") - 1)))
+    return stats.select("_g", "count", "mean", std.alias("std"), "min", "max", *finals)
+
+
+def exact_quantiles(long: DataFrame, group: str, value: str, probs: Sequence[float]) -> DataFrame:
+    """Quantiles of ``value`` per ``group``: one row per group and probability.
 
-def exact_column_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
-    """Exact interpolated quantiles of several columns: ``column, p, quantile``."""
-    pieces = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in cols)
-    long = df.selectExpr(f"stack({len(cols)}, {pieces}) AS (column, value)")
-    return exact_quantiles(long, "column", "value", probs)
+    Output: ``group, p, quantile``.  Groups with no non-null value are absent.
+    """
+    stats = statistics_from_counts(value_counts(long, group, value), probs)
+    pairs = ", ".join(f"{float(p)!r}D, {_quantile_name(p)}" for p in probs)
+    return stats.selectExpr(f"_g AS `{group}`", f"stack({len(probs)}, {pairs}) AS (p, quantile)")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidecast import SERIES_KEYS
 from tidecast.operators.history import daily_history, observed_history
-from tidecast.operators.quantiles import quantiles_from_counts, value_counts
+from tidecast.operators.quantiles import statistics_from_counts, value_counts
 
 DISTINCT_STORES_SQL = "SELECT DISTINCT store FROM daily_sales ORDER BY store NULLS FIRST"
 
@@ -192,45 +192,27 @@ def weekday_profile(sales: DataFrame) -> DataFrame:
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per column.
 
-    Every column's non-null values are first counted per distinct value (one
-    scan, combined map-side); all statistics are then computed from that much
-    smaller table: count, mean, min and max as weighted sums, the deviation
-    in a second pass with the exact mean, and the quartiles with the
-    distributed exact quantile, which interpolates between ranks the way
-    pandas ``describe`` does.  No task ever holds a whole column.  A column
-    without values gets count 0 and nulls.
+    Every column's non-null values are counted per distinct value (one scan,
+    combined map-side); all statistics are then read off those counts in one
+    window pass per column, so the work that is not spread by value sees one
+    row per distinct value, never the column's rows.  Quartiles interpolate
+    between ranks the way pandas ``describe`` does.  A column without values
+    gets count 0 and nulls.
     """
-    spark = df.sparkSession
     pieces = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in cols)
     long = df.selectExpr(f"stack({len(cols)}, {pieces}) AS (column, value)")
-    counts = value_counts(long, "column", "value")
-    first = counts.groupBy("_g").agg(
-        F.sum("_c").alias("count"),
-        (F.sum(F.col("_v") * F.col("_c")) / F.sum("_c")).alias("mean"),
-        F.min("_v").alias("min"),
-        F.max("_v").alias("max"),
-    )
-    spread = (
-        counts.join(F.broadcast(first.select("_g", F.col("mean").alias("_m"))), "_g")
-        .groupBy("_g")
-        .agg(F.sum(F.col("_c") * (F.col("_v") - F.col("_m")) * (F.col("_v") - F.col("_m"))).alias("_ss"))
-    )
-    q = quantiles_from_counts(counts, [0.25, 0.5, 0.75])
-    quartiles = q.groupBy("_g").agg(
-        *[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(name) for p, name in
-          ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))]
-    )
-    names = spark.createDataFrame([(c, i) for i, c in enumerate(cols)], "_g string, _order int")
-    out = names.join(first, "_g", "left").join(spread, "_g", "left").join(quartiles, "_g", "left")
-    return out.orderBy("_order").select(
+    stats = statistics_from_counts(value_counts(long, "column", "value"), [0.25, 0.5, 0.75])
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "_g string")
+    out = names.join(F.broadcast(stats), "_g", "left")
+    return out.select(
         F.col("_g").alias("column"),
         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
         "mean",
-        F.when(F.col("count") >= 2, F.sqrt(F.col("_ss") / (F.col("count") - 1))).alias("std"),
+        "std",
         "min",
-        "p25",
-        "p50",
-        "p75",
+        F.col("q0250").alias("p25"),
+        F.col("q0500").alias("p50"),
+        F.col("q0750").alias("p75"),
         "max",
     )
 

@@ -43,3 +43,4 @@ def ship_package() -> None:
         cloudpickle.register_pickle_by_value(tidecast)
     except ValueError:
         pass
+
