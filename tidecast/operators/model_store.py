@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidecast.operators.quantiles import statistics_from_counts, value_counts
+
 LATEST_USABLE_MODELS_SQL = """
 SELECT store, item, arg_max(model_id, training_date) AS model_id, MAX(training_date) AS training_date
 FROM series_models WHERE status = 'ok' GROUP BY store, item
@@ -28,8 +30,16 @@ def latest_models(models: DataFrame, usable_status: str = "ok") -> DataFrame:
 
 
 def model_status_summary(models: DataFrame) -> DataFrame:
-    """Models per run and fit status, with the interpolated median of observed days."""
-    return models.groupBy("training_date", "status").agg(
-        F.count(F.lit(1)).alias("models"),
-        F.percentile(F.col("n_obs").cast("double"), F.lit(0.5)).alias("median_n_obs"),
+    """Models per run and fit status, with the interpolated median of observed days.
+
+    The median comes from counts per distinct ``n_obs`` (at most one per
+    calendar day), so no task gathers a group's models.
+    """
+    keyed = models.select(F.struct("training_date", "status").alias("run"), "n_obs")
+    stats = statistics_from_counts(value_counts(keyed, "run", "n_obs"), [0.5])
+    return stats.select(
+        F.col("_g.training_date").alias("training_date"),
+        F.col("_g.status").alias("status"),
+        F.col("count").alias("models"),
+        F.col("q0500").alias("median_n_obs"),
     )
