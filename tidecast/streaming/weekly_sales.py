@@ -26,6 +26,8 @@ STATE_SCHEMA = "rows LONG, sales LONG, has_sales BOOLEAN, close_ms LONG"
 
 
 def _week_totals(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    # A week's rows of one micro-batch arrive as a stream of Arrow chunks and
+    # only running sums are kept, so memory stays bounded for a busy store.
     store, week_start = key
     if state.hasTimedOut:
         rows, sales, has_sales, _ = state.get
