@@ -112,6 +112,19 @@ def published_actuals(published: DataFrame) -> DataFrame:
     return published.dropna(how="any")
 
 
+def actuals_for(stored: DataFrame, sales: DataFrame) -> DataFrame:
+    """Daily actuals (``store, item, ds, y`` as double) for the days stored forecasts cover.
+
+    Forecasts cover a window of days per run, not the whole history.  Their
+    date range is read with a one-row aggregate and applied to the feed as a
+    plain date filter, so it reaches the Parquet scan and row groups outside
+    the range are skipped before any aggregation.
+    """
+    lo, hi = stored.agg(F.min(F.to_date("ds")), F.max(F.to_date("ds"))).collect()[0]
+    window = sales.where(F.col("date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
+    return daily_history(window).select("store", "item", "ds", F.col("y").cast("double").alias("y"))
+
+
 def attach_actuals(stored: DataFrame, sales: DataFrame) -> DataFrame:
     """Today's actual daily sales beside every stored prediction.
 
@@ -119,7 +132,7 @@ def attach_actuals(stored: DataFrame, sales: DataFrame) -> DataFrame:
     day has no rows.  The stored ``y`` (what the run saw) is not used.
     """
     f = distinct_forecasts(stored).drop("y")
-    h = daily_history(sales).select("store", "item", "ds", F.col("y").cast("double").alias("y"))
+    h = actuals_for(stored, sales)
     joined = f.join(h, ["store", "item", "ds"], "left")
     return joined.select("ds", "store", "item", "training_date", "y", "yhat", "yhat_upper", "yhat_lower")
 

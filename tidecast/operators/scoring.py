@@ -16,11 +16,11 @@ from tidecast.operators.forecast_store import (
     ACTUAL_PREDICTED_PAIRS_SQL,
     FORECASTS_WITH_ACTUALS_SQL,
     _with_last_observed,
+    actuals_for,
     attach_actuals,
     distinct_forecasts,
     pair_actual_predicted,
 )
-from tidecast.operators.history import daily_history
 
 RUN_2017_10_PAIRS = f"""
 SELECT * FROM ({ACTUAL_PREDICTED_PAIRS_SQL}) p
@@ -124,7 +124,7 @@ def forecast_accuracy_by_horizon(stored: DataFrame, sales: DataFrame) -> DataFra
         "yhat_lower",
         "yhat_upper",
     )
-    h = daily_history(sales).select("store", "item", "ds", F.col("y").cast("double").alias("y"))
+    h = actuals_for(stored, sales)
     p = ahead.join(h, ["store", "item", "ds"]).where(F.col("y").isNotNull() & F.col("yhat").isNotNull())
     e = F.col("y") - F.col("yhat")
     bounded = F.col("yhat_lower").isNotNull() & F.col("yhat_upper").isNotNull()
