@@ -115,3 +115,15 @@ def test_pivots_hold_the_history(spark, name):
             if r[c] is not None:
                 got[(r.ds, int(c))] = r[c]
     assert got == expect
+
+
+def test_small_views(spark):
+    h = H.daily_history(hand_sales(spark))
+    assert H.drop_missing(h).count() == 6
+    assert H.drop_missing(h, ["store"]).count() == 7
+    picked = H.on_dates(h, ["2017-01-01", "2017-02-02"]).collect()
+    assert sorted((r.store, r.item, str(r.ds)) for r in picked) == [
+        (1, 1, "2017-01-01"), (2, 1, "2017-01-01"), (2, 2, "2017-02-02")]
+    pivot = S.item_store_pivot(h, [1, 2])
+    assert S.store_columns(pivot).columns == ["ds", "1", "2"]
+    assert H.before_cutoff(h, "2017-01-02").count() == 3

@@ -39,10 +39,6 @@ MAX_CHANGEPOINTS = 25
 Z_95 = 1.959964
 
 
-def days_since_epoch(ds: Column) -> Column:
-    return F.unix_date(ds).cast("double")
-
-
 def scaled_time(ds: Column, first_ds: Column, span_days: Column) -> Column:
     """``t``: 0 at the first fitted day, 1 at the last; null for a zero span."""
     return F.try_divide(F.datediff(ds, first_ds).cast("double"), span_days.cast("double"))

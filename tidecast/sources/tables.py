@@ -26,23 +26,6 @@ LOADED_SALES_SCHEMA = T.StructType(
     ]
 )
 
-FORECAST_COLUMNS = ("ds", "store", "item", "y", "yhat", "yhat_upper", "yhat_lower", "training_date")
-
-MODEL_COLUMNS = (
-    "status",
-    "n_obs",
-    "first_ds",
-    "span_days",
-    "y_scale",
-    "k",
-    "m",
-    "sigma",
-    "changepoints",
-    "delta",
-    "beta_weekly",
-    "beta_yearly",
-)
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan ``<folder>/<name>.parquet``; filters and projections push down to it."""
