@@ -102,3 +102,17 @@ def test_file_stream_loads_each_file_once(spark, tmp_path):
     quarantined = spark.read.parquet(table).where("outcome = 'quarantined'").collect()
     assert [(r.file_name, r.line_no, r.line) for r in quarantined] == [
         ("incoming/store_1/week_2018-01-01.csv", 3, "bad,1,1,4")]
+
+
+def test_merging_totals_twice_changes_nothing(spark, tmp_path):
+    table = str(tmp_path / "h")
+    first = spark.createDataFrame([(1, 1, d("2017-01-02"), 5), (None, 1, d("2017-01-04"), None)],
+                                  "store int, item int, ds date, y long")
+    daily_history.merge_totals(first, table)
+    update = spark.createDataFrame([(1, 1, d("2017-01-02"), 9), (None, 1, d("2017-01-04"), 2), (2, 1, d("2017-03-01"), 1)],
+                                   "store int, item int, ds date, y long")
+    daily_history.merge_totals(update, table)
+    daily_history.merge_totals(update, table)
+    got = sorted(map(tuple, daily_history.current_daily_history(spark, table).collect()), key=str)
+    assert got == sorted([(1, 1, d("2017-01-02"), 9), (None, 1, d("2017-01-04"), 2), (2, 1, d("2017-03-01"), 1)], key=str)
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["h"]
