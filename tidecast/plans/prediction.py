@@ -247,7 +247,7 @@ def seasonal_profiles(models: DataFrame, key: Sequence[str] = ("model_id",), n_p
 def future_days(last_days: DataFrame, horizon: int, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """The ``horizon`` days after each series' ``last`` day (none when horizon is 0)."""
     if horizon <= 0:
-        return last_days.select(*keys, F.col("last").alias("ds")).limit(0)
+        return last_days.select(*keys, F.col("last").alias("ds")).where(F.lit(False))
     return last_days.select(
         *keys,
         F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", horizon))).alias("ds"),
