@@ -266,6 +266,7 @@ def test_refit_only_changed_series(spark, tmp_path):
 
     rng = np.random.default_rng(14)
     d, _, y = planted(1, 1, rng)
+    # A feed made up for the test: store 2 has one row loaded after the stored models.
     rows = []
     for store in (1, 2, 3):
         for di, yi in zip(d[:400], y[:400]):

@@ -7,6 +7,7 @@ from tidecast.sources.sinks import register_views, write_forecast_parquet
 
 
 def test_running_total_per_series_sees_sorted_rows(spark):
+    # Rows made up for the test, shuffled over partitions, with a null store.
     rows = [(1, 1, dt.date(2017, 1, d), d) for d in (5, 1, 3, 2, 4)] + [(2, 1, dt.date(2017, 1, 1), 7), (None, 1, dt.date(2017, 1, 1), 1)]
     df = spark.createDataFrame(rows, "store int, item int, ds date, y long").repartition(3)
 

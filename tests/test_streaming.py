@@ -20,6 +20,7 @@ def t(s):
     return dt.datetime.fromisoformat(s)
 
 
+# Feed rows made up for the test, delivered in three waves of increasing load time.
 WAVE_1 = [
     (d("2017-01-02"), 1, 1, 5, "f1", t("2017-01-09 03:00:00")),
     (d("2017-01-03"), 1, 1, None, "f1", t("2017-01-09 03:00:00")),
