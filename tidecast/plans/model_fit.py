@@ -124,19 +124,25 @@ def lasso_qp(q: np.ndarray, b: np.ndarray, lam: np.ndarray, x0: np.ndarray, max_
         except np.linalg.LinAlgError:
             new = np.linalg.lstsq(sub, rhs, rcond=None)[0]
         old = x[idx]
-        steps = [1.0]
+        # Candidates: the full step, and each point where a penalised
+        # coefficient reaches zero on the way (that coefficient set to zero
+        # exactly, so it leaves the active set).
+        steps = [(1.0, -1)]
         crossing = pen[idx] & (np.sign(new) != np.sign(old)) & (old != 0.0)
         for j in np.flatnonzero(crossing):
-            steps.append(old[j] / (old[j] - new[j]))
+            steps.append((old[j] / (old[j] - new[j]), idx[j]))
         best_x, best_f = None, math.inf
-        for a in steps:
+        for a, zeroed in steps:
             cand = x.copy()
             cand[idx] = old + a * (new - old)
+            if zeroed >= 0:
+                cand[zeroed] = 0.0
             cand[pen & (np.abs(cand) < 1e-14)] = 0.0
             f = objective(cand)
             if f < best_f:
                 best_x, best_f = cand, f
-        # Zero the coordinate that crossed at the chosen step exactly.
+        if best_x is None:
+            return x, False
         x = best_x
         grad = q @ x - b
         nz = (~pen) | (x != 0.0)
@@ -147,6 +153,11 @@ def lasso_qp(q: np.ndarray, b: np.ndarray, lam: np.ndarray, x0: np.ndarray, max_
 
 @dataclass
 class FitResult:
+    """One series' fit: status, data summary and coefficients (None when not fitted).
+
+    ``first_d`` is the first fitted day as days since 1970-01-01.
+    """
+
     status: str
     n_obs: int
     first_d: int
