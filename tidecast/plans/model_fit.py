@@ -44,7 +44,7 @@ class ModelSpec:
     weekly_order: int = 3
     yearly_period: float = 365.25
     yearly_order: int = 10
-    max_iter: int = 200
+    max_iter: int = 3000
     tol: float = 1e-10
     min_sigma: float = 1e-6
 
