@@ -308,3 +308,25 @@ def test_forecast_does_not_depend_on_partitioning_or_row_order(spark):
         assert va[0] == vb[0]
         for x, y in zip(va[1:], vb[1:]):
             assert (x is None and y is None) or x == pytest.approx(y, rel=1e-9, abs=1e-9)
+
+
+def test_components_of_every_series(spark):
+    s = read_table(spark, folder("sf0.001"), "daily_sales")
+    rows = FC.forecast_components_all_series(s).collect()
+    assert rows
+    for r in rows:
+        if r.yhat is None:
+            continue
+        assert r.yhat == pytest.approx(r.trend * (1 + r.multiplicative_terms), rel=1e-9, abs=1e-9)
+        assert r.multiplicative_terms == pytest.approx(r.weekly + r.yearly, abs=1e-12)
+        assert r.yhat_lower <= r.yhat <= r.yhat_upper and r.trend_lower <= r.trend <= r.trend_upper
+
+
+def test_profiles_of_fitted_models(spark):
+    from tidecast.plans.prediction import seasonal_profiles
+
+    s = read_table(spark, folder("sf0.001"), "daily_sales")
+    models = FT.fit_sales_models(s)
+    usable = models.where("status <> 'insufficient_data'").count()
+    prof = seasonal_profiles(models, key=("store", "item"))
+    assert prof.count() == usable * (7 + 365)

@@ -360,3 +360,14 @@ def date_store_pivot(spark, tables_dir):
 def in_sample_series_metrics(spark, tables_dir):
     """In-sample errors and interval coverage of a fresh fit of every series."""
     return forecasting.in_sample_series_metrics(_sales(spark, tables_dir))
+
+
+def forecast_components_all_series(spark, tables_dir):
+    """90-day forecasts of every series with trend, weekly and yearly components."""
+    return forecasting.forecast_components_all_series(_sales(spark, tables_dir))
+
+
+def fitted_seasonal_profiles(spark, tables_dir):
+    """Weekly and yearly curves of a fresh fit of every series, keyed by store and item."""
+    models = fitting.fit_sales_models(_sales(spark, tables_dir))
+    return prediction.seasonal_profiles(models, key=("store", "item"))
