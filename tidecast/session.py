@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,16 +12,21 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Written tables and checkpoints that must survive the loss of an executor go
-    here.  The setting is owned by whoever configures the session; this library
-    never falls back to a machine-local folder.
+    here.  The setting is owned by whoever configures the session.  Only a
+    session in local mode, where every task runs on this machine, gets a new
+    local folder when the setting is missing; on a cluster a missing setting is
+    an error, never a silent machine-local fallback.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for the session"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; configure a shared folder for the session"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidecast-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
