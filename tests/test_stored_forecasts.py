@@ -24,6 +24,7 @@ def tables(spark, name):
         (FS.pair_actual_predicted, FS.ACTUAL_PREDICTED_PAIRS_SQL),
         (lambda f, s: FS.forecast_window(f), FS.LAST_YEAR_AND_HORIZON_WINDOW_SQL),
         (lambda f, s: FS.store_daily_forecast_totals(f), FS.STORE_DAILY_FORECAST_TOTALS_SQL),
+        (lambda f, s: FS.store_daily_forecast_intervals(f), FS.STORE_DAILY_FORECAST_INTERVALS_SQL),
         (lambda f, s: FS.upsert_forecast_store(f), FS.LATEST_RUN_PER_SERIES_DAY_SQL),
         (lambda f, s: FS.forecast_days_of_run(f), FS.LATEST_RUN_FORECAST_DAYS_SQL),
         (SC.forecast_metrics, SC.RUN_2017_10_ERROR_METRICS_SQL),
@@ -70,3 +71,27 @@ def test_metrics_of_no_pairs_are_null(spark):
     f, s = tables(spark, "sf0.001")
     r = SC.forecast_metrics(f, s, run="1990-01-01").collect()[0]
     assert (r.n, r.mae, r.mse, r.rmse) == (0, None, None, None)
+
+
+def test_store_intervals_combine_series_bounds(spark):
+    import datetime as dt
+    import math
+
+    day = dt.datetime(2017, 10, 2)
+    run = dt.date(2017, 10, 1)
+    schema = "ds timestamp_ntz, store int, item int, y float, yhat float, yhat_upper float, yhat_lower float, training_date date"
+    rows = [
+        (day, 1, 1, None, 10.0, 13.0, 6.0, run),
+        (day, 1, 1, None, 10.0, 13.0, 6.0, run),  # exact copy, counted once
+        (day, 1, 2, None, 20.0, 24.0, 17.0, run),
+        (day, 1, 3, None, 5.0, None, None, run),  # no bounds: left out
+        (day, 2, 1, None, None, None, None, run),  # failed fit: no row for store 2
+    ]
+    out = FS.store_daily_forecast_intervals(spark.createDataFrame(rows, schema)).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert (r.store, r.series, r.yhat) == (1, 2, 30.0)
+    assert math.isclose(r.yhat_lower, 30.0 - math.sqrt(4.0**2 + 3.0**2))
+    assert math.isclose(r.yhat_upper, 30.0 + math.sqrt(3.0**2 + 4.0**2))
+    assert (r.yhat_lower_summed, r.yhat_upper_summed) == (23.0, 37.0)
+    assert r.yhat_lower_summed <= r.yhat_lower <= r.yhat <= r.yhat_upper <= r.yhat_upper_summed

@@ -188,6 +188,11 @@ def store_daily_forecast_totals(spark, tables_dir):
     return forecast_store.store_daily_forecast_totals(_forecasts(spark, tables_dir))
 
 
+def store_daily_forecast_intervals(spark, tables_dir):
+    """Each run's store totals per day with bounds combined from the series' bounds."""
+    return forecast_store.store_daily_forecast_intervals(_forecasts(spark, tables_dir))
+
+
 def upsert_forecast_store(spark, tables_dir):
     """The current forecast table after merging every stored run, written and read back."""
     path = fresh_dir(spark, "forecast-store")

@@ -59,6 +59,19 @@ FROM (SELECT DISTINCT * FROM stored_forecasts) WHERE yhat IS NOT NULL
 GROUP BY training_date, store, CAST(ds AS DATE)
 """
 
+STORE_DAILY_FORECAST_INTERVALS_SQL = """
+WITH f AS (SELECT DISTINCT * FROM stored_forecasts
+           WHERE yhat IS NOT NULL AND yhat_upper IS NOT NULL AND yhat_lower IS NOT NULL)
+SELECT training_date, store, CAST(ds AS DATE) AS ds, CAST(COUNT(*) AS BIGINT) AS series,
+       SUM(CAST(yhat AS DOUBLE)) AS yhat,
+       SUM(CAST(yhat AS DOUBLE)) - SQRT(SUM(POWER(CAST(yhat AS DOUBLE) - CAST(yhat_lower AS DOUBLE), 2))) AS yhat_lower,
+       SUM(CAST(yhat AS DOUBLE)) + SQRT(SUM(POWER(CAST(yhat_upper AS DOUBLE) - CAST(yhat AS DOUBLE), 2))) AS yhat_upper,
+       SUM(CAST(yhat_lower AS DOUBLE)) AS yhat_lower_summed,
+       SUM(CAST(yhat_upper AS DOUBLE)) AS yhat_upper_summed
+FROM f
+GROUP BY training_date, store, CAST(ds AS DATE)
+"""
+
 LATEST_RUN_PER_SERIES_DAY_SQL = """
 SELECT CAST(ds AS DATE) AS ds, store, item, CAST(y AS DOUBLE) AS y, CAST(yhat AS DOUBLE) AS yhat,
        CAST(yhat_upper AS DOUBLE) AS yhat_upper, CAST(yhat_lower AS DOUBLE) AS yhat_lower, training_date
@@ -172,6 +185,43 @@ def store_daily_forecast_totals(stored: DataFrame) -> DataFrame:
     )
 
 
+def store_daily_forecast_intervals(stored: DataFrame) -> DataFrame:
+    """Store totals per run and day with 95% bounds combined from the series' bounds.
+
+    Series whose prediction or either bound is missing are left out.  Each
+    side of a series' interval is read as a normal error scale, so under
+    independent series errors the distance from the total to its bound is the
+    root of the summed squared distances (``yhat_lower``, ``yhat_upper``).
+    Errors that move together widen that up to the summed bounds, given as
+    ``yhat_lower_summed`` and ``yhat_upper_summed``; the truth for a store lies
+    between the two.  One grouped aggregate, combined map-side.
+    """
+    f = distinct_forecasts(stored).where(
+        F.col("yhat").isNotNull() & F.col("yhat_upper").isNotNull() & F.col("yhat_lower").isNotNull()
+    )
+    below = F.col("yhat") - F.col("yhat_lower")
+    above = F.col("yhat_upper") - F.col("yhat")
+    sums = f.groupBy("training_date", "store", "ds").agg(
+        F.count(F.lit(1)).alias("series"),
+        F.sum("yhat").alias("yhat"),
+        F.sum(below * below).alias("below2"),
+        F.sum(above * above).alias("above2"),
+        F.sum("yhat_lower").alias("yhat_lower_summed"),
+        F.sum("yhat_upper").alias("yhat_upper_summed"),
+    )
+    return sums.select(
+        "training_date",
+        "store",
+        "ds",
+        "series",
+        "yhat",
+        (F.col("yhat") - F.sqrt("below2")).alias("yhat_lower"),
+        (F.col("yhat") + F.sqrt("above2")).alias("yhat_upper"),
+        "yhat_lower_summed",
+        "yhat_upper_summed",
+    )
+
+
 _STORE_VALUES = ("y", "yhat", "yhat_upper", "yhat_lower", "training_date")
 
 
