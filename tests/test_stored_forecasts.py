@@ -25,6 +25,7 @@ def tables(spark, name):
         (lambda f, s: FS.forecast_window(f), FS.LAST_YEAR_AND_HORIZON_WINDOW_SQL),
         (lambda f, s: FS.store_daily_forecast_totals(f), FS.STORE_DAILY_FORECAST_TOTALS_SQL),
         (lambda f, s: FS.store_daily_forecast_intervals(f), FS.STORE_DAILY_FORECAST_INTERVALS_SQL),
+        (lambda f, s: FS.forecast_revisions(f), FS.FORECAST_REVISIONS_SQL),
         (lambda f, s: FS.upsert_forecast_store(f), FS.LATEST_RUN_PER_SERIES_DAY_SQL),
         (lambda f, s: FS.forecast_days_of_run(f), FS.LATEST_RUN_FORECAST_DAYS_SQL),
         (SC.forecast_metrics, SC.RUN_2017_10_ERROR_METRICS_SQL),
@@ -95,3 +96,30 @@ def test_store_intervals_combine_series_bounds(spark):
     assert math.isclose(r.yhat_upper, 30.0 + math.sqrt(3.0**2 + 4.0**2))
     assert (r.yhat_lower_summed, r.yhat_upper_summed) == (23.0, 37.0)
     assert r.yhat_lower_summed <= r.yhat_lower <= r.yhat <= r.yhat_upper <= r.yhat_upper_summed
+
+
+def test_revisions_compare_each_run_with_the_previous_run_of_the_day(spark):
+    import datetime as dt
+
+    d1, d2 = dt.datetime(2017, 3, 1), dt.datetime(2017, 3, 2)
+    r1, r2, r3 = dt.date(2017, 1, 1), dt.date(2017, 4, 1), dt.date(2017, 7, 1)
+    schema = "ds timestamp_ntz, store int, item int, y float, yhat float, yhat_upper float, yhat_lower float, training_date date"
+    rows = [
+        (d1, 1, 1, None, 10.0, 12.0, 8.0, r1),
+        (d1, 1, 1, None, 10.0, 12.0, 8.0, r1),  # exact copy, counted once
+        (d1, 1, 1, 9.0, 13.0, 15.0, 11.0, r2),
+        (d2, 1, 1, None, 20.0, 22.0, 18.0, r1),
+        (d2, 1, 1, 21.0, 18.0, 20.0, 16.0, r2),
+        (d2, 1, 1, 21.0, 17.0, 19.0, 15.0, r3),
+        (d1, 1, 2, None, None, None, None, r1),  # failed fit: nothing to compare
+        (d1, 1, 2, 4.0, 5.0, 6.0, 4.0, r2),
+    ]
+    out = {
+        (r.store, r.item, r.previous_training_date, r.training_date): r
+        for r in FS.forecast_revisions(spark.createDataFrame(rows, schema)).collect()
+    }
+    assert set(out) == {(1, 1, r1, r2), (1, 1, r2, r3)}
+    a = out[(1, 1, r1, r2)]
+    assert (a.days, a.previous_total, a.total, a.mean_revision, a.mean_abs_revision) == (2, 30.0, 31.0, 0.5, 2.5)
+    b = out[(1, 1, r2, r3)]
+    assert (b.days, b.previous_total, b.total, b.mean_revision, b.mean_abs_revision) == (1, 18.0, 17.0, -1.0, 1.0)

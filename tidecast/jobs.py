@@ -193,6 +193,11 @@ def store_daily_forecast_intervals(spark, tables_dir):
     return forecast_store.store_daily_forecast_intervals(_forecasts(spark, tables_dir))
 
 
+def forecast_revisions(spark, tables_dir):
+    """Per series and pair of consecutive runs, how much the later run revised shared days."""
+    return forecast_store.forecast_revisions(_forecasts(spark, tables_dir))
+
+
 def upsert_forecast_store(spark, tables_dir):
     """The current forecast table after merging every stored run, written and read back."""
     path = fresh_dir(spark, "forecast-store")

@@ -72,6 +72,18 @@ FROM f
 GROUP BY training_date, store, CAST(ds AS DATE)
 """
 
+FORECAST_REVISIONS_SQL = """
+WITH f AS (SELECT DISTINCT store, item, CAST(ds AS DATE) AS ds, training_date, CAST(yhat AS DOUBLE) AS yhat
+           FROM stored_forecasts WHERE yhat IS NOT NULL),
+l AS (SELECT *, LAG(training_date) OVER w AS previous_training_date, LAG(yhat) OVER w AS previous_yhat
+      FROM f WINDOW w AS (PARTITION BY store, item, ds ORDER BY training_date))
+SELECT store, item, previous_training_date, training_date, CAST(COUNT(*) AS BIGINT) AS days,
+       SUM(previous_yhat) AS previous_total, SUM(yhat) AS total,
+       AVG(yhat - previous_yhat) AS mean_revision, AVG(ABS(yhat - previous_yhat)) AS mean_abs_revision
+FROM l WHERE previous_training_date IS NOT NULL
+GROUP BY store, item, previous_training_date, training_date
+"""
+
 LATEST_RUN_PER_SERIES_DAY_SQL = """
 SELECT CAST(ds AS DATE) AS ds, store, item, CAST(y AS DOUBLE) AS y, CAST(yhat AS DOUBLE) AS yhat,
        CAST(yhat_upper AS DOUBLE) AS yhat_upper, CAST(yhat_lower AS DOUBLE) AS yhat_lower, training_date
@@ -222,6 +234,44 @@ def store_daily_forecast_intervals(stored: DataFrame) -> DataFrame:
     )
 
 
+def forecast_revisions(stored: DataFrame) -> DataFrame:
+    """How much each run changed a series' predictions for days an earlier run also predicted.
+
+    For every series and day, each run that gave a prediction is compared
+    with the latest earlier run that predicted the same day.  Per series and
+    pair of runs: the number of shared ``days``, both runs' totals over them,
+    and the mean and mean absolute revision (later minus earlier).  With
+    quarterly runs the shared days are the earlier run's forecast days that
+    the later run saw as history, so the revision shows how far the refit
+    moved from what was forecast.
+
+    Rows are partitioned by series once; removing copies, the window over
+    the runs of one day (a handful of rows) and the aggregate per series and
+    pair of runs all reuse that partitioning, so the job has one exchange.
+    """
+    f = (
+        as_dates_and_doubles(stored)
+        .where(F.col("yhat").isNotNull())
+        .select("store", "item", "ds", "training_date", "yhat")
+        .repartition("store", "item")
+        .dropDuplicates(list(FORECAST_KEY))
+    )
+    by_day = Window.partitionBy("store", "item", "ds").orderBy("training_date")
+    paired = (
+        f.withColumn("previous_training_date", F.lag("training_date").over(by_day))
+        .withColumn("previous_yhat", F.lag("yhat").over(by_day))
+        .where(F.col("previous_training_date").isNotNull())
+    )
+    change = F.col("yhat") - F.col("previous_yhat")
+    return paired.groupBy("store", "item", "previous_training_date", "training_date").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("previous_yhat").alias("previous_total"),
+        F.sum("yhat").alias("total"),
+        F.avg(change).alias("mean_revision"),
+        F.avg(F.abs(change)).alias("mean_abs_revision"),
+    )
+
+
 _STORE_VALUES = ("y", "yhat", "yhat_upper", "yhat_lower", "training_date")
 
 
