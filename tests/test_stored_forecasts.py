@@ -41,7 +41,12 @@ def test_matches_sql_statement(spark, name, fn, sql):
 
 @pytest.mark.parametrize("name", FOLDERS)
 @pytest.mark.parametrize(
-    "fn,sql", [(MS.latest_models, MS.LATEST_USABLE_MODELS_SQL), (MS.model_status_summary, MS.MODEL_STATUS_SUMMARY_SQL)]
+    "fn,sql",
+    [
+        (MS.latest_models, MS.LATEST_USABLE_MODELS_SQL),
+        (MS.model_status_summary, MS.MODEL_STATUS_SUMMARY_SQL),
+        (MS.trend_changepoints, MS.TREND_CHANGEPOINTS_SQL),
+    ],
 )
 def test_model_store_matches_sql_statement(spark, name, fn, sql):
     assert_matches_sql(fn(read_table(spark, folder(name), "series_models")), folder(name), sql)
@@ -123,3 +128,36 @@ def test_revisions_compare_each_run_with_the_previous_run_of_the_day(spark):
     assert (a.days, a.previous_total, a.total, a.mean_revision, a.mean_abs_revision) == (2, 30.0, 31.0, 0.5, 2.5)
     b = out[(1, 1, r2, r3)]
     assert (b.days, b.previous_total, b.total, b.mean_revision, b.mean_abs_revision) == (1, 18.0, 17.0, -1.0, 1.0)
+
+
+def test_changepoint_slopes_match_the_trend_equation(spark):
+    import datetime as dt
+
+    schema = (
+        "model_id bigint, store int, item int, training_date date, status string, n_obs int, first_ds date, "
+        "span_days int, y_scale double, k double, m double, sigma double, changepoints array<double>, "
+        "delta array<double>, beta_weekly array<double>, beta_yearly array<double>"
+    )
+    first = dt.date(2016, 1, 1)
+    span, scale, k = 100, 50.0, 0.2
+    cps, deltas = [0.2, 0.5, 0.7], [0.3, 0.001, -0.8]
+    rows = [
+        (1, 1, 1, dt.date(2017, 1, 1), "ok", 90, first, span, scale, k, 0.1, 0.1, cps, deltas, [0.0] * 6, [0.0] * 20),
+        (2, 1, 2, dt.date(2017, 1, 1), "insufficient_data", 1, first, 0, None, None, None, None, None, None, None, None),
+        (3, 1, 3, dt.date(2017, 1, 1), "ok", 90, first, span, scale, k, 0.1, 0.1, None, None, None, None),
+    ]
+    out = MS.trend_changepoints(spark.createDataFrame(rows, schema)).orderBy("changepoint").collect()
+    # The middle change (0.001) is below the threshold; the others are kept.
+    assert [(r.model_id, r.changepoint, r.ds, r.delta) for r in out] == [
+        (1, 1, first + dt.timedelta(days=20), 0.3),
+        (1, 3, first + dt.timedelta(days=70), -0.8),
+    ]
+
+    def trend(day):
+        t = day / span
+        return scale * (0.1 + k * t + sum(d * max(t - c, 0.0) for c, d in zip(cps, deltas)))
+
+    for r in out:
+        day = (r.ds - first).days
+        assert abs(r.rate_before - (trend(day) - trend(day - 1))) < 1e-9
+        assert abs(r.rate_after - (trend(day + 1) - trend(day))) < 1e-9

@@ -243,6 +243,11 @@ def model_status_summary(spark, tables_dir):
     return model_store.model_status_summary(_models(spark, tables_dir))
 
 
+def trend_changepoints(spark, tables_dir):
+    """Material trend changes of every stored model, with the daily slope before and after."""
+    return model_store.trend_changepoints(_models(spark, tables_dir))
+
+
 def predict_from_models(spark, tables_dir):
     """Point predictions of every stored model over its span and 90 days."""
     return prediction.predict_from_models(_models(spark, tables_dir))
