@@ -32,6 +32,7 @@ def tables(spark, name):
         (SC.series_metrics, SC.RUN_2017_10_SERIES_ERROR_METRICS_SQL),
         (SC.interval_coverage, SC.INTERVAL_COVERAGE_SQL),
         (SC.forecast_accuracy_by_horizon, SC.ACCURACY_BY_DAYS_AHEAD_SQL),
+        (SC.store_forecast_accuracy, SC.STORE_FORECAST_ACCURACY_SQL),
     ],
 )
 def test_matches_sql_statement(spark, name, fn, sql):
@@ -161,3 +162,44 @@ def test_changepoint_slopes_match_the_trend_equation(spark):
         day = (r.ds - first).days
         assert abs(r.rate_before - (trend(day) - trend(day - 1))) < 1e-9
         assert abs(r.rate_after - (trend(day + 1) - trend(day))) < 1e-9
+
+
+def test_store_accuracy_lets_item_errors_cancel_in_totals(spark):
+    import datetime as dt
+
+    run = dt.date(2017, 10, 1)
+    last, d1, d2 = dt.datetime(2017, 9, 30), dt.datetime(2017, 10, 1), dt.datetime(2017, 10, 2)
+    fschema = "ds timestamp_ntz, store int, item int, y float, yhat float, yhat_upper float, yhat_lower float, training_date date"
+    forecasts = [
+        (last, 1, 1, 5.0, 5.0, 6.0, 4.0, run),  # history day: not scored
+        (last, 1, 2, 5.0, 5.0, 6.0, 4.0, run),
+        (d1, 1, 1, None, 12.0, 14.0, 10.0, run),
+        (d1, 1, 2, None, 8.0, 10.0, 6.0, run),
+        (d2, 1, 1, None, 10.0, 12.0, 8.0, run),
+        (d2, 1, 2, None, None, None, None, run),  # failed value: not scored
+        (last, 2, 1, 0.0, 0.0, 1.0, -1.0, run),
+        (d1, 2, 1, None, 1.0, 2.0, 0.0, run),
+    ]
+    sschema = "date date, store int, item int, sales int, file_name string, loaded_at timestamp_ntz"
+    loaded = dt.datetime(2017, 10, 9)
+    sales = [
+        (dt.date(2017, 10, 1), 1, 1, 10, "f", loaded),
+        (dt.date(2017, 10, 1), 1, 2, 10, "f", loaded),
+        (dt.date(2017, 10, 2), 1, 1, 10, "f", loaded),
+        (dt.date(2017, 10, 2), 1, 2, 3, "f", loaded),
+        (dt.date(2017, 10, 1), 2, 1, 0, "f", loaded),
+    ]
+    out = {
+        r.store: r
+        for r in SC.store_forecast_accuracy(
+            spark.createDataFrame(forecasts, fschema), spark.createDataFrame(sales, sschema)
+        ).collect()
+    }
+    a = out[1]
+    assert (a.series_days, a.days, a.actual, a.predicted) == (3, 2, 30.0, 30.0)
+    # Series errors 2 + 2 + 0 over 30; the day-1 totals (20 against 20) cancel.
+    assert abs(a.wape - 4.0 / 30.0) < 1e-12
+    assert a.bias == 0.0 and a.total_wape == 0.0
+    b = out[2]
+    assert (b.series_days, b.actual, b.predicted) == (1, 0.0, 1.0)
+    assert b.wape is None and b.bias is None and b.total_wape is None

@@ -225,6 +225,11 @@ def interval_coverage(spark, tables_dir):
     return scoring.interval_coverage(_forecasts(spark, tables_dir), _sales(spark, tables_dir))
 
 
+def store_forecast_accuracy(spark, tables_dir):
+    """Per run and store: weighted absolute error and bias of forecast days, series and store totals."""
+    return scoring.store_forecast_accuracy(_forecasts(spark, tables_dir), _sales(spark, tables_dir))
+
+
 def forecast_accuracy_by_horizon(spark, tables_dir):
     """Accuracy, bias and coverage by run and days ahead."""
     return scoring.forecast_accuracy_by_horizon(_forecasts(spark, tables_dir), _sales(spark, tables_dir))

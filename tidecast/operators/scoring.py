@@ -68,6 +68,30 @@ SELECT training_date, h, CAST(COUNT(*) AS BIGINT) AS n, AVG(ABS(y - yhat)) AS ma
 FROM p GROUP BY training_date, h
 """
 
+STORE_FORECAST_ACCURACY_SQL = """
+WITH f AS (SELECT DISTINCT * FROM stored_forecasts),
+l AS (SELECT store, item, training_date, MAX(ds) FILTER (WHERE y IS NOT NULL) AS last
+      FROM f GROUP BY store, item, training_date),
+h AS (SELECT store, item, date AS ds, SUM(sales) AS y FROM daily_sales GROUP BY store, item, date),
+p AS (
+  SELECT f.training_date, f.store, CAST(f.ds AS DATE) AS ds, CAST(h.y AS DOUBLE) AS y, CAST(f.yhat AS DOUBLE) AS yhat
+  FROM f JOIN l USING (store, item, training_date)
+  JOIN h ON h.store = f.store AND h.item = f.item AND h.ds = CAST(f.ds AS DATE)
+  WHERE f.ds > l.last AND h.y IS NOT NULL AND f.yhat IS NOT NULL
+),
+d AS (
+  SELECT training_date, store, ds, COUNT(*) AS n, SUM(y) AS y, SUM(yhat) AS yhat,
+         SUM(ABS(y - yhat)) AS abs_err, SUM(ABS(y)) AS abs_y
+  FROM p GROUP BY training_date, store, ds
+)
+SELECT training_date, store, CAST(SUM(n) AS BIGINT) AS series_days, CAST(COUNT(*) AS BIGINT) AS days,
+       SUM(y) AS actual, SUM(yhat) AS predicted,
+       SUM(abs_err) / NULLIF(SUM(abs_y), 0) AS wape,
+       (SUM(yhat) - SUM(y)) / NULLIF(SUM(y), 0) AS bias,
+       SUM(ABS(y - yhat)) / NULLIF(SUM(ABS(y)), 0) AS total_wape
+FROM d GROUP BY training_date, store
+"""
+
 
 def error_metrics(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """n, MAE, MSE and RMSE of ``y - yhat``, overall or per ``keys``; null metrics when n = 0."""
@@ -138,3 +162,54 @@ def forecast_accuracy_by_horizon(stored: DataFrame, sales: DataFrame) -> DataFra
             "coverage"
         ),
     )
+
+
+def store_forecast_accuracy(stored: DataFrame, sales: DataFrame) -> DataFrame:
+    """How well each run forecast each store, on the forecast days that have actual sales.
+
+    Per run and store: ``series_days`` paired series-days on ``days`` distinct
+    days, the ``actual`` and ``predicted`` sums, ``wape`` (summed absolute
+    series errors over summed absolute actuals), ``bias`` (predicted minus
+    actual, relative to actual) and ``total_wape``, the same ratio for the
+    store's daily totals, where errors of different items may cancel.  Only
+    days after each series' last observed day in the run count.  Ratios are
+    null when their denominator is 0.  Two partial aggregates, per store and
+    day and then per store; neither gathers a store's rows in one task.
+    """
+    f = _with_last_observed(distinct_forecasts(stored))
+    ahead = f.where(F.col("ds") > F.col("last")).select("store", "item", "ds", "training_date", "yhat")
+    p = ahead.join(actuals_for(stored, sales), ["store", "item", "ds"]).where(
+        F.col("y").isNotNull() & F.col("yhat").isNotNull()
+    )
+    daily = p.groupBy("training_date", "store", "ds").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("y").alias("y"),
+        F.sum("yhat").alias("yhat"),
+        F.sum(F.abs(F.col("y") - F.col("yhat"))).alias("abs_err"),
+        F.sum(F.abs("y")).alias("abs_y"),
+    )
+
+    def ratio(num, den):
+        return F.try_divide(num, F.nullif(den, F.lit(0.0)))
+
+    stores = daily.groupBy("training_date", "store").agg(
+        F.sum("n").alias("series_days"),
+        F.count(F.lit(1)).alias("days"),
+        F.sum("y").alias("actual"),
+        F.sum("yhat").alias("predicted"),
+        F.sum("abs_err").alias("_abs_err"),
+        F.sum("abs_y").alias("_abs_y"),
+        F.sum(F.abs(F.col("y") - F.col("yhat"))).alias("_total_abs_err"),
+        F.sum(F.abs("y")).alias("_total_abs_y"),
+    )
+    return stores.select(
+        "training_date",
+        "store",
+        "series_days",
+        "days",
+        "actual",
+        "predicted",
+        ratio(F.col("_abs_err"), F.col("_abs_y")).alias("wape"),
+        ratio(F.col("predicted") - F.col("actual"), F.col("actual")).alias("bias"),
+        ratio(F.col("_total_abs_err"), F.col("_total_abs_y")).alias("total_wape"),
+    )
