@@ -203,3 +203,15 @@ def test_store_accuracy_lets_item_errors_cancel_in_totals(spark):
     b = out[2]
     assert (b.series_days, b.actual, b.predicted) == (1, 0.0, 1.0)
     assert b.wape is None and b.bias is None and b.total_wape is None
+
+
+def _physical_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_revisions_shuffle_once_and_changepoints_never(spark):
+    f, _ = tables(spark, "sf0.001")
+    revisions = _physical_plan(FS.forecast_revisions(f))
+    assert revisions.count("Exchange") == 1 and "Python" not in revisions
+    changepoints = _physical_plan(MS.trend_changepoints(read_table(spark, folder("sf0.001"), "series_models")))
+    assert "Exchange" not in changepoints and "Python" not in changepoints
