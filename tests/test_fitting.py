@@ -330,3 +330,11 @@ def test_profiles_of_fitted_models(spark):
     usable = models.where("status <> 'insufficient_data'").count()
     prof = seasonal_profiles(models, key=("store", "item"))
     assert prof.count() == usable * (7 + 365)
+
+
+def test_stamp_adds_the_given_run_date_or_today(spark):
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    fixed = FC.stamp_training_date(df, "2018-01-01").collect()
+    assert [r.training_date for r in fixed] == [dt.date(2018, 1, 1)] * 2
+    today = FC.stamp_training_date(df).select("training_date").distinct().collect()
+    assert len(today) == 1 and abs((today[0][0] - dt.date.today()).days) <= 1

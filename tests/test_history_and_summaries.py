@@ -127,3 +127,17 @@ def test_small_views(spark):
     pivot = S.item_store_pivot(h, [1, 2])
     assert S.store_columns(pivot).columns == ["ds", "1", "2"]
     assert H.before_cutoff(h, "2017-01-02").count() == 3
+
+
+def test_series_partitioning_puts_each_series_in_one_partition(spark):
+    from pyspark.sql import functions as F
+
+    h = H.daily_history(sales(spark, "odd"))
+    part = H.partition_by_series(h, ["store", "item"], 7)
+    plan = part._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(store" in plan and ", 7)" in plan
+    assert part.rdd.getNumPartitions() == 7
+    tagged = part.withColumn("pid", F.spark_partition_id())
+    placed = tagged.groupBy("store", "item").agg(F.count_distinct("pid").alias("parts"))
+    assert placed.where("parts != 1").count() == 0
+    assert sorted(map(tuple, part.collect()), key=str) == sorted(map(tuple, h.collect()), key=str)

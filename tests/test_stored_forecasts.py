@@ -215,3 +215,15 @@ def test_revisions_shuffle_once_and_changepoints_never(spark):
     assert revisions.count("Exchange") == 1 and "Python" not in revisions
     changepoints = _physical_plan(MS.trend_changepoints(read_table(spark, folder("sf0.001"), "series_models")))
     assert "Exchange" not in changepoints and "Python" not in changepoints
+
+
+def test_forecast_csv_round_trip_keeps_every_row_and_null(spark, tmp_path):
+    f, _ = tables(spark, "odd")
+    days = FS.forecast_days_of_run(f)
+    path = str(tmp_path / "export")
+    FS.write_forecast_csv(days, path)
+    back = FS.read_forecast_csv(spark, path)
+    assert back.columns == days.columns
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, days.collect()), key=str)
+    with pytest.raises(Exception):
+        FS.write_forecast_csv(days, path)
