@@ -33,6 +33,7 @@ def tables(spark, name):
         (SC.interval_coverage, SC.INTERVAL_COVERAGE_SQL),
         (SC.forecast_accuracy_by_horizon, SC.ACCURACY_BY_DAYS_AHEAD_SQL),
         (SC.store_forecast_accuracy, SC.STORE_FORECAST_ACCURACY_SQL),
+        (SC.forecast_value_added, SC.FORECAST_VALUE_ADDED_SQL),
     ],
 )
 def test_matches_sql_statement(spark, name, fn, sql):
@@ -227,3 +228,30 @@ def test_forecast_csv_round_trip_keeps_every_row_and_null(spark, tmp_path):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, days.collect()), key=str)
     with pytest.raises(Exception):
         FS.write_forecast_csv(days, path)
+
+
+def test_value_added_scores_against_the_last_seen_week(spark):
+    import datetime as dt
+
+    run = dt.date(2017, 10, 1)
+    def day(n):
+        return dt.datetime(2017, 9, 1) + dt.timedelta(days=n)
+
+    fschema = "ds timestamp_ntz, store int, item int, y float, yhat float, yhat_upper float, yhat_lower float, training_date date"
+    seen = [(day(n), 1, 1, float(n), float(n), n + 1.0, n - 1.0, run) for n in range(7)]  # last seen day: day 6
+    ahead = [
+        (day(7), 1, 1, None, 10.0, 11.0, 9.0, run),  # naive: day 0 (value 0)
+        (day(13), 1, 1, None, 10.0, 11.0, 9.0, run),  # naive: day 6 (value 6)
+        (day(14), 1, 1, None, 10.0, 11.0, 9.0, run),  # naive: day 0 again, 2 weeks ahead
+    ]
+    sschema = "date date, store int, item int, sales int, file_name string, loaded_at timestamp_ntz"
+    loaded = dt.datetime(2017, 10, 20)
+    sales = [(day(n).date(), 1, 1, 8, "f", loaded) for n in (7, 13, 14)]
+    out = SC.forecast_value_added(
+        spark.createDataFrame(seen + ahead, fschema), spark.createDataFrame(sales, sschema)
+    ).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert r.n == 3 and r.mae == 2.0
+    assert abs(r.naive_mae - (8 + 2 + 8) / 3) < 1e-12
+    assert abs(r.value_added - (6.0 - 2.0)) < 1e-12 and abs(r.skill - (1 - 2.0 / 6.0)) < 1e-12

@@ -230,6 +230,11 @@ def store_forecast_accuracy(spark, tables_dir):
     return scoring.store_forecast_accuracy(_forecasts(spark, tables_dir), _sales(spark, tables_dir))
 
 
+def forecast_value_added(spark, tables_dir):
+    """Per series and run: the model's error against a seasonal-naive forecast's error."""
+    return scoring.forecast_value_added(_forecasts(spark, tables_dir), _sales(spark, tables_dir))
+
+
 def forecast_accuracy_by_horizon(spark, tables_dir):
     """Accuracy, bias and coverage by run and days ahead."""
     return scoring.forecast_accuracy_by_horizon(_forecasts(spark, tables_dir), _sales(spark, tables_dir))

@@ -92,6 +92,32 @@ SELECT training_date, store, CAST(SUM(n) AS BIGINT) AS series_days, CAST(COUNT(*
 FROM d GROUP BY training_date, store
 """
 
+FORECAST_VALUE_ADDED_SQL = """
+WITH f AS (SELECT DISTINCT * FROM stored_forecasts),
+l AS (SELECT store, item, training_date, MAX(ds) FILTER (WHERE y IS NOT NULL) AS last
+      FROM f GROUP BY store, item, training_date),
+h AS (SELECT store, item, date AS ds, SUM(sales) AS y FROM daily_sales GROUP BY store, item, date),
+a AS (
+  SELECT f.store, f.item, f.training_date, CAST(f.ds AS DATE) AS ds, CAST(f.yhat AS DOUBLE) AS yhat,
+         CAST(f.ds AS DATE) - 7 * CAST(CEIL((CAST(f.ds AS DATE) - CAST(l.last AS DATE)) / 7.0) AS INTEGER) AS naive_day
+  FROM f JOIN l USING (store, item, training_date)
+  WHERE f.ds > l.last AND f.yhat IS NOT NULL
+),
+s AS (SELECT store, item, training_date, CAST(ds AS DATE) AS naive_day, CAST(y AS DOUBLE) AS naive
+      FROM f WHERE y IS NOT NULL),
+p AS (
+  SELECT a.store, a.item, a.training_date, a.yhat, s.naive, CAST(h.y AS DOUBLE) AS y
+  FROM a JOIN s USING (store, item, training_date, naive_day)
+  JOIN h ON h.store = a.store AND h.item = a.item AND h.ds = a.ds
+  WHERE h.y IS NOT NULL
+)
+SELECT store, item, training_date, CAST(COUNT(*) AS BIGINT) AS n,
+       AVG(ABS(y - yhat)) AS mae, AVG(ABS(y - naive)) AS naive_mae,
+       AVG(ABS(y - naive)) - AVG(ABS(y - yhat)) AS value_added,
+       1 - AVG(ABS(y - yhat)) / NULLIF(AVG(ABS(y - naive)), 0) AS skill
+FROM p GROUP BY store, item, training_date
+"""
+
 
 def error_metrics(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """n, MAE, MSE and RMSE of ``y - yhat``, overall or per ``keys``; null metrics when n = 0."""
@@ -213,3 +239,43 @@ def store_forecast_accuracy(stored: DataFrame, sales: DataFrame) -> DataFrame:
         ratio(F.col("predicted") - F.col("actual"), F.col("actual")).alias("bias"),
         ratio(F.col("_total_abs_err"), F.col("_total_abs_y")).alias("total_wape"),
     )
+
+
+def forecast_value_added(stored: DataFrame, sales: DataFrame) -> DataFrame:
+    """Whether each run's forecast of a series beat a seasonal-naive forecast.
+
+    The naive forecast of a day after the run's last observed day is the
+    value the run itself stored for the same weekday in its last observed
+    week (``ds - 7 * ceil((ds - last) / 7)``), so it uses nothing the run could
+    not see.  Both are scored against today's actual daily sales on the
+    forecast days where the actual and the naive value exist.  Per series and
+    run: ``n``, the model's ``mae``, the ``naive_mae``, ``value_added`` (naive
+    minus model error; positive when the model is better) and ``skill``
+    (``1 - mae / naive_mae``, null when the naive error is 0).
+    """
+    keys = ["store", "item", "training_date"]
+    f = _with_last_observed(distinct_forecasts(stored))
+    weeks = F.ceil(F.datediff("ds", "last") / F.lit(7)).cast("int")
+    ahead = f.where((F.col("ds") > F.col("last")) & F.col("yhat").isNotNull()).select(
+        *keys, "ds", "yhat", F.date_sub("ds", weeks * 7).alias("naive_day")
+    )
+    seen = f.where(F.col("y").isNotNull()).select(*keys, F.col("ds").alias("naive_day"), F.col("y").alias("naive"))
+    actual = actuals_for(stored, sales)
+    p = (
+        ahead.join(seen, [*keys, "naive_day"])
+        .join(actual, ["store", "item", "ds"])
+        .where(F.col("y").isNotNull())
+    )
+    model_err = F.abs(F.col("y") - F.col("yhat"))
+    naive_err = F.abs(F.col("y") - F.col("naive"))
+    scores = p.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(model_err).alias("mae"), F.avg(naive_err).alias("naive_mae")
+    )
+    return scores.select(
+        *keys,
+        "n",
+        "mae",
+        "naive_mae",
+        (F.col("naive_mae") - F.col("mae")).alias("value_added"),
+        (F.lit(1.0) - F.try_divide(F.col("mae"), F.nullif(F.col("naive_mae"), F.lit(0.0)))).alias("skill"),
+    )
