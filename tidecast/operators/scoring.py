@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.operators.forecast_store import (
@@ -17,6 +17,7 @@ from tidecast.operators.forecast_store import (
     FORECASTS_WITH_ACTUALS_SQL,
     _with_last_observed,
     actuals_for,
+    as_dates_and_doubles,
     attach_actuals,
     distinct_forecasts,
     pair_actual_predicted,
@@ -252,20 +253,29 @@ def forecast_value_added(stored: DataFrame, sales: DataFrame) -> DataFrame:
     run: ``n``, the model's ``mae``, the ``naive_mae``, ``value_added`` (naive
     minus model error; positive when the model is better) and ``skill``
     (``1 - mae / naive_mae``, null when the naive error is 0).
+
+    Stored rows are partitioned by series and run once; removing copies, the
+    last observed day and the last week's values by weekday (a map of at most
+    seven entries per series and run) all reuse that partitioning, so only
+    the join with the actuals and the final aggregate shuffle again.
     """
     keys = ["store", "item", "training_date"]
-    f = _with_last_observed(distinct_forecasts(stored))
-    weeks = F.ceil(F.datediff("ds", "last") / F.lit(7)).cast("int")
-    ahead = f.where((F.col("ds") > F.col("last")) & F.col("yhat").isNotNull()).select(
-        *keys, "ds", "yhat", F.date_sub("ds", weeks * 7).alias("naive_day")
+    run = Window.partitionBy(*keys)
+    f = (
+        as_dates_and_doubles(stored)
+        .repartition(*keys)
+        .dropDuplicates(["store", "item", "ds", "training_date"])
+        .withColumn("last", F.max(F.when(F.col("y").isNotNull(), F.col("ds"))).over(run))
     )
-    seen = f.where(F.col("y").isNotNull()).select(*keys, F.col("ds").alias("naive_day"), F.col("y").alias("naive"))
-    actual = actuals_for(stored, sales)
-    p = (
-        ahead.join(seen, [*keys, "naive_day"])
-        .join(actual, ["store", "item", "ds"])
-        .where(F.col("y").isNotNull())
+    in_last_week = F.col("y").isNotNull() & (F.col("ds") > F.date_sub("last", 7))
+    entry = F.when(in_last_week, F.struct(F.dayofweek("ds").alias("weekday"), F.col("y").alias("y")))
+    ahead = (
+        f.withColumn("last_week", F.map_from_entries(F.collect_list(entry).over(run)))
+        .where((F.col("ds") > F.col("last")) & F.col("yhat").isNotNull())
+        .select(*keys, "ds", "yhat", F.try_element_at("last_week", F.dayofweek("ds")).alias("naive"))
+        .where(F.col("naive").isNotNull())
     )
+    p = ahead.join(actuals_for(stored, sales), ["store", "item", "ds"]).where(F.col("y").isNotNull())
     model_err = F.abs(F.col("y") - F.col("yhat"))
     naive_err = F.abs(F.col("y") - F.col("naive"))
     scores = p.groupBy(*keys).agg(
