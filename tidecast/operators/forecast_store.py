@@ -176,13 +176,27 @@ def _with_last_observed(f: DataFrame) -> DataFrame:
     return f.withColumn("last", F.max(F.when(F.col("y").isNotNull(), F.col("ds"))).over(w))
 
 
+def runs_with_last_observed(stored: DataFrame) -> DataFrame:
+    """Stored rows once per key, with each (series, run)'s last observed day as ``last``.
+
+    The rows are partitioned by series and run once; removing copies and the
+    window over each (series, run) both reuse that partitioning.
+    """
+    f = (
+        as_dates_and_doubles(stored)
+        .repartition("store", "item", "training_date")
+        .dropDuplicates(list(FORECAST_KEY))
+    )
+    return _with_last_observed(f)
+
+
 def forecast_window(stored: DataFrame, lookback_days: int = 365) -> DataFrame:
     """The last ``lookback_days`` of observed history plus the horizon, per series and run.
 
     ``last`` is found with a window over each (series, run); a run stores a
     bounded number of days per series, so each window partition is small.
     """
-    f = _with_last_observed(distinct_forecasts(stored))
+    f = runs_with_last_observed(stored)
     return (
         f.where(F.col("last").isNotNull() & (F.col("ds") > F.date_sub("last", lookback_days)))
         .select("ds", "store", "item", "training_date", "y", "yhat", "yhat_upper", "yhat_lower")

@@ -15,12 +15,10 @@ from pyspark.sql import functions as F
 from tidecast.operators.forecast_store import (
     ACTUAL_PREDICTED_PAIRS_SQL,
     FORECASTS_WITH_ACTUALS_SQL,
-    _with_last_observed,
     actuals_for,
-    as_dates_and_doubles,
     attach_actuals,
-    distinct_forecasts,
     pair_actual_predicted,
+    runs_with_last_observed,
 )
 
 RUN_2017_10_PAIRS = f"""
@@ -164,7 +162,7 @@ def interval_coverage(stored: DataFrame, sales: DataFrame) -> DataFrame:
 
 def forecast_accuracy_by_horizon(stored: DataFrame, sales: DataFrame) -> DataFrame:
     """Accuracy, bias and interval coverage by run and days ahead of the last observed day."""
-    f = _with_last_observed(distinct_forecasts(stored))
+    f = runs_with_last_observed(stored)
     ahead = f.where(F.col("ds") > F.col("last")).select(
         "store",
         "item",
@@ -203,7 +201,7 @@ def store_forecast_accuracy(stored: DataFrame, sales: DataFrame) -> DataFrame:
     null when their denominator is 0.  Two partial aggregates, per store and
     day and then per store; neither gathers a store's rows in one task.
     """
-    f = _with_last_observed(distinct_forecasts(stored))
+    f = runs_with_last_observed(stored)
     ahead = f.where(F.col("ds") > F.col("last")).select("store", "item", "ds", "training_date", "yhat")
     p = ahead.join(actuals_for(stored, sales), ["store", "item", "ds"]).where(
         F.col("y").isNotNull() & F.col("yhat").isNotNull()
@@ -261,12 +259,7 @@ def forecast_value_added(stored: DataFrame, sales: DataFrame) -> DataFrame:
     """
     keys = ["store", "item", "training_date"]
     run = Window.partitionBy(*keys)
-    f = (
-        as_dates_and_doubles(stored)
-        .repartition(*keys)
-        .dropDuplicates(["store", "item", "ds", "training_date"])
-        .withColumn("last", F.max(F.when(F.col("y").isNotNull(), F.col("ds"))).over(run))
-    )
+    f = runs_with_last_observed(stored)
     in_last_week = F.col("y").isNotNull() & (F.col("ds") > F.date_sub("last", 7))
     entry = F.when(in_last_week, F.struct(F.dayofweek("ds").alias("weekday"), F.col("y").alias("y")))
     ahead = (
