@@ -151,10 +151,10 @@ def link_codes(codes: DataFrame, max_bits: int = MAX_BITS, group_codes: int = GR
     ship_package()
 
     def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(found, pa.schema([("code", pa.int64()), ("turn", pa.int32()), ("key", pa.int64()), ("more", pa.int64())]))
-        if not table.num_rows:
+        columns = [[batch.column(batch.schema.get_field_index(name)).to_numpy() for name in ("code", "turn", "more")] for batch in found]
+        if not columns:
             return
-        code, turn, more = (table.column(name).to_numpy().astype(np.int64) for name in ("code", "turn", "more"))
+        code, turn, more = (np.concatenate(parts).astype(np.int64) for parts in zip(*columns, strict=True))
         for of_turn, of_more in set(zip(turn.tolist(), more.tolist(), strict=True)) if more.any() else {(t, 0) for t in set(turn.tolist())}:
             own = np.unique(code[(turn == of_turn) & (more == of_more)]).view(np.uint64)
             bits = np.uint64(of_turn)
