@@ -52,6 +52,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.separator = self.tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
         assert len(self.separator) == 1, "the tokenizer has no single id for the separator"
         self.forget()
@@ -98,9 +99,10 @@ class WordEncoder:
 
 
 def encode(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``token_ids`` (16-bit where the vocabulary allows) of each whole ``text``, with ``end_id`` after it.
+    """``doc_id``, ``n_tokens`` and ``token_ids`` of each whole ``text``, with ``end_id`` after it.
 
-    A null text counts as empty and has the end id only.
+    Ids are little-endian, of 2 bytes if the vocabulary allows and else of 4.  A
+    null text counts as empty and has the end id only.
     """
     ship_package()
 
@@ -110,8 +112,8 @@ def encode(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
             for first, last, _, _ in text_blocks(*text_buffer(batch.column(1)), size=1 << 22):
                 part = batch.slice(first, last - first)
                 ids, counts = encoder.encode([text or "" for text in part.column(1).to_pylist()])
-                ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")
-                ends = 4 * np.cumsum(counts + 1)
+                ids = np.insert(ids, np.cumsum(counts), end_id).astype(f"<u{encoder.width}")
+                ends = encoder.width * np.cumsum(counts + 1)
                 data = pa.Array.from_buffers(pa.binary(), last - first, [None, pa.py_buffer(np.concatenate([[0], ends]).astype(np.int32)), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts + 1, pa.int64()), data], ["doc_id", "n_tokens", "token_ids"])
 
@@ -156,7 +158,7 @@ def write_token_files(encoded: DataFrame, folder: str, chunk_ids: int = CHUNK_ID
 
         for batch in found:
             for doc_id, n_tokens, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
-                ids, begin = np.frombuffer(data.as_buffer(), "<u4"), 0
+                ids, begin = np.frombuffer(data.as_buffer(), "<u4" if len(data.as_buffer()) == 4 * n_tokens else "<u2"), 0
                 while begin < n_tokens:
                     taken = min(n_tokens - begin, chunk_ids - held)
                     pieces.append({"doc_id": doc_id, "row": row, "begin": begin, "n_ids": taken, "n_tokens": n_tokens})
