@@ -23,9 +23,9 @@ from tidecast.session import fresh_dir, ship_package
 
 LENGTH = 100
 #: Bytes of an anchor.
-GRAM = 24
+GRAM = 40
 #: Bytes of segments in one suffix array, about; segments with one anchor stay together.
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 1_000_000
 
 _random = np.random.default_rng(99)
 _VALUE = _random.integers(1, 2**63, 256, dtype=np.uint64)
@@ -200,7 +200,7 @@ def _in_shards(segments_found: DataFrame, length: int) -> DataFrame:
     """Spans of strings that repeat among differing segments (``anchor``, ``doc``, ``begin``, ``part``), which come sorted by anchor."""
 
     def solve(rows: list[tuple]) -> pa.RecordBatch:
-        rows.sort(key=lambda row: row[:2])
+        rows = sorted(set(rows))  # a document that comes in several rows counts once
         part, first, last = repeats_in_shard([row[2] for row in rows], length)
         doc, begin = np.array([row[0] for row in rows], np.int64)[part], np.array([row[1] for row in rows], np.int64)[part]
         doc, begin, end = joined(doc, begin + first, begin + last + length)

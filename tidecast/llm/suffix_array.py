@@ -40,21 +40,23 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndar
             for part, at in zip(np.split(previous, cuts), np.concatenate([[0], cuts]), strict=True):
                 into[character[at]].append(part)
 
+    def through(c: int, kind: bool, into: list[list[np.ndarray]]) -> np.ndarray:
+        done = 0  # a run of one character adds to the bucket that is being read
+        while done < len(into[c]):
+            now, done = np.concatenate(into[c][done:]), len(into[c])
+            before(now, kind, into)
+        return np.concatenate([*into[c], np.empty(0, np.int64)])
+
+    larger = []
     for c in range(size):
-        done = 0
-        while done < len(larger_of[c]):
-            done += 1
-            before(larger_of[c][done - 1], False, larger_of)
+        larger.append(through(c, False, larger_of))
         before(seed_of[c], False, larger_of)
+    found = []
     for c in reversed(range(size)):
-        done = 0
-        while done < len(smaller_of[c]):
-            done += 1
-            before(smaller_of[c][done - 1], True, smaller_of)
-        for part in reversed(larger_of[c]):
-            before(part[::-1], True, smaller_of)
-    last = len(text) - 1
-    return np.concatenate([[last], *(part for c in range(1, size) for part in [*larger_of[c], *(one[::-1] for one in reversed(smaller_of[c]))])])
+        own = through(c, True, smaller_of)
+        before(larger[c][::-1], True, smaller_of)
+        found += [own, larger[c][::-1]]
+    return np.concatenate([*found, [len(text) - 1]])[::-1]
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
