@@ -50,6 +50,6 @@ def test_matches_brute_force(spark, length):
 
 def test_empty_table_and_repeated_rows(spark):
     assert rt.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
-    text = "".join(chr(97 + i * i % 26) for i in range(150))
+    text = "".join(map(chr, np.random.default_rng(6).integers(97, 123, 150)))
     rows = rt.without_repeats(spark.createDataFrame([(1, text), (1, text), (None, text[:120])], "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in rows) == [(0, 0), (1, 120), (1, 120)]

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.llm import byte_tokens, decontamination, language, quality, repeated_text, simhash, token_files, toxicity, url_filter
+from tidecast.llm import byte_tokens, decontamination, language, near_vectors, quality, repeated_text, simhash, token_files, toxicity, url_filter
 from tidecast.llm.training_rows import in_fold, labelled_texts
 from tidecast.session import shared_dir
 
@@ -40,6 +40,11 @@ def packed_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_files.pack_documents(_table(spark, tables_dir, "documents"), vocabulary("word_bpe_49k.json"), end_id=1)
 
 
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate embeddings: links and group of every vector."""
+    return near_vectors.near_duplicates(_table(spark, tables_dir, "embeddings"))
+
+
 def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove every byte of a 100-byte string that occurred earlier in the corpus: what goes from each document, and a digest of the rest."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
