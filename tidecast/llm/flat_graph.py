@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import numpy as np
 
-DEGREE = 16
-BEAM = 32
+DEGREE = 24
+BEAM = 64
 #: How much nearer a link must be to a kept link than to the vector itself to be dropped.
 ALPHA = 1.2
 _BATCH = 256
@@ -39,8 +39,8 @@ def robust_prune(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray,
     return links
 
 
-def greedy_search(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entry: int, beam: int = BEAM) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``beam`` best nodes met for each query, their cosines, and which nodes were met."""
+def greedy_search(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entry: int, beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
+    """The ``beam`` best nodes met for each query, and their cosines."""
     n, rows = len(queries), np.arange(len(queries))[:, None]
     met = np.zeros((n, len(vectors) + 1), bool)
     met[:, entry] = met[:, -1] = True
@@ -52,7 +52,7 @@ def greedy_search(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, e
         chosen = np.argpartition(-waiting, min(_EXPAND, beam - 1), axis=1)[:, :_EXPAND]
         usable = np.isfinite(waiting[rows, chosen])
         if not usable.any():
-            return best, cosine, met
+            return best, cosine
         expanded[rows, chosen] = True
         found = np.where(usable[:, :, None], links[best[rows, chosen]], -1).reshape(n, -1)
         found = np.where(met[rows, found], -1, found)
@@ -74,7 +74,7 @@ def build(vectors: np.ndarray, seed: int = 0) -> np.ndarray:
     while done < len(order):
         batch = order[done : done + min(_BATCH, max(1, done))]
         done += len(batch)
-        best, _, _ = greedy_search(vectors, links, vectors[batch], entry)
+        best, _ = greedy_search(vectors, links, vectors[batch], entry)
         links[batch] = robust_prune(vectors, batch, best)
         source, target = np.repeat(batch, DEGREE), links[batch].ravel()
         source, target = source[target >= 0], target[target >= 0]
@@ -93,22 +93,33 @@ def within_range(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, en
     """Query and node numbers with a cosine of at least ``least``.
 
     Greedy search leads to the nearest nodes; from there the search spreads over
-    all nodes that are within the range or up to ``slack`` outside it.
+    all nodes that are within the range or up to ``slack`` outside it.  It follows
+    links both ways: in a dense group most vectors link to a few that cannot link
+    back to all of them.
     """
     found_query, found_node = [], []
+    source, target = np.repeat(np.arange(len(links)), links.shape[1]), links.ravel()
+    source, target = source[target >= 0], target[target >= 0]
+    order = np.argsort(np.concatenate([source, target]), kind="stable")
+    beside, counts = np.concatenate([target, source])[order], np.bincount(np.concatenate([source, target]), minlength=len(links))
+    first = np.cumsum(counts) - counts
     for start in range(0, len(queries), _BATCH):
         part = queries[start : start + _BATCH]
-        best, cosine, met = greedy_search(vectors, links, part, entry, beam)
+        best, cosine = greedy_search(vectors, links, part, entry, beam)
         query, place = np.nonzero(cosine >= least - slack)
         node, near = best[query, place], cosine[query, place]
+        met = np.zeros((len(part), len(vectors)), bool)  # nodes that the beam had no room for are met anew
+        met[query, node] = True
         while len(query):
             inside = near >= least
             found_query.append(query[inside] + start)
             found_node.append(node[inside])
-            query, node = np.repeat(query, links.shape[1]), links[node].ravel()
+            fan = counts[node]
+            at = np.arange(int(fan.sum())) - np.repeat(np.cumsum(fan) - fan - first[node], fan)
+            query, node = np.repeat(query, fan), beside[at]
             new = ~met[query, node]
-            pairs = np.unique(query[new] * (len(vectors) + 1) + node[new])
-            query, node = pairs // (len(vectors) + 1), pairs % (len(vectors) + 1)
+            pairs = np.unique(query[new] * len(vectors) + node[new])
+            query, node = pairs // len(vectors), pairs % len(vectors)
             met[query, node] = True
             near = np.einsum("nd,nd->n", part[query], vectors[node])
             close = near >= least - slack

@@ -23,11 +23,11 @@ from tidecast.session import fresh_dir, shared_dir, ship_package
 LEAST_COSINE = 0.9
 #: Vectors of a shard, about; a larger cluster is searched in several pieces.
 SHARD_VECTORS = 1_000
-LARGEST_PIECE = 8_000
+LARGEST_PIECE = 4_000
 #: Distinct vectors that the cluster centres are fitted on, and centres, at most.
 SAMPLE_VECTORS, CENTRES = 20_000, 2_000
 #: A vector also joins the shards whose centre is nearly as close as its own, by this difference of cosines.
-OVERLAP = 0.15
+OVERLAP = 0.06
 #: Vectors whose links are compared with brute force, and the share of them that must be found.
 AUDITED, RECALL = 200, 0.9
 
