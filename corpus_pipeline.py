@@ -4,8 +4,6 @@ Each stage takes (spark, docs, tables_dir) and works on all that the one before
 kept.  All but the last return the columns of ``documents``.
 """
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +30,7 @@ def new_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
     A character of which only some bytes repeat goes with them.
     """
     left = repeated_text.without_repeats(docs)
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.expr("replace(decode(kept, 'UTF-8'), '\\uFFFD', '')"))
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(repeated_text.whole_characters("kept"))
     left = left.where("n_removed < n_bytes or n_bytes = 0").withColumn("text", text)
     return left.withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text"))).select(*docs.columns)
 

@@ -18,3 +18,12 @@ def test_stages_keep_the_columns_of_documents(spark):
         kept = stage(spark, docs, tables)
         assert kept.dtypes == docs.dtypes
         assert kept.count() <= docs.count()
+
+
+def test_repeated_text_that_cuts_characters(spark):
+    """Made-up texts whose repeated run begins and ends inside a two-byte character."""
+    common = "".join(chr(97 + (i * i + i // 7) % 26) for i in range(150))
+    docs = spark.createDataFrame([(1, f"first \u00e9{common}\u00e9", "en", "s", 158), (2, f"other \u00c9{common}\u00e8", "en", "s", 158)], "doc_id long, text string, lang string, source string, n_chars long")
+    rows = {r.doc_id: r for r in corpus_pipeline.new_text(spark, docs, "").collect()}
+    assert rows[1].text == f"first \u00e9{common}\u00e9"
+    assert rows[2].text.startswith("other ") and common not in rows[2].text and rows[2].n_chars == len(rows[2].text)

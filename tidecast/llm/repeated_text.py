@@ -12,9 +12,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tidecast.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tidecast.llm.text_bytes import text_blocks, text_buffer
@@ -281,3 +283,13 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], kept, *numbers], schema.names)
 
     return together.mapInArrow(batches, schema)
+
+
+def whole_characters(kept: str) -> Column:
+    """The column ``kept`` as text, without bytes of characters that were cut."""
+
+    def decode(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: text.decode("utf-8", "ignore"))
+
+    ship_package()
+    return F.pandas_udf(decode, StringType())(kept)
