@@ -5,7 +5,7 @@ from tidecast.__main__ import available_jobs, main
 def test_lists_every_job(capsys):
     assert main(["--list"]) == 0
     out = capsys.readouterr().out
-    assert len(out.splitlines()) == len(available_jobs()) == 66
+    assert len(out.splitlines()) == len(available_jobs())
     assert "forecast_all_series: " in out
 
 

@@ -338,3 +338,15 @@ def test_stamp_adds_the_given_run_date_or_today(spark):
     assert [r.training_date for r in fixed] == [dt.date(2018, 1, 1)] * 2
     today = FC.stamp_training_date(df).select("training_date").distinct().collect()
     assert len(today) == 1 and abs((today[0][0] - dt.date.today()).days) <= 1
+
+
+def test_single_series_report_is_stored_from_one_fit(spark, tmp_path):
+    from tests.conftest import folder
+    from tidecast.plans import forecasting
+
+    sales = spark.read.parquet(folder("sf0.001") + "/daily_sales.parquet")
+    stored = forecasting.store_single_series_report(sales, str(tmp_path / "report"))
+    parts = {part: spark.read.parquet(str(tmp_path / "report" / part)) for part in ("sales_by_year", "sales_by_month", "weekday_profile", "metrics")}
+    metrics = parts["metrics"].first()
+    assert metrics.n == stored.where("y is not null and yhat is not null and ds < '2018-01-01'").count()
+    assert all(part.count() > 0 for part in parts.values())

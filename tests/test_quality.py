@@ -48,3 +48,13 @@ def test_quarantine_round_trip(spark, tmp_path):
     assert back.count() == q.count()
     assert set(r.reason for r in back.select("reason").distinct().collect()) <= {
         "null_date", "null_store", "null_item", "null_sales", "negative_sales"}
+
+
+def test_a_clean_feed_has_an_empty_quarantine(spark, tmp_path):
+    from tidecast import jobs
+
+    clean = spark.read.parquet(folder("sf0.001") + "/daily_sales.parquet").where(
+        "date is not null and store is not null and item is not null and sales >= 0"
+    ).limit(50)
+    clean.write.parquet(str(tmp_path / "daily_sales.parquet"))
+    assert jobs.quarantine_bad_sales_rows(spark, str(tmp_path)).count() == 0

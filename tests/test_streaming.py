@@ -69,6 +69,17 @@ def test_weekly_stream_closes_weeks_and_drops_late_rows(spark, tmp_path):
     assert (2, d("2017-03-06")) not in closed
 
 
+def test_weekly_stream_is_the_same_for_any_batch_size_and_file_order(spark, tmp_path):
+    found = []
+    for files in (None, 1):
+        source, out, ck = (str(tmp_path / f"{name}-{files}") for name in ("src", "out", "ck"))
+        for wave in (WAVE_3, WAVE_2, WAVE_1):
+            feed(spark, wave).coalesce(1).write.mode("append").parquet(source)
+        weekly_sales.stream_weekly_store_sales(spark, source, out, ck, max_files_per_trigger=files)
+        found.append(sorted(map(tuple, weekly_sales.weekly_store_sales(spark, out).collect())))
+    assert found[0] == found[1] == [(1, d("2017-01-02"), 4, 15), (1, d("2017-01-09"), 1, 4), (2, d("2017-03-06"), 1, 1)]
+
+
 def test_replayed_batch_replaces_itself(spark, tmp_path):
     path = str(tmp_path / "sink")
     df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")

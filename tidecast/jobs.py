@@ -121,8 +121,9 @@ def sales_quality_report(spark, tables_dir):
 def quarantine_bad_sales_rows(spark, tables_dir):
     """Quarantined feed rows, written to their own table and read back."""
     path = fresh_dir(spark, "quarantine")
-    quality.write_quarantine(quality.quarantine_bad_sales_rows(_sales(spark, tables_dir)), path)
-    return spark.read.parquet(path).select(*quality.SALES_COLUMNS, "reason")
+    bad = quality.quarantine_bad_sales_rows(_sales(spark, tables_dir))
+    quality.write_quarantine(bad, path)
+    return spark.read.schema(bad.schema).parquet(path).select(*quality.SALES_COLUMNS, "reason")
 
 
 def dedupe_sales_rows(spark, tables_dir):
@@ -303,8 +304,8 @@ def forecast_all_series(spark, tables_dir):
 
 
 def single_series_forecast(spark, tables_dir):
-    """Store 1, item 1: forecast with components and intervals."""
-    return forecasting.single_series_forecast(_sales(spark, tables_dir), 1, 1, 90)
+    """Store 1, item 1: forecast with components and intervals; calendar summaries and errors are stored beside it."""
+    return forecasting.store_single_series_report(_sales(spark, tables_dir), fresh_dir(spark, "single-series"), 1, 1, 90)
 
 
 def backtest_holdout(spark, tables_dir):
@@ -394,5 +395,5 @@ def forecast_components_all_series(spark, tables_dir):
 
 def fitted_seasonal_profiles(spark, tables_dir):
     """Weekly and yearly curves of a fresh fit of every series, keyed by store and item."""
-    models = fitting.fit_sales_models(_sales(spark, tables_dir))
+    models = fitting.write_models(fitting.fit_sales_models(_sales(spark, tables_dir)), fresh_dir(spark, "models"))
     return prediction.seasonal_profiles(models, key=("store", "item"))

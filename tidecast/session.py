@@ -35,6 +35,15 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def publish_dir(spark: SparkSession, written: str, path: str) -> None:
+    """Rename a completely written folder to its final path, which must not exist."""
+    paths = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    source, target = paths(written), paths(path)
+    files = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(target) or not files.rename(source, target):
+        raise FileExistsError(f"{path} exists or can't be written; the complete result is in {written}")
+
+
 def ship_package() -> None:
     """Serialise this package's functions by value for Python workers.
 

@@ -2,66 +2,32 @@
 
 A row counts for its week (Monday start) only if it was loaded before the
 week's close, ``week_start + 7 + close_after_days`` days at midnight; later
-rows are dropped.  The load time is the stream's clock: with a watermark on
-``loaded_at``, a week's state times out once the feed has moved past its
-close.  The week is then emitted as closed and its state is discarded, so
-state holds only open weeks.  Until then each batch emits the week's running
-totals, so the latest emitted row of a week is always its current value.
+rows are dropped.  That depends on the row alone, so the result is the same
+however the feed's files are split into batches and in whatever order they come.
+
+Each micro-batch stores its own totals per store and week.  A reader adds them
+up, so the stream keeps no state and a replayed batch replaces itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidecast.streaming.daily_history import sales_stream
 from tidecast.streaming.sinks import run_available, write_batch
 
-OUTPUT_SCHEMA = "store INT, week_start DATE, rows BIGINT, sales BIGINT, closed BOOLEAN"
-STATE_SCHEMA = "rows LONG, sales LONG, has_sales BOOLEAN, close_ms LONG"
-
-
-def _week_totals(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    # A week's rows of one micro-batch arrive as a stream of Arrow chunks and
-    # only running sums are kept, so memory stays bounded for a busy store.
-    store, week_start = key
-    if state.hasTimedOut:
-        rows, sales, has_sales, _ = state.get
-        state.remove()
-        yield pd.DataFrame(
-            {"store": [store], "week_start": [week_start], "rows": [rows],
-             "sales": [sales if has_sales else None], "closed": [True]}
-        )
-        return
-    rows, sales, has_sales, close_ms = state.get if state.exists else (0, 0, False, None)
-    for pdf in batches:
-        rows += len(pdf)
-        valid = pdf["sales"].dropna()
-        if len(valid):
-            sales += int(valid.sum())
-            has_sales = True
-        close_ms = int(pdf["close_ms"].iloc[0])
-    state.update((rows, sales, has_sales, close_ms))
-    state.setTimeoutTimestamp(close_ms)
-    yield pd.DataFrame(
-        {"store": [store], "week_start": [week_start], "rows": [rows],
-         "sales": [sales if has_sales else None], "closed": [False]}
-    )
 
-
-def counted_rows(feed: DataFrame, close_after_days: int = 28) -> DataFrame:
-    """Feed rows that count for their store and week, with the week's close time."""
-    week_start = F.date_trunc("week", F.col("date")).cast("date")
-    close_at = F.date_add(week_start, 7 + close_after_days).cast("timestamp_ntz")
-    return (
-        feed.where(F.col("store").isNotNull() & F.col("date").isNotNull())
-        .withColumn("week_start", week_start)
-        .withColumn("close_at", close_at)
-        .where(F.col("loaded_at") < F.col("close_at"))
+def batch_totals(feed: DataFrame, close_after_days: int = 28) -> DataFrame:
+    """Counted rows and units per store and week, with the week's close and the latest load time seen."""
+    week_start = F.date_trunc("week", F.col("date").cast("timestamp_ntz")).cast("date")
+    rows = feed.where(F.col("store").isNotNull() & F.col("date").isNotNull()).withColumn("week_start", week_start)
+    rows = rows.withColumn("close_at", F.date_add("week_start", 7 + close_after_days).cast("timestamp_ntz"))
+    counts = F.col("loaded_at") < F.col("close_at")
+    return rows.groupBy("store", "week_start", "close_at").agg(
+        F.count_if(counts).alias("rows"),
+        F.sum(F.when(counts, F.col("sales"))).alias("sales"),
+        F.max("loaded_at").alias("seen_until"),
     )
 
 
@@ -73,40 +39,29 @@ def stream_weekly_store_sales(
     close_after_days: int = 28,
     max_files_per_trigger: int | None = None,
 ):
-    """Process every feed file that has arrived, then stop; open weeks live in the checkpoint."""
-    rows = counted_rows(sales_stream(spark, source_path, max_files_per_trigger), close_after_days)
-    keyed = (
-        rows.withColumn("event_time", F.col("loaded_at").cast("timestamp"))
-        .withWatermark("event_time", "0 seconds")
-        .select(
-            "store",
-            "week_start",
-            "sales",
-            "event_time",
-            (F.unix_micros(F.col("close_at").cast("timestamp")) / 1000).cast("long").alias("close_ms"),
-        )
-    )
-    weeks = keyed.groupBy("store", "week_start").applyInPandasWithState(
-        _week_totals, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
-    )
+    """Process every feed file that has arrived, then stop."""
 
-    def write(emitted: DataFrame, batch_id: int) -> None:
-        write_batch(emitted, batch_id, output_path)
+    def write(feed: DataFrame, batch_id: int) -> None:
+        write_batch(batch_totals(feed, close_after_days), batch_id, output_path)
 
-    writer = weeks.writeStream.outputMode("update").foreachBatch(write)
+    writer = sales_stream(spark, source_path, max_files_per_trigger).writeStream.foreachBatch(write)
     return run_available(writer, checkpoint_path)
 
 
-def weekly_store_sales(spark: SparkSession, output_path: str) -> DataFrame:
-    """One row per store and week: its final value if closed, else its latest running value."""
-    emitted = spark.read.parquet(output_path)
-    latest = emitted.groupBy("store", "week_start").agg(
-        F.max_by(F.struct("rows", "sales", "closed"), F.struct("closed", "batch_id")).alias("v")
+def _weeks(spark: SparkSession, output_path: str) -> DataFrame:
+    totals = spark.read.parquet(output_path).groupBy("store", "week_start", "close_at").agg(
+        F.sum("rows").alias("rows"), F.sum("sales").alias("sales")
     )
-    return latest.select("store", "week_start", F.col("v.rows").alias("rows"), F.col("v.sales").alias("sales"))
+    return totals.where("rows > 0")
+
+
+def weekly_store_sales(spark: SparkSession, output_path: str) -> DataFrame:
+    """One row per store and week: its final value if closed, else its value so far."""
+    return _weeks(spark, output_path).select("store", "week_start", "rows", "sales")
 
 
 def closed_weeks(spark: SparkSession, output_path: str) -> DataFrame:
-    """Weeks emitted as closed: final values that no later row can change."""
-    emitted = spark.read.parquet(output_path)
-    return emitted.where("closed").select("store", "week_start", "rows", "sales")
+    """Weeks whose close the feed's load times have passed: final values that no later row can change."""
+    clock = spark.read.parquet(output_path).agg(F.max("seen_until").alias("clock"))
+    closed = _weeks(spark, output_path).join(F.broadcast(clock), F.col("close_at") <= F.col("clock"))
+    return closed.select("store", "week_start", "rows", "sales")
