@@ -32,7 +32,7 @@ CHUNK_IDS = 1 << 17
 #: Ids of a shard, about; the number of shards follows from the corpus.
 SHARD_IDS = 16_000_000
 #: Distinct words whose ids a worker remembers.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 1_200_000
 #: A character that the tokenizer turns into one id of its own when white space surrounds it.
 _SEPARATOR = "\x01"
 
@@ -43,7 +43,9 @@ class WordEncoder:
     """Encodes texts with a ``tokenizers`` file, remembering the ids of words.
 
     For tokenizers that never join characters across white space: the words
-    between spaces and line breaks are then encoded alike wherever they stand.
+    between spaces and line breaks are then encoded alike wherever they stand.  A
+    tokenizer that lower-cases its input gets A-Z lower-cased at once, which leaves
+    fewer words to remember.
     Words not met before go through the tokenizer many at a time.
     """
 
@@ -53,6 +55,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.lower = self.tokenizer.encode("AZ", add_special_tokens=False).ids == self.tokenizer.encode("az", add_special_tokens=False).ids
         self.separator = self.tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
         assert len(self.separator) == 1, "the tokenizer has no single id for the separator"
         self.forget()
@@ -81,6 +84,8 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and the number of ids of each text."""
+        if self.lower:
+            texts = [text.encode().lower().decode() for text in texts]  # of bytes, this changes A-Z only
         words = [text.replace("\n", " ").split(" ") for text in texts]
         new = [word for word in set().union(*words) if word not in self.known]
         if new and len(self.known) + len(new) > KNOWN_WORDS:
