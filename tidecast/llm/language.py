@@ -54,7 +54,7 @@ def forward_backward(emissions: np.ndarray, transitions: np.ndarray, begins: np.
     columns = -(-n // depth)
     padded = np.ones((columns * depth, k))
     padded[:n] = emissions
-    first = np.zeros(columns * depth, bool)
+    first = np.ones(columns * depth, bool)  # what fills the last column up is no part of its text
     first[:n] = begins
     padded = padded.reshape(columns, depth, k).transpose(1, 0, 2)
     step = np.where(first.reshape(columns, depth).T[:, :, None, None], np.ones((k, k)), transitions) * padded[:, :, None, :]
