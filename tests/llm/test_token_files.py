@@ -8,7 +8,8 @@ from tokenizers import Tokenizer
 from tidecast.llm import token_files
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-TEXTS = [None, "", "  ", "Hello\nWORLD, it's 42!\t\x01 a\x01b \x1e ", "́ é İ ΑΣ <|endoftext|>  x y", "one two three " * 40, "one two three " * 40, "\r\n\x85z"]
+TEXTS = [None, "", "  ", "Hello\nWORLD, it's 42!\t\x01 a\x01b \x1e ", "́ é İ ΑΣ <|endoftext|>  x y", "one two three " * 40, "one two three " * 40, "\r\n\x85z",
+         "don't. it's!! x'. 's. A.B,C.%%% .. 12. a1, ß!?", "İ. क़. é. ª%% a\x01."]
 
 
 def expected(texts):

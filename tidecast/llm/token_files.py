@@ -18,6 +18,7 @@ A token folder holds two Parquet tables:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +33,11 @@ CHUNK_IDS = 1 << 17
 #: Ids of a shard, about; the number of shards follows from the corpus.
 SHARD_IDS = 16_000_000
 #: Distinct words whose ids a worker remembers.
-KNOWN_WORDS = 1_200_000
+KNOWN_WORDS = 1_400_000
 #: A character that the tokenizer turns into one id of its own when white space surrounds it.
 _SEPARATOR = "\x01"
+#: Punctuation that the tokenizer never joins with a letter before it.
+_ENDINGS = ".,;:!?*%&$#"
 
 CHUNK_SCHEMA = "shard int, chunk long, first_id long, n_ids long, planes array<binary>, pieces array<struct<doc_id: long, row: long, begin: long, n_ids: long, n_tokens: long>>"
 
@@ -43,7 +46,8 @@ class WordEncoder:
     """Encodes texts with a ``tokenizers`` file, remembering the ids of words.
 
     For tokenizers that never join characters across white space: the words
-    between spaces and line breaks are then encoded alike wherever they stand.  A
+    between spaces and line breaks are then encoded alike wherever they stand.  Nor
+    may they join a letter with the punctuation after it.  A
     tokenizer that lower-cases its input gets A-Z lower-cased at once, which leaves
     fewer words to remember.
     Words not met before go through the tokenizer many at a time.
@@ -65,8 +69,16 @@ class WordEncoder:
         self.ids, self.ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
         self.lengths = np.zeros(1, np.int64)
 
-    def learn(self, words: list[str]) -> None:
-        """Encode words not met before."""
+    def learn(self, words: set[str]) -> None:
+        """Encode words not met before; those with punctuation after a letter are put together from both parts."""
+        stems = {word: stem for word in words if (stem := word.rstrip(_ENDINGS)) != word and stem and stem[-1].isalpha() and stem[-1] < "\u0100"}
+        endings = [word[len(stem) :] for word, stem in stems.items()]
+        self.learn_whole([word for word in {*(words - stems.keys()), *stems.values(), *endings} if word not in self.known])
+        parts = np.fromiter(map(self.known.__getitem__, chain.from_iterable(zip(stems.values(), endings, strict=True))), np.int64)
+        ids, lengths = self.ids_of(parts)
+        self.add([*stems], ids, lengths.reshape(-1, 2).sum(axis=1))
+
+    def learn_whole(self, words: list[str]) -> None:
         plain = [word for word in words if _SEPARATOR not in word]
         texts = [f" {_SEPARATOR} ".join([*plain[i : i + 500], ""]) for i in range(0, len(plain), 500)]
         found = [np.array(made.ids, np.uint32) for made in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -76,31 +88,39 @@ class WordEncoder:
         marks = flat == self.separator[0]
         assert int(marks.sum()) == len(plain)
         counts = np.diff(np.flatnonzero(marks) - np.arange(len(plain)), prepend=0)
-        new = np.concatenate([counts, [len(ids) for ids in odd_ids]]).astype(np.int64)
-        self.known.update(zip([*plain, *odd], range(len(self.known), len(self.known) + len(words)), strict=True))
-        self.ids = np.concatenate([self.ids, flat[~marks], *odd_ids])
-        self.lengths = np.concatenate([self.lengths, new])
+        self.add([*plain, *odd], np.concatenate([flat[~marks], *odd_ids]), np.concatenate([counts, [len(ids) for ids in odd_ids]]).astype(np.int64))
+
+    def add(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
+        self.ids = np.concatenate([self.ids, ids])
+        self.lengths = np.concatenate([self.lengths, lengths])
         self.ends = np.cumsum(self.lengths)
 
+    def ids_of(self, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known words one after another, and the number of ids of each."""
+        lengths = self.lengths[order]
+        begins = np.cumsum(lengths) - lengths
+        return self.ids[np.arange(int(lengths.sum())) + np.repeat(self.ends[order] - lengths - begins, lengths)], lengths
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and the number of ids of each text."""
         if self.lower:
             texts = [text.encode().lower().decode() for text in texts]  # of bytes, this changes A-Z only
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        new = [word for word in set().union(*words) if word not in self.known]
+        of_text = [text.replace("\n", " ").split(" ") for text in texts]
+        words = [*chain.from_iterable(of_text)]
+        order = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        new = {words[i] for i in np.flatnonzero(order < 0).tolist()}
         if new and len(self.known) + len(new) > KNOWN_WORDS:
             self.forget()
-            new = [word for word in set().union(*words) if word]
+            order[:] = -1
+            new = {*words} - {""}
         if new:
             self.learn(new)
-        known = self.known
-        order = np.fromiter((known[word] for text in words for word in text), np.int64)
-        lengths = self.lengths[order]
-        begins = np.cumsum(lengths) - lengths
-        ids = self.ids[np.arange(int(lengths.sum())) + np.repeat(self.ends[order] - lengths - begins, lengths)]
-        of_text = np.concatenate([[0], np.cumsum([len(text) for text in words])]).astype(np.int64)
-        total = np.concatenate([[0], np.cumsum(lengths)])
-        return ids, np.diff(total[of_text])
+            unknown = np.flatnonzero(order < 0)
+            order[unknown] = [self.known[words[i]] for i in unknown.tolist()]
+        ids, lengths = self.ids_of(order)
+        ends = np.cumsum([0, *map(len, of_text)])
+        return ids, np.diff(np.concatenate([[0], np.cumsum(lengths)])[ends])
 
 
 def encode(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
