@@ -61,7 +61,9 @@ def test_exploration(spark):
     s = read_table(spark, folder("sf0.001"), "daily_sales")
     e = explore_sales(s)
     stores = [r.store for r in e.stores.collect()]
-    assert len(e.item_store_pivot.columns) == 2 + len([x for x in stores if x is not None])
+    assert {r.store for r in e.store_days.select("store").distinct().collect()} == {x for x in stores if x is not None}
     report = exploration_report(s).collect()
     assert sum(r.section == "top_series" for r in report) == 10
     assert sum(r.section == "statistics" for r in report) == 24
+    units = {section: sum(r.value for r in report if r.section == section) for section in ("item_store_days", "store_days")}
+    assert units["item_store_days"] == s.where("store is not null").agg({"sales": "sum"}).first()[0] >= units["store_days"] > 0

@@ -284,6 +284,11 @@ def test_refit_only_changed_series(spark, tmp_path):
     assert by[1].delta == kept.delta and by[1].k == kept.k
     again = RF.refit_changed_series(sales, spark.createDataFrame(merged).drop("refit"), "2018-02-01").collect()
     assert not any(r.refit for r in again)
+    # Rows loaded on the run date were already fitted; only a newer one changes its series.
+    newest = spark.createDataFrame([(dt.date(2018, 3, 1), 3, 1, 5, "g", dt.datetime(2018, 3, 2))], sales.schema)
+    later = RF.refit_changed_series(sales.unionByName(newest), RF.write_merged_models(
+        RF.refit_changed_series(sales, stored, "2014-03-01"), str(tmp_path / "m")).drop("refit"), "2014-03-01").collect()
+    assert {r.store for r in later if r.refit} == {3}
 
 
 def test_in_sample_metrics(spark):

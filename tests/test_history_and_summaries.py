@@ -94,17 +94,20 @@ def test_pivots_hold_the_history(spark, name):
 
     s = sales(spark, name)
     h = H.daily_history(s)
-    pivot = S.item_store_pivot(h)
+    stores = [r.store for r in S.distinct_stores(s).collect() if r.store is not None]
+    pivot = S.item_store_pivot(h, stores)
     _, rows = duck_rows(folder(name), "SELECT item, date, store, SUM(sales) FROM daily_sales WHERE store IS NOT NULL GROUP BY ALL")
     cells = {(i, d, st): v for i, d, st, v in rows}
-    stores = [c for c in pivot.columns if c not in ("item", "ds")]
+    lists = {(r.item, r.ds): [tuple(e) for e in r.stores] for r in S.stores_side_by_side(h).collect()}
+    assert {(i, day, st): v for (i, day), found in lists.items() for st, v in found} == {k: v for k, v in cells.items() if v is not None}
+    assert all(found == sorted(found) for found in lists.values()) and len(lists) == pivot.count()
     got = {}
     for r in pivot.collect():
         for c in stores:
-            if r[c] is not None:
-                got[(r.item, r.ds, int(c))] = r[c]
+            if r[str(c)] is not None:
+                got[(r.item, r.ds, c)] = r[str(c)]
     assert got == {k: v for k, v in cells.items() if v is not None}
-    by_day = S.date_store_pivot(h)
+    by_day = S.date_store_pivot(h, stores)
     _, rows = duck_rows(folder(name), """SELECT date, store, SUM(y) FROM (
         SELECT store, item, date, SUM(sales) AS y FROM daily_sales GROUP BY ALL)
         WHERE store IS NOT NULL AND item IS NOT NULL AND date IS NOT NULL AND y IS NOT NULL GROUP BY ALL""")
@@ -125,7 +128,7 @@ def test_small_views(spark):
     assert sorted((r.store, r.item, str(r.ds)) for r in picked) == [
         (1, 1, "2017-01-01"), (2, 1, "2017-01-01"), (2, 2, "2017-02-02")]
     pivot = S.item_store_pivot(h, [1, 2])
-    assert S.store_columns(pivot).columns == ["ds", "1", "2"]
+    assert S.without_items(pivot).columns == ["ds", "1", "2"]
     assert H.before_cutoff(h, "2017-01-02").count() == 3
 
 

@@ -54,16 +54,19 @@ def test_model_store_matches_sql_statement(spark, name, fn, sql):
     assert_matches_sql(fn(read_table(spark, folder(name), "series_models")), folder(name), sql)
 
 
-def test_merging_runs_is_order_free_and_idempotent(spark):
+def test_merging_runs_is_order_free_and_idempotent(spark, tmp_path):
     f, _ = tables(spark, "odd")
     runs = sorted(r[0] for r in f.select("training_date").distinct().collect())
-    current = FS.upsert_forecast_store(f.where(f.training_date == runs[0]))
-    for r in reversed(runs[1:]):
-        current = FS.merge_forecast_run(current, f.where(f.training_date == r))
-    again = FS.merge_forecast_run(current, f.where(f.training_date == runs[-1]))
+    path = str(tmp_path / "store")
+    assert FS.current_forecasts(spark, path).count() == 0
     expected = sorted(map(tuple, FS.upsert_forecast_store(f).collect()), key=str)
-    assert sorted(map(tuple, current.collect()), key=str) == expected
-    assert sorted(map(tuple, again.collect()), key=str) == expected
+    for r in (*reversed(runs), runs[0], runs[-1]):
+        FS.merge_forecast_run(f.where(f.training_date == r), path)
+    assert sorted(map(tuple, FS.current_forecasts(spark, path).collect()), key=str) == expected
+    FS.changes.compact(spark, path, FS.FORECAST_STORE_DDL, FS.latest_per_series_day, kept=1)
+    assert len(FS.changes.published(spark, path)) == 1
+    assert sorted(map(tuple, FS.current_forecasts(spark, path).collect()), key=str) == expected
+    assert sorted(map(tuple, FS.merge_all_runs(f, str(tmp_path / "all")).collect()), key=str) == expected
 
 
 def test_export_round_trip(spark, tmp_path):

@@ -1,7 +1,11 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from tidecast.plans.ingest import load_new_sales_files, quarantined_lines
+from tidecast.sources import changes
+from tidecast.sources.csv_files import read_landing_lines
 from tidecast.streaming import daily_history, file_ingest, weekly_sales
 from tidecast.streaming.sinks import write_batch
 
@@ -111,20 +115,34 @@ def test_file_stream_loads_each_file_once(spark, tmp_path):
         ("incoming/store_2/week_2018-01-01.csv", 2, d("2018-01-02"), 2, 1, 5),
         ("incoming/store_2/week_2018-01-01.csv", 3, d("2018-01-02"), 2, 1, 5),
     ]
-    quarantined = spark.read.parquet(table).where("outcome = 'quarantined'").collect()
+    quarantined = quarantined_lines(spark, table).collect()
     assert [(r.file_name, r.line_no, r.line) for r in quarantined] == [
         ("incoming/store_1/week_2018-01-01.csv", 3, "bad,1,1,4")]
+    # The batch loader writes the same table and knows these files.
+    lines = read_landing_lines(spark, str(landing))
+    assert load_new_sales_files(lines, None, table).count() == 0
 
 
-def test_merging_totals_twice_changes_nothing(spark, tmp_path):
-    table = str(tmp_path / "h")
-    first = spark.createDataFrame([(1, 1, d("2017-01-02"), 5), (None, 1, d("2017-01-04"), None)],
-                                  "store int, item int, ds date, y long")
-    daily_history.merge_totals(first, table)
-    update = spark.createDataFrame([(1, 1, d("2017-01-02"), 9), (None, 1, d("2017-01-04"), 2), (2, 1, d("2017-03-01"), 1)],
-                                   "store int, item int, ds date, y long")
-    daily_history.merge_totals(update, table)
-    daily_history.merge_totals(update, table)
-    got = sorted(map(tuple, daily_history.current_daily_history(spark, table).collect()), key=str)
-    assert got == sorted([(1, 1, d("2017-01-02"), 9), (None, 1, d("2017-01-04"), 2), (2, 1, d("2017-03-01"), 1)], key=str)
-    assert sorted(p.name for p in tmp_path.iterdir()) == ["h"]
+def test_stream_batch_that_stopped_before_or_after_it_was_published(spark, tmp_path, monkeypatch):
+    source, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    feed(spark, WAVE_1 + WAVE_2).write.parquet(source)
+    publish = changes.publish
+
+    def stop_before(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    def stop_after(*args, **kwargs):
+        publish(*args, **kwargs)
+        raise RuntimeError("stopped")
+
+    for stop in (stop_before, stop_after):
+        monkeypatch.setattr(changes, "publish", stop)
+        with pytest.raises(Exception, match="stopped"):
+            daily_history.stream_daily_history(spark, source, out, ck)
+    monkeypatch.setattr(changes, "publish", publish)
+    daily_history.stream_daily_history(spark, source, out, ck)
+    got = {(r.store, r.item, r.ds): r.y for r in daily_history.current_daily_history(spark, out).collect()}
+    assert got == {
+        (1, 1, d("2017-01-02")): 5, (1, 1, d("2017-01-03")): 3, (1, 2, d("2017-01-03")): 7,
+        (None, 1, d("2017-01-04")): 2, (1, 1, d("2017-01-09")): 4,
+    }

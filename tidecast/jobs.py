@@ -16,6 +16,8 @@ from tidecast.session import fresh_dir
 from tidecast.sources import csv_files
 from tidecast.sources.tables import read_table
 
+COMPARED_DATES = ("2013-01-08", "2013-03-27")
+
 
 def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "daily_sales")
@@ -200,10 +202,8 @@ def forecast_revisions(spark, tables_dir):
 
 
 def upsert_forecast_store(spark, tables_dir):
-    """The current forecast table after merging every stored run, written and read back."""
-    path = fresh_dir(spark, "forecast-store")
-    forecast_store.upsert_forecast_store(_forecasts(spark, tables_dir)).write.parquet(path)
-    return spark.read.parquet(path)
+    """The current forecast table after merging every stored run into it, one at a time."""
+    return forecast_store.merge_all_runs(_forecasts(spark, tables_dir), fresh_dir(spark, "forecast-store"))
 
 
 def export_forecast_csv(spark, tables_dir):
@@ -321,7 +321,7 @@ def rolling_origin_backtest(spark, tables_dir):
 def refit_changed_series(spark, tables_dir):
     """The merged model table after refitting changed series, written and read back."""
     merged = refit.refit_changed_series(_sales(spark, tables_dir), _models(spark, tables_dir), "2018-01-01")
-    return refit.write_merged_models(merged, fresh_dir(spark, "merged-models"))
+    return refit.write_merged_models(merged, fresh_dir(spark, "merged-models")).select(*refit.REFIT_OUTPUT)
 
 
 # Approximate statistics and exploration.
@@ -362,25 +362,30 @@ def refresh_daily_history(spark, tables_dir):
 
 def incremental_daily_history(spark, tables_dir):
     """Stored history of rows loaded before 2017-10-01, brought up to date by one increment."""
-    return ingest.incremental_daily_history(
-        _sales(spark, tables_dir),
-        fresh_dir(spark, "history"),
-        fresh_dir(spark, "history-staging"),
-        "2017-10-01 00:00:00",
-    )
+    return ingest.incremental_daily_history(_sales(spark, tables_dir), fresh_dir(spark, "history"), "2017-10-01 00:00:00")
 
 
 # Reports without a fixed layout.
 
 
 def item_store_pivot(spark, tables_dir):
-    """Sales per item and day with one column per store."""
-    return summaries.item_store_pivot(history.daily_history(_sales(spark, tables_dir)))
+    """Sales per item and day with all stores side by side in one list."""
+    return summaries.stores_side_by_side(history.daily_history(_sales(spark, tables_dir)))
 
 
 def date_store_pivot(spark, tables_dir):
-    """Sales per day over all items with one column per store, complete rows only."""
-    return summaries.date_store_pivot(history.daily_history(_sales(spark, tables_dir)))
+    """Sales per day over all items with all stores side by side, complete rows only."""
+    return summaries.stores_side_by_side(summaries.store_days(history.daily_history(_sales(spark, tables_dir))), ["ds"])
+
+
+def compare_stores_on_dates(spark, tables_dir):
+    """All stores side by side, item by item, on 2013-01-08 and 2013-03-27."""
+    return summaries.compare_stores_on_dates(_sales(spark, tables_dir), COMPARED_DATES)
+
+
+def store_lists_on_dates(spark, tables_dir):
+    """The same comparison without its item column: one row per item and date."""
+    return summaries.without_items(summaries.compare_stores_on_dates(_sales(spark, tables_dir), COMPARED_DATES))
 
 
 def in_sample_series_metrics(spark, tables_dir):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidecast import SERIES_KEYS
-from tidecast.operators.history import complete_history, daily_history
+from tidecast.operators.history import by_series, complete_history, daily_history
 
 # Rank accuracy of the quantile summaries: error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
@@ -57,7 +57,7 @@ def approx_series_quartiles(
     sales: DataFrame, keys: Sequence[str] = SERIES_KEYS, accuracy: int = QUANTILE_ACCURACY
 ) -> DataFrame:
     """Exact day count and approximate median and 90th percentile of daily ``y`` per series."""
-    h = complete_history(sales, keys)
+    h = complete_history(by_series(sales, keys), keys)
     return h.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx(F.col("y").cast("double"), [0.5, 0.9], accuracy).alias("q"),

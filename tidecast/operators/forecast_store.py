@@ -8,10 +8,11 @@ deduplicating on the row key is the same as deduplicating whole rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidecast.operators.history import daily_history
+from tidecast.sources import changes
 
 FORECAST_KEY = ("store", "item", "ds", "training_date")
 
@@ -287,6 +288,7 @@ def forecast_revisions(stored: DataFrame) -> DataFrame:
 
 
 _STORE_VALUES = ("y", "yhat", "yhat_upper", "yhat_lower", "training_date")
+FORECAST_COLUMNS = ("ds", "store", "item", *_STORE_VALUES)
 
 
 def latest_per_series_day(forecasts: DataFrame) -> DataFrame:
@@ -306,14 +308,33 @@ def upsert_forecast_store(stored: DataFrame) -> DataFrame:
     return latest_per_series_day(as_dates_and_doubles(stored))
 
 
-def merge_forecast_run(current: DataFrame, run: DataFrame) -> DataFrame:
-    """Upsert one run into a current forecast table keyed by (store, item, ds).
+FORECAST_STORE_DDL = (
+    "ds DATE, store INT, item INT, y DOUBLE, yhat DOUBLE, yhat_upper DOUBLE, yhat_lower DOUBLE, training_date DATE"
+)
+
 
-    ``current`` has the upsert output's columns; ``run`` is stored-forecast rows.
+def merge_forecast_run(run: DataFrame, path: str) -> None:
+    """Upsert one run (stored-forecast rows) into the forecast table at ``path``, keyed by (store, item, ds).
+
+    The run is written beside the earlier ones, which are not rewritten, and
+    becomes visible as a whole.  Merging it again changes nothing.
     """
-    return latest_per_series_day(
-        current.select("ds", "store", "item", *_STORE_VALUES).unionByName(as_dates_and_doubles(run))
-    )
+    spark = run.sparkSession
+    changes.append(upsert_forecast_store(run).select(*FORECAST_COLUMNS), path)
+    changes.compact(spark, path, FORECAST_STORE_DDL, latest_per_series_day)
+
+
+def current_forecasts(spark: SparkSession, path: str) -> DataFrame:
+    """The forecast table at ``path``: for each series and day, the row of the latest run."""
+    return latest_per_series_day(changes.read_changes(spark, changes.published(spark, path), FORECAST_STORE_DDL))
+
+
+def merge_all_runs(stored: DataFrame, path: str) -> DataFrame:
+    """Merge every run of ``stored`` into the forecast table at ``path``, oldest first; return the table."""
+    runs = stored.select("training_date").distinct().orderBy("training_date").collect()  # one row per run
+    for run in runs:
+        merge_forecast_run(stored.where(F.col("training_date") == F.lit(run.training_date)), path)
+    return current_forecasts(stored.sparkSession, path)
 
 
 def forecast_days_of_run(stored: DataFrame, training_date=None) -> DataFrame:

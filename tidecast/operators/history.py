@@ -71,6 +71,15 @@ def complete_history(sales: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> Dat
     return observed_history(sales, keys).where(F.col("y").isNotNull())
 
 
+def by_series(sales: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Feed rows brought together by series, so that the daily sum and the per-series work after it share one shuffle.
+
+    A series has few repeated days, so summing before the shuffle would hardly
+    shrink the feed.
+    """
+    return sales.select(*keys, "date", "sales").repartition(*keys)
+
+
 def drop_missing(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Rows with no null (and no NaN) in ``subset``, or in any column when it is None."""
     return df.dropna(how="any", subset=list(subset) if subset else None)

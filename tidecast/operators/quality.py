@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidecast import SERIES_KEYS
-from tidecast.operators.history import complete_history
+from tidecast.operators.history import by_series, complete_history
 
 LATENESS_LIMIT_DAYS = 14
 
@@ -248,7 +248,7 @@ def series_gaps(sales: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFram
 
 def degenerate_series(sales: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Series a model cannot fit normally: too short, constant, all zero or with negatives."""
-    stats = complete_history(sales, keys).groupBy(*keys).agg(
+    stats = complete_history(by_series(sales, keys), keys).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_obs"), F.min("y").alias("lo"), F.max("y").alias("hi")
     )
     flagged = stats.select(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidecast import SERIES_KEYS
-from tidecast.operators.history import daily_history, observed_history
+from tidecast.operators.history import by_series, daily_history, observed_history, on_dates
 from tidecast.operators.quantiles import statistics_from_counts, value_counts
 
 DISTINCT_STORES_SQL = "SELECT DISTINCT store FROM daily_sales ORDER BY store NULLS FIRST"
@@ -228,7 +228,7 @@ def series_statistics(sales: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> Da
     A series has at most one row per day, so the exact quartiles of a group are
     bounded by the calendar, whatever the size of the feed.
     """
-    h = observed_history(sales, keys)
+    h = observed_history(by_series(sales, keys), keys)
     y = F.col("y").cast("double")
     q = F.percentile(y, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     return (
@@ -255,29 +255,36 @@ def series_statistics(sales: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> Da
     )
 
 
-def _store_values(df: DataFrame, stores):
-    if stores is not None:
-        return list(stores)
-    # The pivot needs its column list up front; the distinct stores are a
-    # small, bounded list (one column each), gathered the way Spark's own
-    # pivot would gather them.
-    rows = df.where(F.col("store").isNotNull()).select("store").distinct().orderBy("store").collect()
-    return [r[0] for r in rows]
+def stores_side_by_side(history: DataFrame, keys: Sequence[str] = ("item", "ds")) -> DataFrame:
+    """All stores with data side by side: ``*keys, stores``, a list of (``store``, ``units``) by ascending store.
+
+    ``history`` has one row per store and ``keys``.  The list keeps the table
+    narrow however many stores there are; it is empty if no store has a value.
+    """
+    entry = F.when(F.col("store").isNotNull() & F.col("y").isNotNull(), F.struct("store", F.col("y").alias("units")))
+    return history.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("stores"))
+
+
+def compare_stores_on_dates(sales: DataFrame, dates: Sequence) -> DataFrame:
+    """Stores side by side per item on the chosen ``dates``; the dates are looked for in the feed's scan."""
+    return stores_side_by_side(daily_history(on_dates(sales, dates, "date")))
+
+
+def store_days(history: DataFrame) -> DataFrame:
+    """Units per store and day over all items, from rows without a missing value: ``store, ds, y``."""
+    return history.dropna(how="any").groupBy("store", "ds").agg(F.sum("y").alias("y"))
 
 
-def item_store_pivot(history: DataFrame, stores=None) -> DataFrame:
-    """Sales per item and day with one column per store, named by the store id."""
-    values = _store_values(history, stores)
-    return history.groupBy("item", "ds").pivot("store", values).agg(F.sum("y"))
+def item_store_pivot(history: DataFrame, stores: Sequence[int]) -> DataFrame:
+    """Sales per item and day with one column for each of ``stores``, named by the store id."""
+    return history.groupBy("item", "ds").pivot("store", list(stores)).agg(F.sum("y"))
 
 
-def date_store_pivot(history: DataFrame, stores=None) -> DataFrame:
-    """Sales per day over all items with one column per store, after dropping incomplete rows."""
-    complete = history.dropna(how="any")
-    values = _store_values(complete, stores)
-    return complete.groupBy("ds").pivot("store", values).agg(F.sum("y"))
+def date_store_pivot(history: DataFrame, stores: Sequence[int]) -> DataFrame:
+    """Sales per day over all items with one column for each of ``stores``, after dropping incomplete rows."""
+    return store_days(history).groupBy("ds").pivot("store", list(stores)).agg(F.sum("y"))
 
 
-def store_columns(pivot: DataFrame) -> DataFrame:
-    """The item-store pivot without its item column; dates repeat once per item."""
-    return pivot.drop("item")
+def without_items(comparison: DataFrame) -> DataFrame:
+    """A store comparison without its item column; dates repeat once per item."""
+    return comparison.drop("item")

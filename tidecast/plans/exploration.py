@@ -1,4 +1,4 @@
-"""Multi-series exploration in one run: stores, items, top series, statistics and pivots."""
+"""Multi-series exploration in one run: stores, items, top series, statistics and stores side by side."""
 
 from __future__ import annotations
 
@@ -19,15 +19,15 @@ class Exploration:
     distinct_items: DataFrame
     top_series: DataFrame
     statistics: DataFrame
-    item_store_pivot: DataFrame
-    date_store_pivot: DataFrame
+    item_store_days: DataFrame
+    store_days: DataFrame
 
 
 def explore_sales(sales: DataFrame, top_n: int = 10) -> Exploration:
-    """Store list, distinct item count, top series, history statistics and store pivots.
+    """Store list, distinct item count, top series, history statistics and the comparison of stores.
 
-    The history is computed once and shared by the statistics and both pivots;
-    the pivots take the store list from the feed (one column per store).
+    Stores are compared per item and day and per day over all items, with one row
+    for each store, so the result does not widen with the number of stores.
     """
     history = daily_history(sales)
     stores = summaries.distinct_stores(sales)
@@ -36,8 +36,8 @@ def explore_sales(sales: DataFrame, top_n: int = 10) -> Exploration:
         distinct_items=summaries.distinct_item_count(sales),
         top_series=summaries.top_series(sales, n=top_n),
         statistics=summaries.describe(history, ["store", "item", "y"]),
-        item_store_pivot=summaries.item_store_pivot(history),
-        date_store_pivot=summaries.date_store_pivot(history),
+        item_store_days=history.where(F.col("store").isNotNull() & F.col("y").isNotNull()),
+        store_days=summaries.store_days(history),
     )
 
 
@@ -45,8 +45,9 @@ def exploration_report(sales: DataFrame, top_n: int = 10) -> DataFrame:
     """The exploration as one long table: ``section, store, item, measure, value``.
 
     Sections: ``stores`` (one row per store), ``distinct_items``, ``top_series``
-    (rank in ``measure``) and ``statistics`` (one row per column and measure).
-    The pivots are wide by design and are returned by ``explore_sales``.
+    (best first), ``statistics`` (one row per column and measure), and
+    ``item_store_days`` and ``store_days``, where ``measure`` is the day and
+    ``value`` what the store sold.
     """
     e = explore_sales(sales, top_n)
     null_int = F.lit(None).cast("int")
@@ -68,4 +69,10 @@ def exploration_report(sales: DataFrame, top_n: int = 10) -> DataFrame:
         "concat(column, '.std'), std, concat(column, '.min'), min, concat(column, '.p25'), p25, "
         "concat(column, '.p50'), p50, concat(column, '.p75'), p75, concat(column, '.max'), max) AS (measure, value)",
     )
-    return stores.unionByName(items).unionByName(top).unionByName(stats)
+    item_days = e.item_store_days.selectExpr(
+        "'item_store_days' AS section", "store", "item", "CAST(ds AS STRING) AS measure", "CAST(y AS DOUBLE) AS value"
+    )
+    days = e.store_days.selectExpr(
+        "'store_days' AS section", "store", "CAST(NULL AS INT) AS item", "CAST(ds AS STRING) AS measure", "CAST(y AS DOUBLE) AS value"
+    )
+    return stores.unionByName(items).unionByName(top).unionByName(stats).unionByName(item_days).unionByName(days)

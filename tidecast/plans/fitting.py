@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidecast import SERIES_KEYS
-from tidecast.operators.history import complete_history, partition_by_series
+from tidecast.operators.history import by_series, complete_history, partition_by_series
 from tidecast.plans.model_fit import FitResult, ModelSpec, fit_series
 from tidecast.session import ship_package
 
@@ -162,7 +162,8 @@ def fit_partitioned(history: DataFrame, keys: Sequence[str], spec: ModelSpec = M
 
 def fit_sales_models(sales: DataFrame, spec: ModelSpec = ModelSpec(), n_partitions: int | None = None) -> DataFrame:
     """Fit one model per (store, item) of a sales feed."""
-    return fit_models(complete_history(sales), SERIES_KEYS, spec, n_partitions)
+    feed = partition_by_series(sales.select(*SERIES_KEYS, "date", "sales"), SERIES_KEYS, n_partitions)
+    return fit_partitioned(complete_history(feed), SERIES_KEYS, spec)
 
 
 def write_models(models: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
@@ -180,7 +181,7 @@ def fit_linear_trend(sales: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> Dat
     aggregate pass; the intercept is then moved to the first day.  Both are
     null for a series with fewer than two days.
     """
-    h = complete_history(sales, keys).withColumn("x", F.unix_date("ds").cast("double"))
+    h = complete_history(by_series(sales, keys), keys).withColumn("x", F.unix_date("ds").cast("double"))
     y = F.col("y").cast("double")
     agg = h.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_obs"),

@@ -35,11 +35,16 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as an object of it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def publish_dir(spark: SparkSession, written: str, path: str) -> None:
     """Rename a completely written folder to its final path, which must not exist."""
-    paths = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    source, target = paths(written), paths(path)
-    files = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, source = hadoop_path(spark, written)
+    _, target = hadoop_path(spark, path)
     if files.exists(target) or not files.rename(source, target):
         raise FileExistsError(f"{path} exists or can't be written; the complete result is in {written}")
 

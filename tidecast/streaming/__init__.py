@@ -1,7 +1,6 @@
 """Structured Streaming jobs: landing files, the daily history and weekly store sales.
 
 Every sink is an idempotent ``foreachBatch`` writer: a batch replayed after a
-restart overwrites exactly its own output (or, for the daily history, writes
-the same absolute totals again), so together with the checkpointed source
-offsets each input row counts once.
+restart is recognised or replaces its own output, so together with the
+checkpointed source offsets each input row counts once.
 """

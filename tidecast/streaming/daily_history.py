@@ -1,22 +1,19 @@
 """The per-series daily history kept current from a stream of loaded feed rows.
 
-A streaming aggregate holds one running total per (store, item, date) in the
-state store; each micro-batch emits the totals it changed (update mode), and
-the sink merges them into a month-partitioned history table.  Late
-rows update their day however late they are, so no watermark is used: the
-state is bounded by the number of series-days, as the history itself is.  For
-large histories configure the RocksDB state store provider.
+Each micro-batch adds its own totals per (store, item, date) to a stored history
+as one published change, and a reader sums them up.  So the stream keeps no state,
+late rows update their day however late they are, and a batch replayed after a
+stop counts once.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tidecast.operators.history import daily_history
+from tidecast.plans.ingest import add_to_history, read_history_table
 from tidecast.sources.tables import LOADED_SALES_SCHEMA
-from tidecast.streaming.sinks import run_available
+from tidecast.streaming.sinks import batch_name, run_available
 
 
 def sales_stream(spark: SparkSession, source_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -27,56 +24,6 @@ def sales_stream(spark: SparkSession, source_path: str, max_files_per_trigger: i
     return reader.parquet(source_path)
 
 
-def merge_totals(changed: DataFrame, table_path: str) -> None:
-    """Replace the totals of the changed series-days in a month-partitioned history table.
-
-    ``changed`` holds absolute running totals (``store, item, ds, y``), so
-    writing the same batch twice gives the same table.  Only months that
-    receive changes are rewritten: the merged months are staged in a new
-    folder next to the table (a table may not be overwritten while it is
-    read), then replace the old ones with a dynamic partition overwrite; the
-    staging folder, made by this call, is removed afterwards.
-    """
-    spark = changed.sparkSession
-    staging_path = f"{table_path.rstrip('/')}-staging-{uuid.uuid4().hex}"
-    changed = changed.select("store", "item", "ds", F.col("y").cast("bigint").alias("y"), F.trunc("ds", "MM").alias("month"))
-    keys = ["store", "item", "ds"]
-    if _exists(spark, table_path):
-        current = spark.read.parquet(table_path)
-        months = changed.select("month").distinct()
-        touched = current.join(months, current["month"].eqNullSafe(months["month"]), "left_semi")
-        same_key = None
-        for k in keys:
-            c = touched[k].eqNullSafe(changed[k])
-            same_key = c if same_key is None else same_key & c
-        kept = touched.join(changed, same_key, "left_anti").select("store", "item", "ds", "y", "month")
-        merged = kept.unionByName(changed)
-    else:
-        merged = changed
-    merged.write.mode("overwrite").partitionBy("month").parquet(staging_path)
-    (
-        spark.read.parquet(staging_path)
-        .select("store", "item", "ds", "y", "month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(table_path)
-    )
-    _remove(spark, staging_path)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _remove(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
 def stream_daily_history(
     spark: SparkSession,
     source_path: str,
@@ -84,23 +31,15 @@ def stream_daily_history(
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
 ):
-    """Process every feed file that has arrived, then stop; totals live in the checkpoint.
+    """Process every feed file that has arrived, then stop; the history is at ``table_path``."""
 
-    Each micro-batch's changed totals are merged into the history table at
-    ``table_path`` (see ``merge_totals``).
-    """
-    totals = (
-        sales_stream(spark, source_path, max_files_per_trigger)
-        .groupBy("store", "item", F.col("date").alias("ds"))
-        .agg(F.sum("sales").alias("y"))
-    )
-    def write(changed: DataFrame, batch_id: int) -> None:
-        merge_totals(changed, table_path)
+    def write(feed: DataFrame, batch_id: int) -> None:
+        add_to_history(daily_history(feed), table_path, batch_name(feed, batch_id))
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(write)
+    writer = sales_stream(spark, source_path, max_files_per_trigger).writeStream.foreachBatch(write)
     return run_available(writer, checkpoint_path)
 
 
 def current_daily_history(spark: SparkSession, table_path: str) -> DataFrame:
     """The daily history kept by the stream: ``store, item, ds, y``."""
-    return spark.read.parquet(table_path).select("store", "item", "ds", F.col("y").cast("bigint").alias("y"))
+    return read_history_table(spark, table_path)

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidecast.plans.ingest import LOADED, QUARANTINED
-from tidecast.sources.csv_files import SALES_FIELDS, number_file_lines, parsed_landing_lines
-from tidecast.streaming.sinks import run_available, write_batch
+from tidecast.plans.ingest import load_new_sales_files, loaded_sales
+from tidecast.sources.csv_files import SALES_FIELDS, number_file_lines
+from tidecast.streaming.sinks import run_available
 
 
 def landing_file_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -27,28 +26,18 @@ def stream_sales_files(
 ):
     """Ingest every landing file that has arrived, then stop; progress is kept in the checkpoint.
 
-    Lines are parsed with the fixed schema.  Valid rows (``outcome=loaded``) and
-    quarantined lines (``outcome=quarantined``) of one micro-batch are written
-    in one job under that batch's id, so a batch replayed after a stop replaces
-    its own output and no file is lost or counted twice.
+    Each micro-batch is a load into the sales table at ``table_path``, the same as
+    the batch loader makes: a file that is already in the table is skipped, also
+    when its batch is replayed after a stop.
     """
 
     def write(files: DataFrame, batch_id: int) -> None:
-        parsed = parsed_landing_lines(number_file_lines(files, landing_path))
-        out = parsed.select(
-            "file_name",
-            "line_no",
-            *SALES_FIELDS,
-            F.when(F.col("valid"), F.lit(None).cast("string")).otherwise(F.col("line")).alias("line"),
-            F.when(F.col("valid"), F.lit(LOADED)).otherwise(F.lit(QUARANTINED)).alias("outcome"),
-        )
-        write_batch(out, batch_id, table_path, ("outcome",))
+        load_new_sales_files(number_file_lines(files, landing_path), None, table_path)
 
     writer = landing_file_stream(spark, landing_path, max_files_per_trigger).writeStream.foreachBatch(write)
     return run_available(writer, checkpoint_path)
 
 
 def streamed_sales_rows(spark: SparkSession, table_path: str) -> DataFrame:
-    """Rows loaded by the file stream: ``file_name, line_no, date, store, item, sales``."""
-    t = spark.read.parquet(table_path)
-    return t.where(F.col("outcome") == LOADED).select("file_name", "line_no", *SALES_FIELDS)
+    """Rows of the sales table: ``file_name, line_no, date, store, item, sales``."""
+    return loaded_sales(spark, table_path).select("file_name", "line_no", *SALES_FIELDS)

@@ -17,6 +17,11 @@ def write_batch(df: DataFrame, batch_id: int, path: str, partition_by: tuple[str
     )
 
 
+def batch_name(df: DataFrame, batch_id: int) -> str:
+    """A name for a micro-batch that stays the same when it is replayed after a restart."""
+    return f"{df.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+
+
 def run_available(writer, checkpoint_path: str):
     """Start a stream that processes everything available now, then stops; wait for it."""
     query = writer.option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start()
