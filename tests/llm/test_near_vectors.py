@@ -28,3 +28,18 @@ def test_links_and_components_match_brute_force(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert near_vectors.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_links_across_shard_borders_count_for_both_vectors(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "SHARD_VECTORS", 40)
+    rng = np.random.default_rng(5)
+    one, aside = rng.normal(size=(2, 1000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    aside -= (aside * one).sum(1, keepdims=True) * one
+    other = 0.905 * one + np.sqrt(1 - 0.905**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = np.concatenate([one, other]).tolist()
+    found = near_vectors.near_duplicates(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")).toPandas().set_index("vec_id").sort_index()
+    links = found.n_links.to_numpy()
+    assert links.max() == 1 and links.mean() >= 0.98
+    assert (links[:1000] == links[1000:]).all()
+    assert (found.component_id.to_numpy() == np.tile(np.arange(1000), 2)).mean() >= 0.98

@@ -2,9 +2,11 @@
 
 Vectors are dealt to the shards of their nearest cluster centres, with those near
 a border in several shards.  Each shard builds a graph; a vector's links from all
-its shards are united; and every vector searches the shard of its own cluster for
-all vectors in range.  Cosines are checked in double precision, and the share of
-links found is measured against brute force on a sample.
+its shards are united; and every vector searches all its shards for vectors in
+range.  A pair counts for both vectors, in the first shard that they share.  How
+wide the borders are follows from made pairs at the limit of the range, so that
+nearly all of them share a shard.  Cosines are checked in double precision, and
+the share of links found is measured against brute force on a sample.
 """
 
 from __future__ import annotations
@@ -26,10 +28,12 @@ SHARD_VECTORS = 1_000
 LARGEST_PIECE = 4_000
 #: Distinct vectors that the cluster centres are fitted on, and centres, at most.
 SAMPLE_VECTORS, CENTRES = 20_000, 2_000
-#: A vector also joins the shards whose centre is nearly as close as its own, by this difference of cosines.
-OVERLAP = 0.06
+#: Share of the pairs at the limit of the range that must have a shard in common, and pairs that it is measured on.
+TOGETHER, PAIRS = 0.995, 4_000
 #: Vectors whose links are compared with brute force, and the share of them that must be found.
 AUDITED, RECALL = 200, 0.9
+#: Queries, and pairs, that a search handles at once.
+QUERIES, PART = 1_024, 100_000
 
 _log = logging.getLogger(__name__)
 
@@ -56,22 +60,49 @@ def centres_of(vectors: np.ndarray, count: int, rounds: int = 5) -> np.ndarray:
     return centres
 
 
+def overlap_for(vectors: np.ndarray, centres: np.ndarray, least: float) -> float:
+    """The difference of cosines up to which a vector joins the shards of centres behind its nearest.
+
+    Each vector of a sample gets a partner with a cosine of ``least``, in a random
+    direction spread like the sample.  ``TOGETHER`` of these pairs share a shard.
+    """
+    one = vectors[:PAIRS]
+    spread = np.linalg.qr(vectors, "r")
+    aside = np.random.default_rng(31).normal(size=(len(one), len(spread))) @ spread
+    aside = aside - np.einsum("nd,nd->n", aside, one)[:, None] * one
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    behind = [near.max(1, keepdims=True) - near for near in (one @ centres.T, (least * one + np.sqrt(max(0, 1 - least**2)) * aside) @ centres.T)]
+    return float(np.quantile(np.maximum(*behind).min(1), TOGETHER)) + 1e-9
+
+
 def _dealt(classes: DataFrame, centres: np.ndarray, dimensions: int, overlap: float) -> DataFrame:
-    """Each vector once for every shard it belongs to; ``home`` marks its own cluster's."""
+    """Each vector once for every shard it belongs to, with the list of these ``shards``."""
 
     def batches(found):
         for batch in found:
             cosines = unit_vectors(batch.column(2), dimensions) @ centres.T
-            best = cosines.argmax(1)
             row, shard = np.nonzero(cosines >= cosines.max(1, keepdims=True) - overlap)
-            taken = batch.take(pa.array(row))
-            yield pa.RecordBatch.from_arrays([pa.array(shard.astype(np.int32)), pa.array(shard == best[row]), *taken.columns], ["shard", "home", "node", "copies", "embedding"])
+            ends = np.searchsorted(row, np.arange(len(cosines) + 1)).astype(np.int32)
+            shard = pa.array(shard.astype(np.int32))
+            taken = pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends), shard), *batch.columns], names[1:]).take(pa.array(row))
+            yield pa.RecordBatch.from_arrays([shard, *taken.columns], names)
 
-    dealt = classes.select("node", "copies", "embedding").mapInArrow(batches, "shard int, home boolean, node long, copies long, embedding array<double>")
+    names = ["shard", "shards", "node", "copies", "embedding"]
+    dealt = classes.select("node", "copies", "embedding").mapInArrow(batches, "shard int, shards array<int>, node long, copies long, embedding array<double>")
     sizes = dealt.groupBy("shard").agg(F.ceil(F.count("*") / LARGEST_PIECE).cast("int").alias("pieces"))  # one row per centre
     return dealt.join(F.broadcast(sizes), "shard").withColumn("own", F.pmod(F.xxhash64("node"), "pieces").cast("int"))
 
 
+def shards_before(shards: pa.Array, shard: int) -> np.ndarray:
+    """For each vector's list of shards, those with a smaller number than ``shard`` as a row of bits."""
+    row, of = np.repeat(np.arange(len(shards)), np.diff(shards.offsets.to_numpy())), shards.flatten().to_numpy()
+    row, of = row[of < shard], of[of < shard]
+    names, bit = np.unique(of, return_inverse=True)
+    bits = np.zeros((len(shards), 64 * (len(names) // 64 + 1)), bool)
+    bits[row, bit] = True
+    return np.packbits(bits, axis=1).view(np.uint64)
+
+
 def _links(classes: DataFrame, centres: np.ndarray, dimensions: int, least: float, overlap: float) -> DataFrame:
     """``node``, ``n_links`` and ``root``: links of each distinct vector, and a vector it is connected with."""
     spark = classes.sparkSession
@@ -85,35 +116,55 @@ def _links(classes: DataFrame, centres: np.ndarray, dimensions: int, least: floa
         return pa.table({"node": nodes, "links": pa.array([nodes[row[row >= 0]] for row in links], pa.list_(pa.int64()))})
 
     united = dealt.groupBy("shard", "own").applyInArrow(graph, "node long, links array<long>").groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("links"))).alias("links"))
-    # Queries visit every piece of their shard; the vectors searched stay in their own.
-    visits = F.explode(F.when(F.col("home"), F.sequence(F.lit(0), F.col("pieces") - 1)).otherwise(F.array("own")))
+    # Of two pieces one visits the other: each piece visits the half of the circle that follows it.
+    further = F.expr("(pieces - 1) div 2 + if(pieces % 2 = 0 and own < pieces div 2, 1, 0)").cast("int")
+    visits = F.explode(F.transform(F.sequence(F.lit(0), further), lambda step: ((F.col("own") + step) % F.col("pieces")).cast("int")))
     placed = dealt.join(united, "node").withColumn("piece", visits)
 
     def search(table: pa.Table) -> pa.Table:
+        table = table.sort_by("node")
         nodes, copies = table.column("node").to_numpy(), table.column("copies").to_numpy()
         vectors = unit_vectors(table.column("embedding").combine_chunks(), dimensions)
-        stored = np.flatnonzero(table.column("own").to_numpy() == table.column("piece").to_numpy())
-        asking = np.flatnonzero(table.column("home").to_numpy(zero_copy_only=False))
-        if not len(stored) or not len(asking):
+        inside = table.column("own").to_numpy() == table.column("piece").to_numpy()
+        stored, visitors = np.flatnonzero(inside), np.flatnonzero(~inside)
+        if not len(stored):
             return empty
-        order = stored[np.argsort(nodes[stored], kind="stable")]
-        known, lists = nodes[order], table.column("links").combine_chunks().take(pa.array(order))
+        known, lists = nodes[stored], table.column("links").combine_chunks().take(pa.array(stored))
         sizes, far = np.diff(lists.offsets.to_numpy()), lists.flatten().to_numpy()
         place = np.minimum(np.searchsorted(known, far), len(known) - 1)
         row, place = np.repeat(np.arange(len(known)), sizes)[known[place] == far], place[known[place] == far]
         counts = np.bincount(row, minlength=len(known))
         links = np.full((len(known), max(1, counts.max())), -1)
         links[row, np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)] = place
-        held = vectors[order]
-        query, node = flat_graph.within_range(held, links, vectors[asking], flat_graph.medoid(held), least)
-        other = nodes[asking[query]] != known[node]
-        query, node = query[other], node[other]
-        totals = np.bincount(query, copies[order[node]], len(asking)).astype(np.int64)
+        held = vectors[stored]
+        entry = flat_graph.medoid(held)
+        before = shards_before(table.column("shards").combine_chunks(), table.column("shard")[0].as_py())
+        totals, labels = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+
+        def count(left: np.ndarray, right: np.ndarray) -> None:
+            for start in range(0, len(left), PART):
+                a, b = left[start : start + PART], right[start : start + PART]
+                merge_labels(labels, a, b)
+                new = ~(before[a] & before[b]).any(1)
+                np.add.at(totals, a[new], copies[b[new]])
+                np.add.at(totals, b[new], copies[a[new]])
+
+        # Two stored vectors both ask for each other; a pair counts if either finds it.
+        met = np.zeros((len(stored), len(stored)), bool)
+        for start in range(0, len(stored), QUERIES):
+            query, node = flat_graph.within_range(held, links, held[start : start + QUERIES], entry, least)
+            query += start
+            met[np.minimum(query, node), np.maximum(query, node)] = True
+        np.fill_diagonal(met, False)
+        for start in range(0, len(stored), QUERIES):
+            one, other = np.nonzero(met[start : start + QUERIES])
+            count(stored[start + one], stored[other])
+        for start in range(0, len(visitors), QUERIES):
+            asking = visitors[start : start + QUERIES]
+            query, node = flat_graph.within_range(held, links, vectors[asking], entry, least)
+            count(asking[query], stored[node])
         # One link to a connected vector is enough for the components.
-        names, index = np.unique(np.concatenate([nodes[asking], known]), return_inverse=True)
-        labels = np.arange(len(names))
-        merge_labels(labels, index[query], index[len(asking) + node])
-        return pa.table({"node": np.concatenate([nodes[asking], names]), "n_links": np.concatenate([totals, np.zeros(len(names), np.int64)]), "root": np.concatenate([nodes[asking], names[labels]])})
+        return pa.table({"node": nodes, "n_links": totals, "root": nodes[labels]})
 
     empty = pa.table({name: pa.array([], pa.int64()) for name in ("node", "n_links", "root")})
     path = fresh_dir(spark, "links")
@@ -156,15 +207,17 @@ def near_duplicates(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFram
     if not count:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     sample = classes.orderBy(F.xxhash64("node"), "node").limit(SAMPLE_VECTORS).select("embedding").toArrow().column("embedding").combine_chunks()
-    centres = centres_of(unit_vectors(sample, dimensions), min(CENTRES, count // SHARD_VECTORS + 1))
-    overlap = OVERLAP
+    sample = unit_vectors(sample, dimensions)
+    apart = len(sample) // 5  # centres lie closer to the vectors that they are fitted on
+    centres = centres_of(sample[apart:], min(CENTRES, count // SHARD_VECTORS + 1))
+    overlap = overlap_for(sample[: apart + 1], centres, least)
     while True:
         links = _links(classes, centres, dimensions, least, overlap)
         recall = _audit(classes, links, dimensions, least)
         _log.info("found %.3f of the sampled links with an overlap of %.2f", recall, overlap)
         if recall >= RECALL or overlap > 1:
             break
-        overlap *= 2
+        overlap = max(2 * overlap, 0.01)
     totals = links.groupBy("node").agg(F.sum("n_links").alias("others"))
     components = connected_components(links.select("node", "root"))
     found = classes.join(totals, "node", "left").join(components, "node", "left").select(
