@@ -43,3 +43,18 @@ def test_links_across_shard_borders_count_for_both_vectors(spark, monkeypatch):
     assert links.max() == 1 and links.mean() >= 0.98
     assert (links[:1000] == links[1000:]).all()
     assert (found.component_id.to_numpy() == np.tile(np.arange(1000), 2)).mean() >= 0.98
+
+
+def test_recall_shows_small_groups_beside_a_large_one():
+    small, large = {i: 1 for i in range(20)}, {i: 1000 for i in range(100, 300)}
+    found = {**{i: 1 for i in range(15)}, **large}
+    assert 0.74 < near_vectors.recall_of(small | large, found) < 0.77
+    assert near_vectors.recall_of({}, {}) is None
+
+
+def test_sample_grows_until_it_holds_linked_vectors(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "AUDITED", (5, 1000))
+    rows = np.eye(300)
+    rows[299] = rows[0] + 0.01 * rows[1]
+    classes = spark.createDataFrame([(i, 2, row) for i, row in enumerate(rows.tolist())], "node long, copies long, embedding array<double>")
+    assert near_vectors._true_links(classes, 300, 0.9) == {0: 2, 299: 2}

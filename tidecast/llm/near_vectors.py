@@ -30,8 +30,10 @@ LARGEST_PIECE = 4_000
 SAMPLE_VECTORS, CENTRES = 20_000, 2_000
 #: Share of the pairs at the limit of the range that must have a shard in common, and pairs that it is measured on.
 TOGETHER, PAIRS = 0.995, 4_000
-#: Vectors whose links are compared with brute force, and the share of them that must be found.
-AUDITED, RECALL = 200, 0.9
+#: Vectors compared with all others: the larger number if the smaller one meets fewer than ``GROUPS`` groups.
+AUDITED, GROUPS = (2_000, 20_000), 50
+#: The share of their links that must be found.
+RECALL = 0.95
 #: Queries, and pairs, that a search handles at once.
 QUERIES, PART = 1_024, 100_000
 
@@ -172,19 +174,37 @@ def _links(classes: DataFrame, centres: np.ndarray, dimensions: int, least: floa
     return spark.read.schema("node long, n_links long, root long").parquet(path)
 
 
-def _audit(classes: DataFrame, links: DataFrame, dimensions: int, least: float) -> float:
-    """The share of a sample's links that were found, by comparing the sample with all vectors."""
-    sample = classes.orderBy(F.xxhash64("node"), "node").limit(AUDITED).toArrow()
-    nodes, asked = sample.column("node").to_numpy(), unit_vectors(sample.column("embedding").combine_chunks(), dimensions)
+def _true_links(classes: DataFrame, dimensions: int, least: float) -> dict[int, int]:
+    """The vectors of a sample that have links, and how many, by comparing the sample with all vectors."""
+    true: dict[int, int] = {}
+    for size in AUDITED:
+        sample = classes.orderBy(F.xxhash64("node"), "node").limit(size).select("node", "embedding").toArrow()
+        nodes, asked = sample.column("node").to_numpy(), unit_vectors(sample.column("embedding").combine_chunks(), dimensions)
+
+        def batches(found, nodes=nodes, asked=asked):
+            total = np.zeros(len(nodes), np.int64)
+            for batch in found:
+                node, copies, vectors = batch.column(0).to_numpy(), batch.column(1).to_numpy(), unit_vectors(batch.column(2), dimensions)
+                for start in range(0, len(node), 500):
+                    row, near = np.nonzero(vectors[start : start + 500] @ asked.T >= least)
+                    row, near = row[node[start + row] != nodes[near]] + start, near[node[start + row] != nodes[near]]
+                    np.add.at(total, near, copies[row])
+            linked = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(total[linked])], ["node", "links"])
+
+        rows = classes.select("node", "copies", "embedding").mapInArrow(batches, "node long, links long").groupBy("node").agg(F.sum("links")).collect()
+        true = dict(map(tuple, rows))
+        if len(nodes) < size or sum(1 / (1 + links) for links in true.values()) >= GROUPS:
+            break
+    return true
 
-    def batches(found):
-        for batch in found:
-            near = (unit_vectors(batch.column(2), dimensions) @ asked.T >= least) & (batch.column(0).to_numpy()[:, None] != nodes)
-            yield pa.RecordBatch.from_arrays([pa.array([int(batch.column(1).to_numpy() @ near.sum(1))])], ["links"])
 
-    true = classes.select("node", "copies", "embedding").mapInArrow(batches, "links long").agg(F.sum("links")).first()[0]
-    found = links.where(F.col("node").isin(nodes.tolist())).agg(F.sum("n_links")).first()[0]
-    return (found or 0) / true if true else 1.0
+def recall_of(true: dict[int, int], found: dict[int, int]) -> float | None:
+    """The mean share of links found, in which every group weighs about the same however large; none without links."""
+    if not true:
+        return None
+    weights = {node: 1 / (1 + links) for node, links in true.items()}
+    return sum(weight * min(1, found.get(node, 0) / true[node]) for node, weight in weights.items()) / sum(weights.values())
 
 
 def near_duplicates(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
@@ -210,10 +230,14 @@ def near_duplicates(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFram
     sample = unit_vectors(sample, dimensions)
     apart = len(sample) // 5  # centres lie closer to the vectors that they are fitted on
     centres = centres_of(sample[apart:], min(CENTRES, count // SHARD_VECTORS + 1))
-    overlap = overlap_for(sample[: apart + 1], centres, least)
+    overlap, true = overlap_for(sample[: apart + 1], centres, least), _true_links(classes, dimensions, least)
     while True:
         links = _links(classes, centres, dimensions, least, overlap)
-        recall = _audit(classes, links, dimensions, least)
+        found = links.where(F.col("node").isin(list(true))).groupBy("node").agg(F.sum("n_links")).collect() if true else []
+        recall = recall_of(true, dict(map(tuple, found)))
+        if recall is None:
+            _log.warning("no vector of the sample has links, so the share of links found is not measured")
+            break
         _log.info("found %.3f of the sampled links with an overlap of %.2f", recall, overlap)
         if recall >= RECALL or overlap > 1:
             break
