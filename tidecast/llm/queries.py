@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.llm import byte_tokens, decontamination, language, near_vectors, quality, repeated_text, simhash, token_files, toxicity, url_filter
+from tidecast.llm import byte_tokens, decontamination, language, near_vectors, page_text, quality, repeated_text, simhash, token_alignment, token_files, toxicity, url_filter
 from tidecast.llm.training_rows import in_fold, labelled_texts
 from tidecast.session import shared_dir
 
@@ -107,3 +107,15 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that contains a benchmark item, with the share of the item that it covers."""
     return decontamination.contaminated(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page, without menus, notices, adverts and reader comments."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return page_text.extract(pages, page_text.train(pages)).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Align a byte-level and a piece vocabulary over every document: groups, overlapping tokens, and how common their pairs are."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return token_alignment.Alignment(docs, vocabulary("byte_bpe_50k.tiktoken"), vocabulary("piece_bpe_32k.model")).documents()
