@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidecast.llm import repeated_text as rt
 from tidecast.llm.suffix_array import permuted_common_prefixes, suffix_array
@@ -39,8 +40,9 @@ def made_up_texts():
     return {**texts, 40: None, 41: "", 42: common, 43: common, 44: "x" * 900, 45: "x" * 99, 46: "ab" * 400, 47: common + common, 48: texts[3]}
 
 
-@pytest.mark.parametrize("length", [100, 30])
-def test_matches_brute_force(spark, length):
+@pytest.mark.parametrize("length, shard_bytes", [(100, 300_000), (30, 300_000), (100, 1_000), (30, 100)])
+def test_matches_brute_force(spark, monkeypatch, length, shard_bytes):
+    monkeypatch.setattr(rt, "SHARD_BYTES", shard_bytes)
     texts = made_up_texts()
     docs = spark.createDataFrame([(i, "kept", t) for i, t in texts.items()], "doc_id long, end string, text string").repartition(5)
     rows = rt.without_repeats(docs, length).collect()
@@ -48,6 +50,27 @@ def test_matches_brute_force(spark, length):
     assert {r.end for r in rows} == {"kept"}
 
 
+def test_one_passage_in_thousands_of_surroundings(spark, monkeypatch):
+    monkeypatch.setattr(rt, "SHARD_BYTES", 20_000)
+    checked = []
+    bounded = rt._bounded
+
+    def watched(*args):
+        pieces, again = bounded(*args)
+        checked.append(pieces.groupBy("anchor").agg({"part": "count"}).count())
+        assert pieces.groupBy("anchor").agg(F.sum(F.length("part")).alias("bytes")).agg(F.max("bytes")).first()[0] <= 20_000
+        return pieces, again
+
+    monkeypatch.setattr(rt, "_bounded", watched)
+    rng = np.random.default_rng(5)
+    letters = lambda n: "".join(map(chr, rng.integers(97, 123, n)))
+    passage = letters(180)
+    texts = {i: letters(90) + passage[: 180 - i % 3] + letters(int(rng.integers(0, 90))) for i in range(3000)} | {3000: "long " + letters(400_000) + passage}
+    rows = rt.without_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == slow(texts, 100)
+    assert checked[0] > 1
+
+
 def test_empty_table_and_repeated_rows(spark):
     assert rt.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     text = "".join(map(chr, np.random.default_rng(6).integers(97, 123, 150)))

@@ -198,8 +198,11 @@ def train(pages: DataFrame, rows: int = TRAINING_PAGES) -> BlockTrees | None:
                 used = below(leaf, blocks["end"]) > 0
                 yield pa.RecordBatch.from_arrays([pa.array(only_main[used].astype(float)), pa.array(list(features(blocks)[used]), pa.list_(pa.float64()))], ["label", "table"])
 
-    chosen = pages.select("html").where("html > ''").orderBy(F.xxhash64("html"), "html").limit(rows)
-    sample = chosen.mapInArrow(batches, "label double, table array<double>").select("label", array_to_vector("table").alias("features")).checkpoint()
+    # Only hashes are sorted to choose the pages, so no html moves but that of the sample.
+    pages = pages.select("html").where("html > ''").withColumn("_hash", F.xxhash64("html"))
+    last = pages.select("_hash").distinct().orderBy("_hash").limit(rows).agg(F.max("_hash")).first()[0]
+    sample = pages.where(F.col("_hash") <= F.lit(last)).select("html").distinct().orderBy(F.xxhash64("html")).limit(rows)
+    sample = sample.mapInArrow(batches, "label double, table array<double>").select("label", array_to_vector("table").alias("features")).checkpoint()
     if sample.select("label").distinct().count() < 2:
         return None
     return _as_tables(GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=1, checkpointInterval=-1).fit(sample))

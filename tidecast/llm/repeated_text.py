@@ -10,6 +10,7 @@ shards whose suffix arrays show which of their strings repeat.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,13 +27,15 @@ from tidecast.session import fresh_dir, ship_package
 LENGTH = 100
 #: Bytes of an anchor.
 GRAM = 40
-#: Bytes of segments in one suffix array, about; segments with one anchor stay together.
-SHARD_BYTES = 1_000_000
+#: Bytes of segments that share an anchor, at most, before they are split; a suffix array holds up to twice as many.
+SHARD_BYTES = 300_000
 
 _random = np.random.default_rng(99)
 _VALUE = _random.integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 SPANS = "kind int, anchor long, doc long, begin long, end long"
+#: Pieces of text around an anchor, which begins at ``place`` (-1: not looked up yet) and lies ``low`` to ``high`` bytes after the start of each string.
+PIECES = "anchor long, doc long, begin long, part binary, place int, low int, high int"
 
 
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -47,18 +50,9 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return keep(("powers", size), build) if size == 1 << 20 else build()
 
 
-def segments(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
-    """The segments of each text: text number, begin, end, hash of the anchor and hash of the bytes.
-
-    Each string of ``length`` bytes lies in exactly one segment, and equal
-    strings lie in segments with equal anchors.
-    """
-    gram = min(GRAM, length)
-    none = (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),) * 2
-    if len(data) < length or np.diff(offsets).max() < length:
-        return none
-    values = _VALUE[data]
-    hashes, size, base = values, 1, _BASE
+def gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
+    """A hash of the ``gram`` bytes from each position on."""
+    hashes, size, base = _VALUE[data], 1, _BASE
     parts = []
     while size <= gram:
         parts.append((size, hashes, base))
@@ -69,7 +63,20 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tup
             whole = part if whole is None else whole[: len(part) - covered] * np.uint64(base) + part[covered : covered + len(whole)]
             covered += size
     whole = whole ^ (whole >> np.uint64(32))
-    whole *= np.uint64(0xD6E8FEB86659FD93)
+    return whole * np.uint64(0xD6E8FEB86659FD93)
+
+
+def segments(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
+    """The segments of each text: text number, begin, end, hash of the anchor and hash of the bytes.
+
+    Each string of ``length`` bytes lies in exactly one segment, and equal
+    strings lie in segments with equal anchors.
+    """
+    gram = min(GRAM, length)
+    none = (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),) * 2
+    if len(data) < length or np.diff(offsets).max() < length:
+        return none
+    values, whole = _VALUE[data], gram_hashes(data, gram)
     mask = np.uint64((1 << len(whole).bit_length()) - 1)
     least, size, choices = (whole & ~mask) | np.arange(len(whole), dtype=np.uint64), 1, length - gram + 1
     while 2 * size <= choices:
@@ -244,7 +251,71 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)], names)
 
     parts = docs.join(of_doc, "doc").select("doc", "text", "wanted").mapInArrow(cut, "anchor long, doc long, begin long, part binary")
-    return found.where("kind = 1").select("doc", "begin", "end").unionAll(_in_shards(parts.repartition("anchor").sortWithinPartitions("anchor"), length))
+    parts = parts.select("*", F.lit(-1).alias("place"), F.lit(0).alias("low"), F.lit(length - min(GRAM, length)).alias("high"))
+    parts.write.parquet(f"{path}-parts")
+    small, again = _bounded(spark.read.schema(PIECES).parquet(f"{path}-parts"), path, length)
+    by_anchor = small.select("anchor", "doc", "begin", "part").repartition("anchor").sortWithinPartitions("anchor")
+    return found.where("kind = 1").select("doc", "begin", "end").unionAll(_in_shards(by_anchor, length)).unionAll(again)
+
+
+def _halves(pieces: DataFrame, length: int) -> DataFrame:
+    """Each piece in two: strings with the anchor in the nearer and in the further half of its places.
+
+    All strings of a half hold the same bytes around the anchor, and these become
+    part of its new anchor.  Equal strings stay together.
+    """
+    gram = min(GRAM, length)
+
+    def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from hashlib import blake2b
+
+        for batch in found:
+            data, offsets = text_buffer(batch.column(3))
+            places, made = batch.column(4).to_numpy(), []
+            if len(places) and places[0] < 0:  # the anchor is the first one in the part with its hash
+                hashes = gram_hashes(data, gram).view(np.int64)
+                same = np.flatnonzero(hashes == np.repeat(batch.column(0).to_numpy(), np.diff(offsets))[: len(hashes)])
+                places = same[np.searchsorted(same, offsets[:-1])] - offsets[:-1]
+            for row, place in zip(batch.to_pylist(), places.tolist(), strict=True):
+                part, middle = row["part"], (row["low"] + row["high"]) // 2
+                for low, high in ((row["low"], middle), (middle + 1, row["high"])):
+                    start, last = max(0, place - high), min(len(part) - length, place - low)
+                    if low <= high and start <= last:
+                        shared = blake2b(part[place - low : place - high + length], digest_size=8, key=b"%d %d" % (row["anchor"], low)).digest()
+                        made.append((int.from_bytes(shared, "little", signed=True), row["doc"], row["begin"] + start, part[start : last + length], place - start, low, high))
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*made, strict=True) if made else [()] * 7, kinds, strict=True)], batch.schema.names)
+
+    return pieces.mapInArrow(batches, PIECES)
+
+
+def _bounded(pieces: DataFrame, folder: str, length: int) -> tuple[DataFrame, DataFrame]:
+    """Pieces of which no more than ``SHARD_BYTES`` share an anchor, and spans of those that occurred before as a whole.
+
+    A passage that many documents share has its anchors in as many surroundings.
+    Such anchors are split in halves until their distinct pieces fit; where only one
+    place of the anchor is left, all pieces are equal and one remains.
+    """
+    spark, small, again = pieces.sparkSession, [], []
+    place = F.struct("doc", "begin")
+    while True:
+        large = pieces.groupBy("anchor").agg(F.sum(F.length("part")).alias("bytes")).where(F.col("bytes") > SHARD_BYTES).select("anchor")
+        # At most one anchor for every SHARD_BYTES of pieces.
+        large.write.parquet(f"{folder}-large-{len(again)}")
+        large = spark.read.schema("anchor long").parquet(f"{folder}-large-{len(again)}")
+        if large.isEmpty():
+            break
+        small.append(pieces.join(large, "anchor", "left_anti"))
+        _halves(pieces.join(large, "anchor").select(pieces.columns), length).write.parquet(f"{folder}-halves-{len(again)}")
+        halves = spark.read.schema(PIECES).parquet(f"{folder}-halves-{len(again)}")
+        first = halves.groupBy("anchor", "part", "place", "low", "high").agg(F.min(place).alias("first"))
+        first.select("anchor", "first.doc", "first.begin", "part", "place", "low", "high").write.parquet(f"{folder}-pieces-{len(again)}")
+        pieces = spark.read.schema(PIECES).parquet(f"{folder}-pieces-{len(again)}")
+        firsts = pieces.select("anchor", "part", F.col("doc").alias("_doc"), F.col("begin").alias("_begin"))
+        copies = halves.join(firsts, ["anchor", "part"]).where("doc != _doc or begin != _begin")
+        again.append(copies.select("doc", "begin", (F.col("begin") + F.length("part")).alias("end")))
+    none = spark.createDataFrame([], "doc long, begin long, end long")
+    return reduce(DataFrame.unionByName, [*small, pieces]), reduce(DataFrame.unionAll, again, none)
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
