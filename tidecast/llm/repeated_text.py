@@ -146,6 +146,8 @@ def _anchored(docs: DataFrame, length: int) -> DataFrame:
             if not rows:
                 continue
             doc, begin, end, anchor, content = map(np.concatenate, zip(*rows, strict=True))
+            if not len(doc):  # only short texts
+                continue
             both = anchor * np.uint64(3) + content
             order = np.argsort(both, kind="stable")
             first = np.concatenate([[True], both[order[1:]] != both[order[:-1]]])
