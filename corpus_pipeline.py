@@ -1,7 +1,10 @@
 """From raw documents to token ids: quality, near duplicates, repeated text, benchmark leaks, encoding.
 
 Each stage takes (spark, docs, tables_dir) and works on all that the one before it
-kept.  All but the last return the columns of ``documents``.
+kept.  All but the last return the columns of ``documents``, and only those that
+``docs`` has; columns beside ``doc_id``, ``text`` and ``n_chars`` are carried along.
+An empty table stays empty.  Rows without a ``doc_id``, or that share one, are
+documents of their own: they come before all others, in stored order.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +21,27 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     return quality.score(docs, quality_model(spark, tables_dir)).where(F.col("score") >= quality.ACCEPTED).drop("score")
 
 
+def _by_own_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with an id of its own for each row as ``doc_id``, and the given one as ``_given_id``.
+
+    Only rows whose id is null or repeated get a new one, below all others.
+    """
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_repeated_id"))
+    rows = docs.withColumn("_row_id", F.monotonically_increasing_id() - F.lit(2**63 - 1)).join(repeated, F.col("doc_id") == F.col("_repeated_id"), "left")
+    own = F.when(F.col("_given_id").isNull() | F.col("_repeated_id").isNotNull(), F.col("_row_id")).otherwise(F.col("_given_id").cast("long"))
+    return rows.withColumnRenamed("doc_id", "_given_id").withColumn("doc_id", own).drop("_row_id", "_repeated_id")
+
+
+def _as_given(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from rows with ids of their own."""
+    return rows.drop("doc_id").withColumnRenamed("_given_id", "doc_id").select(*docs.columns)
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """The first document of each group of near-duplicates, by its id."""
+    rows = _by_own_id(docs)
+    kept = simhash.near_duplicates(rows.select("doc_id", "text")).where("doc_id = component_id").select("doc_id")
+    return _as_given(rows.join(kept, "doc_id", "left_semi"), docs)
 
 
 def new_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,16 +49,17 @@ def new_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
 
     A character of which only some bytes repeat goes with them.
     """
-    left = repeated_text.without_repeats(docs)
+    left = repeated_text.without_repeats(_by_own_id(docs))
     text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(repeated_text.whole_characters("kept"))
     left = left.where("n_removed < n_bytes or n_bytes = 0").withColumn("text", text)
-    return left.withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text"))).select(*docs.columns)
+    return _as_given(left.withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text"))), docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    leaks = decontamination.contaminated(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = _by_own_id(docs)
+    leaks = decontamination.contaminated(rows.select("doc_id", "text"), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return _as_given(rows.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti"), docs)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
