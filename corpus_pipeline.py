@@ -15,9 +15,15 @@ from tidecast.llm.queries import quality_model, vocabulary
 from tidecast.session import fresh_dir, shared_dir
 
 
+def _small_batches(spark: SparkSession) -> None:
+    """Texts reach Python 2,000 at a time: a few MB, where Spark's usual 10,000 take over 100 MB with their copies."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     shared_dir(spark)
+    _small_batches(spark)
     return quality.score(docs, quality_model(spark, tables_dir)).where(F.col("score") >= quality.ACCEPTED).drop("score")
 
 
@@ -26,7 +32,10 @@ def _by_own_id(docs: DataFrame) -> DataFrame:
 
     Only rows whose id is null or repeated get a new one, below all others.
     """
-    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_repeated_id"))
+    spark, path = docs.sparkSession, fresh_dir(docs.sparkSession, "repeated-ids")
+    # Read back, the usual few ids have a known size, and Spark broadcasts them instead of shuffling the texts.
+    docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").cast("long").alias("_repeated_id")).write.parquet(path)
+    repeated = spark.read.schema("_repeated_id long").parquet(path)
     rows = docs.withColumn("_row_id", F.monotonically_increasing_id() - F.lit(2**63 - 1)).join(repeated, F.col("doc_id") == F.col("_repeated_id"), "left")
     own = F.when(F.col("_given_id").isNull() | F.col("_repeated_id").isNotNull(), F.col("_row_id")).otherwise(F.col("_given_id").cast("long"))
     return rows.withColumnRenamed("doc_id", "_given_id").withColumn("doc_id", own).drop("_row_id", "_repeated_id")
@@ -39,6 +48,7 @@ def _as_given(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The first document of each group of near-duplicates, by its id."""
+    _small_batches(spark)
     rows = _by_own_id(docs)
     kept = simhash.near_duplicates(rows.select("doc_id", "text")).where("doc_id = component_id").select("doc_id")
     return _as_given(rows.join(kept, "doc_id", "left_semi"), docs)
@@ -49,14 +59,16 @@ def new_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
 
     A character of which only some bytes repeat goes with them.
     """
-    left = repeated_text.without_repeats(_by_own_id(docs))
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(repeated_text.whole_characters("kept"))
+    _small_batches(spark)
+    left = repeated_text.without_repeats(_by_own_id(docs), whole_characters=True)
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept").cast("string"))
     left = left.where("n_removed < n_bytes or n_bytes = 0").withColumn("text", text)
     return _as_given(left.withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text"))), docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
+    _small_batches(spark)
     rows = _by_own_id(docs)
     leaks = decontamination.contaminated(rows.select("doc_id", "text"), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
     return _as_given(rows.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti"), docs)
@@ -64,6 +76,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``token_ids`` (little-endian unsigned 32-bit integers) of each document."""
+    _small_batches(spark)
     return byte_tokens.encode(docs.select("doc_id", "text"), vocabulary("byte_bpe_50k.tiktoken")).select(
         "doc_id", F.expr("length(token_ids) div 4").alias("n_tokens"), "token_ids"
     )

@@ -72,8 +72,8 @@ def test_hand_feed(spark):
     assert wp == [(2016, 6, 10.0), (2017, 0, 20.0), (2017, 1, 35.0), (2017, 3, None), (2017, 4, 4.0)]
     d = {r.column: r for r in S.describe_history(s).collect()}["y"]
     assert d["count"] == 6 and abs(d.p25 - 7.25) < 1e-12 and d.p50 == 9 and abs(d.p75 - 21.25) < 1e-12
-    assert len(S.item_store_pivot(H.daily_history(s)).collect()) == 6
-    assert len(S.date_store_pivot(H.daily_history(s)).collect()) == 5
+    assert len(S.item_store_pivot(H.daily_history(s), [1, 2]).collect()) == 6
+    assert len(S.date_store_pivot(H.daily_history(s), [1, 2]).collect()) == 5
     assert len(H.series_history(s, 1, 1).collect()) == 4
 
 

@@ -13,11 +13,9 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tidecast.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tidecast.llm.text_bytes import text_blocks, text_buffer
@@ -320,13 +318,23 @@ def _bounded(pieces: DataFrame, folder: str, length: int) -> tuple[DataFrame, Da
     return reduce(DataFrame.unionByName, [*small, pieces]), reduce(DataFrame.unionAll, again, none)
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def _whole(stays: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """``stays`` without the bytes of UTF-8 characters of which another byte goes."""
+    character = np.cumsum((data & 0xC0) != 0x80)
+    cut = np.zeros(len(data) + 1, bool)
+    cut[character[~stays]] = True
+    return stays & ~cut[character]
+
+
+def without_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
     """``docs`` with ``kept`` (the bytes left of ``text``), ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal removed runs).
 
     Each byte goes that a string of ``length`` bytes covers which also starts
     earlier: in a document with a smaller ``doc_id`` or before in the same one.
     Strings never cross documents and are judged on the texts as given.  A null
-    text counts as empty, a null ``doc_id`` as smaller than all others.  Rows with
+    text counts as empty, a null ``doc_id`` as smaller than all others.  With
+    ``whole_characters``, ``kept`` also loses the rest of characters that were cut; the
+    counts stay as they are.  Rows with
     the same ``doc_id`` and text are one document, and each gets its result.
     """
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans").withColumn("_doc", F.coalesce("doc_id", F.lit(-(2**63))))
@@ -349,20 +357,11 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 np.add.at(change, begin + offsets[text], 1)
                 np.add.at(change, end + offsets[text], -1)
                 stays = np.cumsum(change[:-1]) == 0
+                stays = _whole(stays, data) if whole_characters else stays
                 left, removed = data[stays], np.bincount(text, end - begin, last - first).astype(np.int64)
-                edges = np.concatenate([[0], np.cumsum(size - removed)]).astype(np.int32)
+                edges = np.concatenate([[0], np.cumsum(stays)])[offsets].astype(np.int32)
                 kept = pa.Array.from_buffers(pa.binary(), last - first, [None, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(left))])
                 numbers = [pa.array(x.astype(np.int64)) for x in (size, removed, np.bincount(text, minlength=last - first))]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], kept, *numbers], schema.names)
 
     return together.mapInArrow(batches, schema)
-
-
-def whole_characters(kept: str) -> Column:
-    """The column ``kept`` as text, without bytes of characters that were cut."""
-
-    def decode(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: text.decode("utf-8", "ignore"))
-
-    ship_package()
-    return F.pandas_udf(decode, StringType())(kept)

@@ -155,8 +155,11 @@ def link_codes(codes: DataFrame, max_bits: int = MAX_BITS, group_codes: int = GR
         if not columns:
             return
         code, turn, more = (np.concatenate(parts).astype(np.int64) for parts in zip(*columns, strict=True))
-        for of_turn, of_more in set(zip(turn.tolist(), more.tolist(), strict=True)) if more.any() else {(t, 0) for t in set(turn.tolist())}:
-            own = np.unique(code[(turn == of_turn) & (more == of_more)]).view(np.uint64)
+        order = np.lexsort((more, turn))
+        code, turn, more = code[order], turn[order], more[order]
+        edges = np.flatnonzero(np.concatenate([[True], (turn[1:] != turn[:-1]) | (more[1:] != more[:-1]), [True]]))
+        for first, last in zip(edges, edges[1:], strict=False):
+            own, of_turn = np.unique(code[first:last]).view(np.uint64), turn[first]
             bits = np.uint64(of_turn)
             turned = (own << bits) | (own >> (np.uint64(64) - bits)) if of_turn else own
             labels = np.arange(len(own))
