@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidecast.operators import approximate, forecast_store, history, model_store, quality, scoring, summaries
-from tidecast.plans import backtesting, exploration, fitting, forecasting, ingest, prediction, refit
+from tidecast.operators import approximate, calibration, forecast_store, history, model_store, quality, scoring, summaries
+from tidecast.plans import backtesting, custom_model, disruption, exploration, fitting, forecasting, ingest, new_series, nightly, prediction, reconciliation, refit, tuning
 from tidecast.session import fresh_dir
 from tidecast.sources import csv_files
 from tidecast.sources.tables import read_table
@@ -324,6 +324,48 @@ def refit_changed_series(spark, tables_dir):
     return refit.write_merged_models(merged, fresh_dir(spark, "merged-models")).select(*refit.REFIT_OUTPUT)
 
 
+def forecast_with_custom_model(spark, tables_dir):
+    """90-day forecasts of every series by a function in place of the standard model: smoothed weekday levels."""
+    return custom_model.forecast_with_custom_model(_sales(spark, tables_dir))
+
+
+def nightly_forecast_run(spark, tables_dir):
+    """The forecast table after one nightly run: new files loaded, changed series refitted, all series forecast."""
+    lines = read_table(spark, tables_dir, "landing_lines")
+    tables = _sales(spark, tables_dir), lines, _models(spark, tables_dir), _forecasts(spark, tables_dir)
+    return nightly.nightly_forecast_run(*tables, fresh_dir(spark, "nightly"), "2018-02-01")
+
+
+def reconciled_forecast(spark, tables_dir):
+    """90-day forecasts of the chain, every store and every active series that add up."""
+    return reconciliation.reconciled_forecast(_sales(spark, tables_dir))
+
+
+def calibrated_intervals(spark, tables_dir):
+    """The latest run's forecast days with bounds rescaled by each series' past misses."""
+    return calibration.calibrated_intervals(_forecasts(spark, tables_dir), _sales(spark, tables_dir))
+
+
+def disruption_impact(spark, tables_dir):
+    """Sales lost or won by each series in the last quarter of 2017, closed days included."""
+    return disruption.disruption_impact(_sales(spark, tables_dir), "2017-10-01", "2017-12-31")
+
+
+def forecast_new_series(spark, tables_dir):
+    """90-day forecasts of series with less than a year of sales, borrowed from their peers."""
+    return new_series.forecast_new_series(_sales(spark, tables_dir))
+
+
+def tune_trend_flexibility(spark, tables_dir):
+    """Backtest errors of three trend settings per series, with the best one chosen and its model stored."""
+    return tuning.tune_trend_flexibility(_sales(spark, tables_dir), fresh_dir(spark, "tuned"))
+
+
+def series_fit_quality(spark, tables_dir):
+    """In-sample errors and interval coverage of a fresh fit of every series."""
+    return forecasting.series_fit_quality(_sales(spark, tables_dir))
+
+
 # Approximate statistics and exploration.
 
 

@@ -37,7 +37,7 @@ def weekday_levels(horizon: int = DEFAULT_HORIZON, weight: float = 0.3) -> Calla
         levels[np.isnan(levels)] = np.nanmean(levels)
         ahead = ds[-1] + np.arange(1, horizon + 1)
         keys = {key: history[key].iloc[0] for key in SERIES_KEYS}
-        return pd.DataFrame({**keys, "ds": ahead.astype("datetime64[s]").astype(object), "yhat": levels[ahead.astype(np.int64) % 7]})
+        return pd.DataFrame({**keys, "ds": ahead.astype(object), "yhat": levels[ahead.astype(np.int64) % 7]})
 
     return forecast
 

@@ -11,6 +11,7 @@ written, filtered and re-scored like any other.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 import pandas as pd
@@ -123,17 +124,39 @@ def fit_partitioned(history: DataFrame, keys: Sequence[str], spec: ModelSpec = M
     one exchange with other branches of the same job.  Groups with a null key
     are dropped.
     """
+    return _fitted(history, keys, [], [((), None, spec)])
+
+
+def fit_variants(history: DataFrame, keys: Sequence[str], cutoffs: Sequence[dt.date | None], specs: dict[float, ModelSpec]) -> DataFrame:
+    """Several models of each series from one pass over its rows (see ``fit_partitioned``).
+
+    Every series is fitted with each of ``specs`` on its days before each of
+    ``cutoffs``, where None stands for its whole history.  The output has the columns
+    ``cutoff`` and ``variant`` (the key of the spec) after the keys.
+    """
+    labels = [T.StructField("cutoff", T.DateType()), T.StructField("variant", T.DoubleType())]
+    return _fitted(history, keys, labels, [((cutoff, name), cutoff, spec) for cutoff in cutoffs for name, spec in specs.items()])
+
+
+def _fitted(history: DataFrame, keys: Sequence[str], labels: list[T.StructField], fits: list[tuple]) -> DataFrame:
+    """One row per series and entry of ``fits``: its values for ``labels``, the day its history ends before, its settings."""
     ship_package()
     keys = list(keys)
     key_fields = [
         T.StructField(f"_key{i}", history.schema[k].dataType) for i, k in enumerate(keys)
     ]
-    schema = T.StructType(key_fields + FIT_FIELDS)
+    label_fields = [T.StructField(f"_key{i}", f.dataType) for i, f in enumerate(labels, len(keys))]
+    schema = T.StructType(key_fields + label_fields + FIT_FIELDS)
     n_keys = len(keys)
     columns = [f.name for f in schema.fields]
+    ends = [None if end is None else (end - dt.date(1970, 1, 1)).days for _, end, _ in fits]
 
     def fit_group(key, pdf):
-        return pd.DataFrame([_fit_row(key, pdf, spec, n_keys)], columns=columns)
+        rows = []
+        for (values, _, spec), end in zip(fits, ends):
+            known = pdf if end is None else pdf[pdf["d"] < end]
+            rows.append(_fit_row((*key, *values), known, spec, n_keys + len(values)))
+        return pd.DataFrame(rows, columns=columns)
 
     # Day numbers are computed on the JVM side (above any exchange, so a shared
     # exchange of the history is still reused) and reach pandas as numbers.
@@ -144,7 +167,7 @@ def fit_partitioned(history: DataFrame, keys: Sequence[str], spec: ModelSpec = M
         c = F.col(f"_key{i}").isNotNull()
         key_ok = c if key_ok is None else key_ok & c
     return fitted.where(key_ok).select(
-        *[F.col(f"_key{i}").alias(k) for i, k in enumerate(keys)],
+        *[F.col(f"_key{i}").alias(k) for i, k in enumerate([*keys, *[f.name for f in labels]])],
         "status",
         "n_obs",
         F.date_from_unix_date("first_d").alias("first_ds"),
