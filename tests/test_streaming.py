@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidecast.plans.ingest import load_new_sales_files, quarantined_lines
 from tidecast.sources import changes
 from tidecast.sources.csv_files import read_landing_lines
-from tidecast.streaming import daily_history, file_ingest, weekly_sales
+from tidecast.streaming import daily_history, file_ingest, forecast_alerts, weekly_sales
 from tidecast.streaming.sinks import write_batch
 
 SCHEMA = "date date, store int, item int, sales int, file_name string, loaded_at timestamp_ntz"
@@ -146,3 +146,113 @@ def test_stream_batch_that_stopped_before_or_after_it_was_published(spark, tmp_p
         (1, 1, d("2017-01-02")): 5, (1, 1, d("2017-01-03")): 3, (1, 2, d("2017-01-03")): 7,
         (None, 1, d("2017-01-04")): 2, (1, 1, d("2017-01-09")): 4,
     }
+
+
+def weeks(rows):
+    return {(r.store, r.week_start): (r.rows, r.sales) for r in rows.collect()}
+
+
+def test_weekly_stream_stores_closed_weeks_once_and_keeps_only_open_ones(spark, tmp_path):
+    source, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    known = {}
+    for wave in (WAVE_1, WAVE_2, WAVE_3):
+        feed(spark, wave).coalesce(1).write.mode("append").parquet(source)
+        weekly_sales.stream_weekly_store_sales(spark, source, out, ck)
+        closed = weeks(weekly_sales.closed_weeks(spark, out))
+        assert known.items() <= closed.items()
+        known = closed
+    stored = {table: changes.read_changes(spark, changes.published(spark, f"{out}/{table}"), weekly_sales.WEEKS_DDL) for table in ("open", "closed")}
+    assert stored["closed"].count() == len(known) == 2
+    assert weeks(stored["open"]) == {(2, d("2017-03-06")): (1, 1)}
+    assert len(changes.published(spark, f"{out}/open")) == 1
+
+
+def test_weekly_stream_stopped_around_a_closing(spark, tmp_path, monkeypatch):
+    source, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    feed(spark, WAVE_1 + WAVE_2 + WAVE_3).coalesce(1).write.parquet(source)
+    publish = changes.publish
+
+    def stop_before(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    def stop_after(*args, **kwargs):
+        publish(*args, **kwargs)
+        raise RuntimeError("stopped")
+
+    for stop in (stop_before, stop_after, stop_before):  # the closed weeks come first, then the open ones
+        monkeypatch.setattr(changes, "publish", stop)
+        with pytest.raises(Exception, match="stopped"):
+            weekly_sales.stream_weekly_store_sales(spark, source, out, ck)
+    monkeypatch.setattr(changes, "publish", publish)
+    weekly_sales.stream_weekly_store_sales(spark, source, out, ck)
+    assert weeks(weekly_sales.weekly_store_sales(spark, out)) == {
+        (1, d("2017-01-02")): (4, 15), (1, d("2017-01-09")): (1, 4), (2, d("2017-03-06")): (1, 1)}
+    assert weeks(weekly_sales.closed_weeks(spark, out)) == {(1, d("2017-01-02")): (4, 15), (1, d("2017-01-09")): (1, 4)}
+
+
+def test_weekly_stream_without_countable_rows(spark, tmp_path):
+    source, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    assert weekly_sales.weekly_store_sales(spark, out).count() == 0
+    feed(spark, [(None, 1, 1, 5, "f1", t("2017-01-09 03:00:00"))]).write.parquet(source)
+    weekly_sales.stream_weekly_store_sales(spark, source, out, ck)
+    assert weekly_sales.weekly_store_sales(spark, out).count() == weekly_sales.closed_weeks(spark, out).count() == 0
+
+
+# Forecasts made up for the test: bounds of 5 and 15 units, narrower ones from a later run, and runs that don't count.
+FORECASTS = [
+    (t("2017-01-02 00:00:00"), 1, 1, None, 10.0, 15.0, 5.0, d("2017-01-01")),
+    (t("2017-01-03 00:00:00"), 1, 1, None, 10.0, 15.0, 5.0, d("2017-01-01")),
+    (t("2017-01-03 00:00:00"), 1, 1, None, 10.0, 11.0, 9.0, d("2017-01-03")),
+    (t("2017-01-03 00:00:00"), 1, 1, None, 50.0, 60.0, 40.0, d("2017-01-04")),
+    (t("2017-01-04 00:00:00"), 1, 1, None, 10.0, 15.0, 5.0, d("2017-01-01")),
+    (t("2017-01-04 00:00:00"), 1, 1, None, 50.0, None, 40.0, d("2017-01-02")),
+]
+FORECAST_SCHEMA = "ds timestamp_ntz, store int, item int, y float, yhat float, yhat_upper float, yhat_lower float, training_date date"
+
+
+def test_alerts_are_raised_corrected_and_withdrawn(spark, tmp_path):
+    source, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    forecasts = spark.createDataFrame(FORECASTS * 2, FORECAST_SCHEMA)
+    loads = [  # date, sales of one load after the other
+        [("2017-01-02", 3), ("2017-01-03", 8), ("2017-01-04", None), ("2017-01-05", 99)],
+        [("2017-01-02", 4), ("2017-01-03", 4)],
+        [("2017-01-02", 1), ("2017-01-03", 1), ("2017-01-04", 15), (None, 4)],
+    ]
+    seen = []
+    for n, load in enumerate(loads, 1):
+        feed(spark, [(d(ds) if ds else None, 1, 1, y, f"f{n}", t(f"2017-02-0{n} 00:00:00")) for ds, y in load]).write.mode("append").parquet(source)
+        forecast_alerts.stream_forecast_alerts(spark, source, forecasts, out, ck)
+        seen.append(sorted((r.ds.day, r.y, r.direction, r.training_date.day) for r in forecast_alerts.current_alerts(spark, out).collect()))
+    assert seen == [[(2, 3, "below", 1), (3, 8, "below", 3)], [(3, 12, "above", 3)], [(3, 13, "above", 3)]]
+    events = changes.read_changes(spark, changes.published(spark, out), forecast_alerts.DAYS_DDL).where("event IS NOT NULL").orderBy("ds", "version")
+    assert [(r.ds.day, r.event) for r in events.collect()] == [(2, "raised"), (2, "withdrawn"), (3, "raised"), (3, "corrected"), (3, "corrected")]
+
+
+def test_alerts_do_not_depend_on_batches_or_stops(spark, tmp_path, monkeypatch):
+    forecasts = spark.createDataFrame(FORECASTS, FORECAST_SCHEMA)
+    source = str(tmp_path / "src")
+    for n, (ds, y) in enumerate([("2017-01-02", 9), ("2017-01-02", 9), ("2017-01-03", 10), ("2017-01-04", 2), ("2017-01-04", 2)]):
+        feed(spark, [(d(ds), 1, 1, y, f"f{n}", t("2017-02-01 00:00:00"))]).coalesce(1).write.mode("append").parquet(source)
+    expected = [(1, 1, d("2017-01-02"), 18, 10.0, 5.0, 15.0, d("2017-01-01"), "above"), (1, 1, d("2017-01-04"), 4, 10.0, 5.0, 15.0, d("2017-01-01"), "below")]
+    publish, calls = changes.publish, []
+
+    def stops_at_times(*args, **kwargs):
+        calls.append(1)
+        if len(calls) % 3 == 0:
+            raise RuntimeError("stopped")
+        publish(*args, **kwargs)
+        if len(calls) % 3 == 2:
+            raise RuntimeError("stopped")
+
+    for files in (None, 1):
+        out, ck = str(tmp_path / f"out-{files}"), str(tmp_path / f"ck-{files}")
+        if files:
+            monkeypatch.setattr(changes, "publish", stops_at_times)
+        for _ in range(9):
+            try:
+                forecast_alerts.stream_forecast_alerts(spark, source, forecasts, out, ck, files)
+                break
+            except Exception as stop:
+                assert "stopped" in str(stop)
+        assert sorted(map(tuple, forecast_alerts.current_alerts(spark, out).collect())) == expected
+    assert len(calls) > 5
