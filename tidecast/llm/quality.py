@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, StructType
 
 from tidecast.llm.text_bytes import text_blocks, text_buffer, word_hashes
 from tidecast.session import ship_package
@@ -146,7 +147,7 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     """
     ship_package()
     docs = docs.drop("score")
-    schema = docs.select("*").withColumn("score", docs[docs.columns[0]].cast("double")).schema
+    schema = StructType([*docs.schema.fields]).add("score", DoubleType())
 
     def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in found:
