@@ -4,7 +4,9 @@ import pytest
 
 from tests.compare import assert_matches_sql
 from tests.conftest import folder
+from tidecast.operators.quality import series_coverage, series_gaps
 from tidecast.plans import prediction as P
+from tidecast.plans.forecasting import forecast_components_all_series
 from tidecast.sources.tables import read_table
 
 
@@ -70,3 +72,31 @@ def test_scoring_has_no_python_and_no_extra_shuffle(spark):
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in text and "ArrowEval" not in text
     assert text.count("Exchange") == 1
+
+
+def test_missing_coefficient_makes_what_needs_it_null(spark):
+    # Three models made up for the test: whole, with a missing rate change, with a missing weekly coefficient.
+    ok = "'ok' AS status, 10 AS n_obs, date'2017-01-01' AS first_ds, 9 AS span_days, 2D AS y_scale, 1D AS k, 1D AS m, 0.1D AS sigma, array(0.5D) AS changepoints"
+    arrays = [("array(0.1D)", "array(0.1D, 0D)"), ("array(CAST(NULL AS DOUBLE))", "array(0.1D)"), ("array(0.1D)", "array(0.1D, NULL)")]
+    rows = [f"SELECT {n} AS model_id, {ok}, {delta} AS delta, {weekly} AS beta_weekly, array(0D) AS beta_yearly" for n, (delta, weekly) in enumerate(arrays)]
+    models = spark.sql(" UNION ALL ".join(rows))
+    found = {r.model_id: r for r in P.predict_components(models, 1).where("ds = date'2017-01-03'").collect()}
+    assert None not in found[0]
+    assert found[1].trend is None and found[1].yhat is None and found[1].weekly is not None
+    assert found[2].trend is not None and found[2].weekly is None and found[2].yhat_upper is None
+    weekly = P.seasonal_profiles(models).where("component = 'weekly'").collect()
+    assert {r.model_id for r in weekly if r.effect is None} == {2}
+
+
+def shuffles(df):
+    """Shuffles that really ran, once the result has been collected."""
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return final.count("Exchange hashpartitioning") - final.count("ReusedExchange [")
+
+
+def test_series_queries_shuffle_the_feed_once(spark):
+    sales = read_table(spark, folder("sf0.001"), "daily_sales")
+    assert shuffles(P.sales_calendar(sales)) == 1
+    assert shuffles(series_gaps(sales)) == shuffles(series_coverage(sales)) == 1
+    assert shuffles(forecast_components_all_series(sales.where("store = 1"), 5)) == 1

@@ -92,6 +92,11 @@ def yearly_effect(ds: str, beta_yearly: str) -> Column:
     return F.expr(fourier_sum_sql(ds, beta_yearly, YEARLY_PERIOD, YEARLY_ORDER))
 
 
+def whole_array(values: Column) -> Column:
+    """``values``, or null if one of them is missing: what depends on it is then null too.  Evaluate once per model."""
+    return F.when(~F.exists(values, lambda value: value.isNull()), values)
+
+
 def changepoint_count(changepoints: Column) -> Column:
     """``J``; null when the array itself is missing."""
     return F.when(changepoints.isNotNull(), F.size(changepoints).cast("double"))

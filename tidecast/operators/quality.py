@@ -204,7 +204,7 @@ def _observed_days(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
 def series_coverage(sales: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Per series: first and last day, days observed, days missing inside the span, units."""
     return (
-        _observed_days(sales, keys)
+        _observed_days(by_series(sales, keys), keys)
         .groupBy(*keys)
         .agg(
             F.min("ds").alias("first_ds"),
@@ -233,7 +233,7 @@ def series_gaps(sales: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFram
     from pyspark.sql import Window
 
     w = Window.partitionBy(*keys).orderBy("ds")
-    days = _observed_days(sales, keys).select(*keys, "ds")
+    days = _observed_days(by_series(sales, keys), keys).select(*keys, "ds")
     return (
         days.withColumn("prev", F.lag("ds").over(w))
         .where(F.datediff("ds", "prev") > 1)

@@ -132,9 +132,8 @@ def error_metrics(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def run_pairs(stored: DataFrame, sales: DataFrame, run="2017-10-01", cutoff="2018-01-01") -> DataFrame:
     """Actual and predicted pairs of one run on days strictly before ``cutoff``."""
-    return pair_actual_predicted(stored, sales).where(
-        (F.col("training_date") == F.lit(run).cast("date")) & (F.col("ds") < F.lit(cutoff).cast("date"))
-    )
+    of_run = (F.col("training_date") == F.lit(run).cast("date")) & (F.to_date("ds") < F.lit(cutoff).cast("date"))
+    return pair_actual_predicted(stored.where(of_run), sales)
 
 
 def forecast_metrics(stored: DataFrame, sales: DataFrame, run="2017-10-01", cutoff="2018-01-01") -> DataFrame:

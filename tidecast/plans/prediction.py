@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast import SERIES_KEYS
 from tidecast.functions import model_terms as MT
-from tidecast.operators.history import observed_history
+from tidecast.operators.history import by_series, observed_history
 
 DEFAULT_HORIZON = 90
 
@@ -125,9 +125,16 @@ def _spread(df: DataFrame, key: Sequence[str], n_partitions: int | None) -> Data
     return df.repartition(n_partitions, *key)
 
 
+def _with_whole_arrays(models: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return models.withColumns({c: MT.whole_array(F.col(c)) for c in columns})
+
+
 def with_model_constants(models: DataFrame) -> DataFrame:
-    """Add the per-model constants of the interval: changepoint count and mean |delta|."""
-    return models.select(
+    """Add the per-model constants of the interval: changepoint count and mean |delta|.
+
+    An array of coefficients with a missing one becomes null.
+    """
+    return _with_whole_arrays(models, ("changepoints", "delta", "beta_weekly", "beta_yearly")).select(
         "*",
         MT.changepoint_count(F.col("changepoints")).alias("_n_cp"),
         MT.mean_abs_delta(F.col("delta")).alias("_lambda"),
@@ -226,7 +233,7 @@ def seasonal_profiles(models: DataFrame, key: Sequence[str] = ("model_id",), n_p
     Position 0 is Sunday 2017-01-01; the effect is not multiplied by the trend.
     """
     usable = models.where(F.col("status") != F.lit("insufficient_data")).select(*key, "beta_weekly", "beta_yearly")
-    spread = _spread(usable, list(key), n_partitions)
+    spread = _spread(_with_whole_arrays(usable, ("beta_weekly", "beta_yearly")), list(key), n_partitions)
     weekly = spread.select(
         *key,
         F.lit("weekly").alias("component"),
@@ -257,14 +264,15 @@ def future_days(last_days: DataFrame, horizon: int, keys: Sequence[str] = SERIES
 def future_calendar(history: DataFrame, horizon: int = DEFAULT_HORIZON, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Each series' observed days plus the ``horizon`` days after its own last day.
 
-    ``history`` has one row per (keys, ds) with non-null keys and days.  The
-    last day per series is a small partial aggregate; the history itself is
-    not shuffled again.
+    ``history`` has one row per (keys, ds) with non-null keys and days.  It is read
+    once: the row of a series' last day turns into that day and those after it.
     """
-    last = history.groupBy(*keys).agg(F.max("ds").alias("last"))
-    return history.select(*keys, "ds").unionByName(future_days(last, horizon, keys))
+    last = F.max("ds").over(Window.partitionBy(*keys))
+    days = history.select(*keys, "ds").withColumn("_last", last)
+    ahead = F.when(F.col("ds") == F.col("_last"), F.sequence("ds", F.date_add("ds", max(horizon, 0)))).otherwise(F.array("ds"))
+    return days.select(*keys, F.explode(ahead).alias("ds"))
 
 
 def sales_calendar(sales: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """The prediction calendar of the sales feed; days whose ``y`` is null are kept."""
-    return future_calendar(observed_history(sales), horizon)
+    return future_calendar(observed_history(by_series(sales)), horizon)
