@@ -3,6 +3,10 @@
 Documents and items that share a run of words are compared by greedy string
 tiling: the longest common runs are marked first, and words once marked are not
 used again.  An item is in a document if the tiles cover enough of its words.
+
+Spark joins the two tables on hashes of short runs of words, the seeds.  A bit map
+of the benchmark's seeds, of fixed size, goes to the documents first, so that hardly
+any other run of words is shuffled.
 """
 
 from __future__ import annotations
@@ -16,13 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.llm.text_bytes import mix, text_blocks, text_buffer, word_hashes
-from tidecast.session import ship_package
+from tidecast.session import fresh_dir, ship_package
 
 SHORTEST_TILE = 5
 COVERAGE = 0.8
-#: Text of the benchmark that is held by a task at once; a larger benchmark is compared block by block.
-BENCHMARK_BYTES = 16_000_000
-_TABLE_BITS = 22
+#: Size of the bit map of seeds: 2 to this power bits, 8 MB.
+MAP_BITS = 26
 
 
 def greedy_tiles(item: list[int], text: list[int], shortest: int = SHORTEST_TILE) -> list[tuple[int, int, int]]:
@@ -73,26 +76,6 @@ def greedy_tiles(item: list[int], text: list[int], shortest: int = SHORTEST_TILE
         length = length if marked else max(shortest, length // 2)
 
 
-class ItemIndex:
-    """Benchmark items by the hashes of their runs of ``shortest`` words."""
-
-    def __init__(self, ids: list[int], texts: pa.Array, shortest: int):
-        words, _, _, firsts = word_hashes(*text_buffer(texts))
-        self.ids, self.words, self.shortest = ids, np.split(words, firsts[1:-1]), shortest
-        seeds, at = seed_hashes(words, firsts, shortest)
-        item = np.searchsorted(firsts, at, "right") - 1
-        order = np.argsort(seeds, kind="stable")
-        self.seeds, self.items, self.places = seeds[order], item[order], (at - firsts[item])[order]
-
-    def hits(self, seeds: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which of ``seeds`` occur in which item, and where in it."""
-        maybe = np.flatnonzero(table[seeds >> np.uint64(64 - _TABLE_BITS)])
-        first = np.searchsorted(self.seeds, seeds[maybe])
-        count = np.searchsorted(self.seeds, seeds[maybe], "right") - first
-        entry = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count - first, count)
-        return np.repeat(maybe, count), self.items[entry], self.places[entry]
-
-
 def seed_hashes(words: np.ndarray, firsts: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash and first word of each run of ``shortest`` words within one text."""
     count = len(words) - shortest + 1
@@ -106,66 +89,101 @@ def seed_hashes(words: np.ndarray, firsts: np.ndarray, shortest: int) -> tuple[n
     return mix(total[at]), at
 
 
+def _index(benchmark: DataFrame, shortest: int) -> DataFrame:
+    """``item_id``, ``item`` (a digest of its text), the hashes of its ``words``, and of its runs of ``shortest`` words as ``seeds``."""
+
+    def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in found:
+            for first, last, data, offsets in text_blocks(*text_buffer(batch.column(2))):
+                words, _, _, firsts = word_hashes(data, offsets)
+                seeds, at = seed_hashes(words, firsts, shortest)
+                lists = [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values.view(np.int64))) for values, ends in ((words, firsts), (seeds, np.searchsorted(at, firsts)))]
+                yield pa.RecordBatch.from_arrays([*batch.slice(first, last - first).columns[:2], *lists], ["item_id", "item", "words", "seeds"])
+
+    items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("long"), F.xxhash64("text").alias("item"), "text")
+    return items.mapInArrow(batches, "item_id long, item long, words array<long>, seeds array<long>")
+
+
+def _bit_map(seeds: DataFrame) -> np.ndarray:
+    """Which leading bits occur among the seeds, packed; its size does not depend on their number."""
+    place = F.shiftrightunsigned("seed", 64 - MAP_BITS)
+    words = seeds.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(seed, {64 - MAP_BITS}) & 63 as int))")).alias("bits")).toArrow()
+    bits = np.zeros(1 << (MAP_BITS - 6), np.int64)
+    bits[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    return bits
+
+
+def _shared_seeds(docs: DataFrame, bits: np.ndarray, shortest: int) -> DataFrame:
+    """``doc_id``, ``doc`` (a digest of its text), ``seed`` and ``start`` of the documents' runs of words that the bit map knows."""
+    shift = np.uint64(64 - MAP_BITS)
+
+    def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in found:
+            for first, _, data, offsets in text_blocks(*text_buffer(batch.column(2))):
+                words, _, _, firsts = word_hashes(data, offsets)
+                seeds, at = seed_hashes(words, firsts, shortest)
+                place = (seeds >> shift).astype(np.int64)
+                known = np.flatnonzero(bits[place >> 6] >> (place & 63) & 1)
+                text = np.searchsorted(firsts, at[known], "right") - 1
+                ids = batch.select([0, 1]).take(pa.array(text + first))
+                start = (at[known] - firsts[text]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([*ids.columns, pa.array(seeds[known].view(np.int64)), pa.array(start)], ["doc_id", "doc", "seed", "start"])
+
+    texts = docs.where(F.col("text").isNotNull()).select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("doc"), "text")
+    return texts.mapInArrow(batches, "doc_id long, doc long, seed long, start int")
+
+
+def _tiled(pairs: DataFrame, shortest: int, coverage: float) -> DataFrame:
+    """The pairs of document and item whose tiles cover enough of the item."""
+    schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("coverage", pa.float64()), ("n_tiles", pa.int32()), ("longest_tile", pa.int32())])
+
+    def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run = np.arange(shortest)
+        for batch in found:
+            rows = []
+            for row in range(len(batch)):
+                doc_id, item_id, copies = (batch.column(i)[row].as_py() for i in range(3))
+                words = batch.column(3)[row].values.to_numpy().view(np.uint64)
+                hits = batch.column(4)[row].values
+                start, place = (hits.field(i).to_numpy() for i in range(2))
+                if len(np.unique(place[:, None] + run)) < coverage * len(words):
+                    continue  # the tiles lie within these words
+                shared, which = np.unique(start[:, None] + run, return_index=True)
+                common = words[(place[:, None] + run).ravel()[which]].astype(object)
+                breaks = np.flatnonzero(np.diff(shared) > 1) + 1
+                tiles = greedy_tiles(words.tolist(), np.insert(common, breaks, -1).tolist(), shortest)
+                matched = sum(size for _, _, size in tiles)
+                if matched >= coverage * len(words):
+                    result = {"doc_id": doc_id, "item_id": item_id, "coverage": matched / len(words), "n_tiles": len(tiles), "longest_tile": max(size for _, _, size in tiles)}
+                    rows += [result] * copies
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return pairs.select("doc_id", "item_id", "copies", "words", "hits").mapInArrow(batches, "doc_id long, item_id long, coverage double, n_tiles int, longest_tile int")
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, shortest: int = SHORTEST_TILE, coverage: float = COVERAGE) -> DataFrame:
     """``doc_id``, ``item_id``, ``coverage``, ``n_tiles`` and ``longest_tile`` of every document that contains an item.
 
     ``benchmark`` has ``item_id`` and ``text``.  Words are runs of letters and
     digits with A-Z lower-cased.  Items with fewer words than the shortest tile
-    and null texts match nothing.  Whole documents are read where they are; the
-    benchmark comes to them in blocks of bounded size.  Repeated rows of either
-    table give repeated results.
+    and null texts match nothing.  Documents are read once, whole and where they
+    are; only runs of words that the benchmark has too are shuffled.  Repeated rows
+    of either table give repeated results.
     """
     ship_package()
-    items = benchmark.select("item_id", "text").where(F.col("text").isNotNull())
-    blocks = int((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BENCHMARK_BYTES) + 1
-    found = [_in_block(docs, items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block), shortest, coverage) for block in range(blocks)]
-    result = found[0]
-    for more in found[1:]:
-        result = result.unionAll(more)
-    return result
-
-
-def _in_block(docs: DataFrame, items: DataFrame, shortest: int, coverage: float) -> DataFrame:
-    block = items.toArrow()
-    ids, texts = block.column("item_id").to_pylist(), block.column("text").combine_chunks()
-    schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("coverage", pa.float64()), ("n_tiles", pa.int32()), ("longest_tile", pa.int32())])
-
-    def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ItemIndex(ids, texts, shortest)
-        table = np.zeros(1 << _TABLE_BITS, bool)
-        table[index.seeds >> np.uint64(64 - _TABLE_BITS)] = True
-        sizes = np.array([len(words) for words in index.words])
-        for batch in found:
-            for first, last, data, offsets in text_blocks(*text_buffer(batch.column(1))):
-                words, _, _, firsts = word_hashes(data, offsets)
-                seeds, at = seed_hashes(words, firsts, shortest)
-                seed, item, place = index.hits(seeds, table)
-                if not len(seed):
-                    continue
-                start = at[seed]
-                text = np.searchsorted(firsts, start, "right") - 1
-                order = np.lexsort((start, item, text))
-                text, item, start, place = text[order], item[order], start[order], place[order]
-                edges = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (item[1:] != item[:-1]), [True]]))
-                rows = []
-                for a, b in zip(edges, edges[1:], strict=False):
-                    covered = np.zeros(sizes[item[a]] + shortest, np.int64)
-                    np.add.at(covered, place[a:b], 1)
-                    np.add.at(covered, place[a:b] + shortest, -1)
-                    needed = coverage * sizes[item[a]]
-                    if np.count_nonzero(np.cumsum(covered)) < needed:
-                        continue  # the tiles lie within these words
-                    shared = np.unique((start[a:b, None] + np.arange(shortest)).ravel())
-                    breaks = np.flatnonzero(np.diff(shared) > 1) + 1
-                    common = np.insert(words[shared].astype(object), breaks, -1).tolist()
-                    tiles = greedy_tiles(index.words[item[a]].tolist(), common, shortest)
-                    matched = sum(size for _, _, size in tiles)
-                    if matched >= needed:
-                        rows.append({
-                            "doc_id": batch.column(0)[first + int(text[a])].as_py(), "item_id": ids[item[a]], "coverage": matched / int(sizes[item[a]]),
-                            "n_tiles": len(tiles), "longest_tile": max(size for _, _, size in tiles),
-                        })
-                if rows:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-
-    return docs.select("doc_id", "text").mapInArrow(batches, "doc_id long, item_id long, coverage double, n_tiles int, longest_tile int")
+    spark = docs.sparkSession
+    path = fresh_dir(spark, "benchmark-index")
+    _index(benchmark, shortest).write.parquet(path)
+    index = spark.read.schema("item_id long, item long, words array<long>, seeds array<long>").parquet(path)
+    # Equal texts of the benchmark are compared once; their ids come back at the end.
+    texts = index.groupBy("item").agg(F.first("words").alias("words"), F.first("seeds").alias("seeds"))
+    places = texts.select("item", F.size("words").alias("n_words"), F.posexplode("seeds").alias("place", "seed"))
+    hits = _shared_seeds(docs, _bit_map(places.select("seed")), shortest).join(places, "seed")
+    pairs = hits.groupBy("doc_id", "doc", "item").agg(
+        F.first("n_words").alias("n_words"), F.count("*").alias("n_hits"), F.collect_set(F.struct("start", "place")).alias("hits")
+    )
+    # A seed covers so many words at most; repeated rows of documents repeat every hit.
+    likely = pairs.where(F.size(F.array_distinct("hits.place")) * shortest >= F.col("n_words") * coverage)
+    likely = likely.withColumn("copies", F.expr("n_hits div size(hits)")).drop("n_words", "n_hits")
+    return _tiled(likely.join(index.drop("seeds"), "item"), shortest, coverage)
