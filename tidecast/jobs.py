@@ -8,15 +8,23 @@ and return the stored rows as read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidecast.operators import approximate, calibration, forecast_store, history, model_store, quality, scoring, summaries
-from tidecast.plans import backtesting, custom_model, disruption, exploration, fitting, forecasting, ingest, new_series, nightly, prediction, reconciliation, refit, tuning
+from tidecast.plans import (
+    backtesting, custom_model, disruption, events, exploration, fitting, forecasting, global_model, ingest, lead_time, logged_run, new_series, nightly, prediction, reconciliation, refit, similar_series, tuning,
+)
 from tidecast.session import fresh_dir
 from tidecast.sources import csv_files
 from tidecast.sources.tables import read_table
 
 COMPARED_DATES = ("2013-01-08", "2013-03-27")
+EVENTS = {
+    "new_year": [dt.date(year, 1, 1) for year in range(1970, 2101)],
+    "disruption": [*events.days_between("2017-02-06", "2017-03-05"), *events.days_between("2018-02-05", "2018-03-04")],
+}
 
 
 def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -384,6 +392,31 @@ def approx_series_quartiles(spark, tables_dir):
     return approximate.approx_series_quartiles(_sales(spark, tables_dir))
 
 
+def lead_time_demand(spark, tables_dir):
+    """Total demand of the next four weeks per series, with the totals that it won't exceed at 90, 95 and 98%."""
+    return lead_time.lead_time_demand(_models(spark, tables_dir))
+
+
+def forecast_with_events(spark, tables_dir):
+    """90-day forecasts with the effects of New Year and of a disruption that is expected again."""
+    return events.forecast_with_events(_sales(spark, tables_dir), EVENTS)
+
+
+def forecast_with_global_model(spark, tables_dir):
+    """Forecasts from 2017-10-01 on by one model of all series, learned from the days before, stored and loaded again."""
+    return global_model.forecast_with_global_model(_sales(spark, tables_dir), fresh_dir(spark, "global-model"), "2017-10-01")
+
+
+def forecast_run_log(spark, tables_dir):
+    """Forecast and store every series, and log what was fitted, what failed and how many rows were stored."""
+    return logged_run.forecast_run_log(_sales(spark, tables_dir), fresh_dir(spark, "logged-run"))
+
+
+def group_similar_series(spark, tables_dir):
+    """Eight groups of series whose sales follow the same week and year."""
+    return similar_series.group_similar_series(_sales(spark, tables_dir), fresh_dir(spark, "series-groups"))
+
+
 def sales_exploration(spark, tables_dir):
     """Stores, distinct items, top ten series and history statistics as one long table."""
     return exploration.exploration_report(_sales(spark, tables_dir))

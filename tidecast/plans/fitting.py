@@ -12,6 +12,7 @@ written, filtered and re-scored like any other.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Sequence
 
 import pandas as pd
@@ -37,6 +38,9 @@ FIT_FIELDS = [
     T.StructField("delta", T.ArrayType(T.DoubleType())),
     T.StructField("beta_weekly", T.ArrayType(T.DoubleType())),
     T.StructField("beta_yearly", T.ArrayType(T.DoubleType())),
+    T.StructField("beta_events", T.ArrayType(T.DoubleType())),
+    T.StructField("error", T.StringType()),
+    T.StructField("seconds", T.DoubleType()),
 ]
 
 MODEL_OUTPUT_COLUMNS = (
@@ -53,6 +57,8 @@ MODEL_OUTPUT_COLUMNS = (
     "beta_weekly",
     "beta_yearly",
 )
+#: What else is known of a fit: the text of the error that stopped it, and the time that it took.
+FIT_LOG_COLUMNS = ("error", "seconds")
 
 LINEAR_TREND_SQL = """
 WITH h AS (
@@ -70,9 +76,11 @@ FROM x GROUP BY store, item
 
 
 def _fit_row(key: tuple, pdf: pd.DataFrame, spec: ModelSpec, n_keys: int) -> dict:
+    error, started = None, time.perf_counter()
     try:
         r = fit_series(pdf["d"].to_numpy(dtype=float), pdf["y"].to_numpy(dtype=float), spec)
-    except Exception:
+    except Exception as failure:
+        error = f"{type(failure).__name__}: {failure}"
         d = pdf["d"][pdf["y"].notna()].dropna()
         r = FitResult("not_converged", int(d.nunique()), int(d.min()) if len(d) else 0,
                       int(d.max() - d.min()) if len(d) else 0)
@@ -90,6 +98,9 @@ def _fit_row(key: tuple, pdf: pd.DataFrame, spec: ModelSpec, n_keys: int) -> dic
         delta=r.delta,
         beta_weekly=r.beta_weekly,
         beta_yearly=r.beta_yearly,
+        beta_events=r.beta_events,
+        error=error,
+        seconds=time.perf_counter() - started,
     )
     return row
 
@@ -115,16 +126,17 @@ def fit_models(
     return fit_partitioned(rows, keys, spec)
 
 
-def fit_partitioned(history: DataFrame, keys: Sequence[str], spec: ModelSpec = ModelSpec()) -> DataFrame:
+def fit_partitioned(history: DataFrame, keys: Sequence[str], spec: ModelSpec = ModelSpec(), also: Sequence[str] = ()) -> DataFrame:
     """``fit_models`` for a history already hash-partitioned by ``keys`` (no further shuffle).
 
     ``history`` has the columns ``*keys, ds, y``.  Rows with a null ``ds`` or
     ``y`` are skipped inside the fit rather than filtered before it, so the
     grouped map reads the partitioned history as it is and Spark can share that
     one exchange with other branches of the same job.  Groups with a null key
-    are dropped.
+    are dropped.  ``also`` names further columns of
+    the output: ``beta_events``, ``error``, ``seconds``.
     """
-    return _fitted(history, keys, [], [((), None, spec)])
+    return _fitted(history, keys, [], [((), None, spec)], also)
 
 
 def fit_variants(history: DataFrame, keys: Sequence[str], cutoffs: Sequence[dt.date | None], specs: dict[float, ModelSpec]) -> DataFrame:
@@ -138,7 +150,7 @@ def fit_variants(history: DataFrame, keys: Sequence[str], cutoffs: Sequence[dt.d
     return _fitted(history, keys, labels, [((cutoff, name), cutoff, spec) for cutoff in cutoffs for name, spec in specs.items()])
 
 
-def _fitted(history: DataFrame, keys: Sequence[str], labels: list[T.StructField], fits: list[tuple]) -> DataFrame:
+def _fitted(history: DataFrame, keys: Sequence[str], labels: list[T.StructField], fits: list[tuple], also: Sequence[str] = ()) -> DataFrame:
     """One row per series and entry of ``fits``: its values for ``labels``, the day its history ends before, its settings."""
     ship_package()
     keys = list(keys)
@@ -180,6 +192,7 @@ def _fitted(history: DataFrame, keys: Sequence[str], labels: list[T.StructField]
         "delta",
         "beta_weekly",
         "beta_yearly",
+        *also,
     )
 
 

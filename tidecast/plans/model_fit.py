@@ -8,7 +8,8 @@ The model, on ``z = y / y_scale`` and ``t = (ds - first_ds) / span_days``::
     beta ~ Normal(0, 10)     sigma ~ HalfNormal(0.5)
 
 ``X`` holds the weekly (period 7, order 3) and yearly (period 365.25, order 10)
-Fourier terms of the days since 1970-01-01.  The negative log posterior is
+Fourier terms of the days since 1970-01-01, and a column of ones and zeros for the
+days of each event, if the settings name any.  The negative log posterior is
 minimised by block coordinate descent, each block solved exactly:
 
 * ``beta`` given the trend is a ridge regression (closed form);
@@ -47,6 +48,8 @@ class ModelSpec:
     max_iter: int = 3000
     tol: float = 1e-10
     min_sigma: float = 1e-6
+    #: The days of each event, as days since 1970-01-01.
+    event_days: tuple[tuple[int, ...], ...] = ()
 
 
 def changepoint_positions(t: np.ndarray, spec: ModelSpec) -> np.ndarray:
@@ -170,6 +173,7 @@ class FitResult:
     delta: list | None = None
     beta_weekly: list | None = None
     beta_yearly: list | None = None
+    beta_events: list | None = None
     iterations: int = 0
 
 
@@ -208,7 +212,8 @@ def fit_series(d: np.ndarray, y: np.ndarray, spec: ModelSpec = ModelSpec()) -> F
         a[:, 2:] = np.maximum(t[:, None] - cps[None, :], 0.0)
     xw = fourier_features(d, spec.weekly_period, spec.weekly_order)
     xy = fourier_features(d, spec.yearly_period, spec.yearly_order)
-    x = np.hstack([xw, xy])
+    x = np.hstack([xw, xy, *[np.isin(d, days)[:, None].astype(float) for days in spec.event_days]])
+    first_event = xw.shape[1] + xy.shape[1]
     n_beta = x.shape[1]
 
     trend_ridge = np.zeros(2 + n_cp)
@@ -320,6 +325,7 @@ def fit_series(d: np.ndarray, y: np.ndarray, spec: ModelSpec = ModelSpec()) -> F
         changepoints=[float(c) for c in cps],
         delta=[float(v) for v in theta[2:]],
         beta_weekly=[float(v) for v in beta[: 2 * spec.weekly_order]],
-        beta_yearly=[float(v) for v in beta[2 * spec.weekly_order :]],
+        beta_yearly=[float(v) for v in beta[2 * spec.weekly_order : first_event]],
+        beta_events=[float(v) for v in beta[first_event:]],
         iterations=it,
     )

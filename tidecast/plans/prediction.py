@@ -141,11 +141,12 @@ def with_model_constants(models: DataFrame) -> DataFrame:
     )
 
 
-def score(frame: DataFrame, columns: Sequence[str] = COMPONENT_COLUMNS) -> DataFrame:
+def score(frame: DataFrame, columns: Sequence[str] = COMPONENT_COLUMNS, further_effect: str | None = None) -> DataFrame:
     """Evaluate the model terms for rows carrying model columns, the constants and ``ds``.
 
     Model columns are dropped from the output; other columns pass through.
     Null coefficients (a series without a usable model) give null predictions.
+    ``further_effect`` names a column that counts beside the seasonal effects.
     """
     ds = F.col("ds")
     # Three projections: the scaled time, then the terms, then the outputs.  Each
@@ -161,6 +162,8 @@ def score(frame: DataFrame, columns: Sequence[str] = COMPONENT_COLUMNS) -> DataF
     )
     trend = F.col("_trend")
     s = F.col("_weekly") + F.col("_yearly")
+    if further_effect:
+        s = s + F.col(further_effect)
     yhat = trend * (F.lit(1.0) + s)
     z_scale = F.lit(MT.Z_95) * F.col("y_scale")
     half = z_scale * F.sqrt(F.col("sigma") * F.col("sigma") + (F.lit(1.0) + s) * (F.lit(1.0) + s) * F.col("_v"))
