@@ -2,6 +2,8 @@
 
 After Subramanya et al., "DiskANN": a vector's links are pruned so that none is
 much nearer to another linked vector, which leaves short and long links.
+Graphs are built and searched in single precision; what is in range is decided in the
+precision of the given vectors.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ BEAM = 64
 ALPHA = 1.2
 _BATCH = 256
 _EXPAND = 4
+#: More than single precision can be wrong by in a cosine.
+_ROUNDING = 1e-5
 
 
 def medoid(vectors: np.ndarray) -> int:
@@ -23,7 +27,7 @@ def medoid(vectors: np.ndarray) -> int:
 
 def robust_prune(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int = DEGREE) -> np.ndarray:
     """At most ``degree`` links for each node from its row of candidates (-1: none), padded with -1."""
-    own, far = vectors[nodes], vectors[candidates]
+    own, far = vectors[nodes], vectors.take(candidates, 0)
     distance = 1 - np.einsum("nd,ncd->nc", own, far)
     distance[(candidates < 0) | (candidates == nodes[:, None])] = np.inf
     links, rows = np.full((len(nodes), degree), -1), np.arange(len(nodes))
@@ -44,7 +48,7 @@ def greedy_search(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, e
     n, rows = len(queries), np.arange(len(queries))[:, None]
     met = np.zeros((n, len(vectors) + 1), bool)
     met[:, entry] = met[:, -1] = True
-    best, cosine = np.full((n, beam), -1), np.full((n, beam), -np.inf)
+    best, cosine = np.full((n, beam), -1), np.full((n, beam), -np.inf, vectors.dtype)
     best[:, 0], cosine[:, 0] = entry, queries @ vectors[entry]
     expanded = np.zeros((n, beam), bool)
     while True:
@@ -59,7 +63,9 @@ def greedy_search(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, e
         found.sort(axis=1)
         found[:, 1:][found[:, 1:] == found[:, :-1]] = -1
         met[rows, found] = True
-        near = np.where(found >= 0, np.einsum("nd,ncd->nc", queries, vectors[found]), -np.inf)
+        query, place = np.nonzero(found >= 0)
+        near = np.full(found.shape, -np.inf, vectors.dtype)
+        near[query, place] = np.einsum("nd,nd->n", queries.take(query, 0), vectors.take(found[query, place], 0))
         everything, cosines, done = np.concatenate([best, found], 1), np.concatenate([cosine, near], 1), np.concatenate([expanded, np.zeros(found.shape, bool)], 1)
         top = np.argpartition(-cosines, beam - 1, axis=1)[:, :beam]
         best, cosine, expanded = everything[rows, top], cosines[rows, top], done[rows, top]
@@ -67,7 +73,7 @@ def greedy_search(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, e
 
 def build(vectors: np.ndarray, seed: int = 0) -> np.ndarray:
     """Links of every vector, inserted in random order in batches that double in size."""
-    n = len(vectors)
+    n, vectors = len(vectors), vectors.astype(np.float32)
     links, entry = np.full((n, DEGREE), -1), medoid(vectors)
     order = np.random.default_rng(seed).permutation(n)
     order, done = order[order != entry], 0
@@ -98,20 +104,22 @@ def within_range(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, en
     back to all of them.
     """
     found_query, found_node = [], []
+    rough, asked = vectors.astype(np.float32), queries.astype(np.float32)
     source, target = np.repeat(np.arange(len(links)), links.shape[1]), links.ravel()
     source, target = source[target >= 0], target[target >= 0]
     order = np.argsort(np.concatenate([source, target]), kind="stable")
     beside, counts = np.concatenate([target, source])[order], np.bincount(np.concatenate([source, target]), minlength=len(links))
     first = np.cumsum(counts) - counts
     for start in range(0, len(queries), _BATCH):
-        part = queries[start : start + _BATCH]
-        best, cosine = greedy_search(vectors, links, part, entry, beam)
+        part = asked[start : start + _BATCH]
+        best, cosine = greedy_search(rough, links, part, entry, beam)
         query, place = np.nonzero(cosine >= least - slack)
         node, near = best[query, place], cosine[query, place]
         met = np.zeros((len(part), len(vectors)), bool)  # nodes that the beam had no room for are met anew
         met[query, node] = True
         while len(query):
-            inside = near >= least
+            likely = np.flatnonzero(near >= least - _ROUNDING)
+            inside = likely[np.einsum("nd,nd->n", queries[query[likely] + start], vectors[node[likely]]) >= least]
             found_query.append(query[inside] + start)
             found_node.append(node[inside])
             fan = counts[node]
@@ -121,7 +129,7 @@ def within_range(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, en
             pairs = np.unique(query[new] * len(vectors) + node[new])
             query, node = pairs // len(vectors), pairs % len(vectors)
             met[query, node] = True
-            near = np.einsum("nd,nd->n", part[query], vectors[node])
+            near = np.einsum("nd,nd->n", part[query], rough[node])
             close = near >= least - slack
             query, node, near = query[close], node[close], near[close]
     return np.concatenate([*found_query, np.empty(0, np.int64)]), np.concatenate([*found_node, np.empty(0, np.int64)])
