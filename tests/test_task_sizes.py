@@ -4,10 +4,11 @@ import pytest
 from tests.made_sales import daily_rows, feed, weekly_pattern
 
 from tidecast.operators import history
-from tidecast.plans import custom_model
+from tidecast.plans import custom_model, prediction
 
 BY_SERIES = [
     custom_model.forecast_with_custom_model,
+    prediction.sales_calendar,
 ]
 
 
