@@ -3,13 +3,14 @@
 import pytest
 from tests.made_sales import daily_rows, feed, weekly_pattern
 
-from tidecast.operators import history, quality
+from tidecast.operators import approximate, history, quality
 from tidecast.plans import custom_model, prediction
 
 BY_SERIES = [
     custom_model.forecast_with_custom_model,
     prediction.sales_calendar,
     quality.series_gaps,
+    approximate.approx_series_quartiles,
 ]
 
 
