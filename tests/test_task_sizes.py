@@ -3,7 +3,7 @@
 import pytest
 from tests.made_sales import daily_rows, feed, weekly_pattern
 
-from tidecast.operators import approximate, history, quality
+from tidecast.operators import approximate, history, quality, summaries
 from tidecast.plans import custom_model, prediction
 
 BY_SERIES = [
@@ -11,6 +11,7 @@ BY_SERIES = [
     prediction.sales_calendar,
     quality.series_gaps,
     approximate.approx_series_quartiles,
+    summaries.series_statistics,
 ]
 
 
