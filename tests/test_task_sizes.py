@@ -12,6 +12,7 @@ BY_SERIES = [
     quality.series_gaps,
     approximate.approx_series_quartiles,
     summaries.series_statistics,
+    quality.degenerate_series,
 ]
 
 
