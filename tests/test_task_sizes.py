@@ -4,7 +4,7 @@ import pytest
 from tests.made_sales import daily_rows, feed, weekly_pattern
 
 from tidecast.operators import approximate, history, quality, summaries
-from tidecast.plans import custom_model, prediction
+from tidecast.plans import custom_model, fitting, prediction
 
 BY_SERIES = [
     custom_model.forecast_with_custom_model,
@@ -13,6 +13,7 @@ BY_SERIES = [
     approximate.approx_series_quartiles,
     summaries.series_statistics,
     quality.degenerate_series,
+    fitting.fit_linear_trend,
 ]
 
 
