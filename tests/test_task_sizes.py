@@ -4,7 +4,7 @@ import pytest
 from tests.made_sales import daily_rows, feed, weekly_pattern
 
 from tidecast.operators import approximate, history, quality, summaries
-from tidecast.plans import custom_model, fitting, prediction
+from tidecast.plans import custom_model, fitting, prediction, similar_series
 
 BY_SERIES = [
     custom_model.forecast_with_custom_model,
@@ -14,6 +14,7 @@ BY_SERIES = [
     summaries.series_statistics,
     quality.degenerate_series,
     fitting.fit_linear_trend,
+    similar_series.series_profiles,
 ]
 
 
