@@ -15,6 +15,7 @@ BY_SERIES = [
     quality.degenerate_series,
     fitting.fit_linear_trend,
     similar_series.series_profiles,
+    quality.series_coverage,
 ]
 
 
