@@ -1,4 +1,7 @@
+import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from tests.conftest import folder
@@ -46,3 +49,18 @@ def test_stored_model_forecasts_unknown_series(spark, trained):
     assert set(rows) == {901, 902, 903}
     assert rows[901][6] > rows[901][3] > rows[901][0] and rows[901][3] == pytest.approx(50, rel=0.25)
     assert all(4 < yhat < 14 for yhat in rows[902].values()) and set(rows[903].values()) == {0}
+
+
+def test_sums_of_examples_give_the_model_that_the_examples_give(spark):
+    """Made-up examples with a column that never varies."""
+    random = np.random.default_rng(1)
+    features, weight = np.column_stack([random.normal(2, 1, (60, 2)), np.ones(60)]), random.uniform(1, 9, 60)
+    share = features @ [0.5, -0.2, 3] + random.normal(0, 0.1, 60)
+    columns = np.column_stack([np.ones(60), features, share])
+    points, each = G._same_moments((columns * weight[:, None]).T @ columns)
+    fits = []
+    for rows, weights in ((columns[:, 1:], weight), (points, np.full(len(points), each))):
+        table = spark.createDataFrame([(float(w), float(r[-1]), Vectors.dense(r[:-1])) for w, r in zip(weights, rows)], ["level", "share", "features"])
+        model = LinearRegression(labelCol="share", weightCol="level", regParam=1e-4, solver="normal").fit(table)
+        fits.append([*model.coefficients, model.intercept])
+    assert fits[1] == pytest.approx(fits[0], abs=1e-8)

@@ -13,7 +13,7 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,6 @@ from tidecast.session import ship_package
 #: Periods before the cutoff that the model learns to forecast from the days before each: two years of them.
 PAST_PERIODS = 8
 YEAR = 364  # whole weeks, so that weekdays match
-_EXAMPLE = "store int, item int, ds date, level double, share double, features array<double>"
 
 
 def day_features(days: np.ndarray, y: np.ndarray, ahead: np.ndarray) -> tuple[float, np.ndarray]:
@@ -62,33 +61,66 @@ def day_features(days: np.ndarray, y: np.ndarray, ahead: np.ndarray) -> tuple[fl
     return float(level), np.column_stack(columns)
 
 
-def _examples(history: DataFrame, starts: list[dt.date], horizon: int, past: bool) -> DataFrame:
-    """Features of the ``horizon`` days from each start on, from the days before it; ``past`` keeps days with sales only."""
+def _history(sales: DataFrame, cutoff: str) -> DataFrame:
+    """``day`` (since 1970) and ``y`` of every series before ``cutoff``."""
+    history = complete_history(by_series(before_cutoff(sales, cutoff, "date")))
+    return history.select(*SERIES_KEYS, F.unix_date("ds").alias("day"), "y")
+
+
+def _in_order(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    rows = rows.sort_values("day")
+    return rows["day"].to_numpy(np.int64), rows["y"].to_numpy(float)
+
+
+def _moments(history: DataFrame, first_days: list[int], horizon: int) -> np.ndarray:
+    """The weighted sums of products of 1, all features and the share, over every example of every series.
+
+    An example is a day with sales among the ``horizon`` days from one of ``first_days``
+    on, seen from the days before.  Least squares need no more of the examples than these
+    sums, so each series gives one row of them, however many examples it has.
+    """
     ship_package()
-    first_days = [(start - dt.date(1970, 1, 1)).days for start in starts]
 
-    def of_series(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("day")
-        days, y = rows["day"].to_numpy(np.int64), rows["y"].to_numpy(float)
-        found = []
+    def of_series(rows: pd.DataFrame) -> pd.DataFrame:
+        days, y = _in_order(rows)
+        total = 0
         for first in first_days:
-            known = int(np.searchsorted(days, first))
-            if not known:
+            known, end = np.searchsorted(days, (first, first + horizon))
+            if not known or known == end:
                 continue
-            ahead = np.arange(first, first + horizon)
-            sold = pd.Series(y, days).reindex(ahead).to_numpy()
-            level, features = day_features(days[:known], y[:known], ahead)
-            kept = np.flatnonzero(~np.isnan(sold)) if past else np.arange(horizon)
-            if not len(kept) or past and level <= 0:
-                continue
-            found.append(pd.DataFrame({
-                "store": key[0], "item": key[1], "ds": ahead[kept].astype("datetime64[D]").astype(object), "level": level,
-                "share": sold[kept] / level if past else np.nan, "features": list(features[kept]),
-            }))
-        return pd.concat(found) if found else pd.DataFrame(columns=["store", "item", "ds", "level", "share", "features"])
+            level, features = day_features(days[:known], y[:known], np.arange(first, first + horizon))
+            if level > 0:
+                sold = days[known:end] - first
+                columns = np.column_stack([np.ones(len(sold)), features[sold], y[known:end] / level])
+                total = total + level * columns.T @ columns
+        return pd.DataFrame({"sums": [total.ravel()] if np.ndim(total) else []}, dtype=object)
+
+    sums = history.groupBy(*SERIES_KEYS).applyInPandas(of_series, "sums array<double>")
+    found = sums.select(F.posexplode("sums").alias("place", "part")).groupBy("place").agg(F.sum("part")).orderBy("place").collect()
+    if not found:
+        raise ValueError("no series has sales to learn from")
+    width = int(len(found) ** 0.5)
+    return np.array([total for _, total in found]).reshape(width, width)
 
-    rows = history.select(*SERIES_KEYS, F.unix_date("ds").alias("day"), "y")
-    return rows.groupBy(*SERIES_KEYS).applyInPandas(of_series, _EXAMPLE)
+
+def _same_moments(sums: np.ndarray) -> tuple[np.ndarray, float]:
+    """A few points with the mean and covariance that ``sums`` has, and the weight of each.
+
+    Columns that never vary are zero: they tell nothing of the share.
+    """
+    weight, mean = sums[0, 0], sums[0, 1:] / sums[0, 0]
+    square = np.diag(sums)[1:] / weight
+    spread = np.sqrt(np.maximum(square - mean**2, 0))
+    varies = spread**2 > 1e-12 * square
+    scale = np.where(varies, spread, 1)
+    alike = (sums[1:, 1:] / weight - np.outer(mean, mean)) / np.outer(scale, scale)
+    values, vectors = np.linalg.eigh(alike[np.ix_(varies, varies)])
+    steps = np.zeros((len(values), len(mean)))
+    steps[:, varies] = (vectors * np.sqrt(np.maximum(values, 0) * len(values))).T * spread[varies]
+    centre = np.where(varies, mean, 0)
+    centre[-1] = mean[-1]
+    points = np.vstack([centre + steps, centre - steps]) if len(steps) else centre[None]
+    return points, float(weight / len(points))
 
 
 def train(sales: DataFrame, path: str, cutoff: str, horizon: int = DEFAULT_HORIZON) -> LinearRegressionModel:
@@ -96,10 +128,11 @@ def train(sales: DataFrame, path: str, cutoff: str, horizon: int = DEFAULT_HORIZ
 
     Series count by their level, since large ones vary less around it.
     """
-    end = dt.date.fromisoformat(cutoff)
-    starts = [end - dt.timedelta(days=horizon * n) for n in range(1, PAST_PERIODS + 1)]
-    history = complete_history(by_series(before_cutoff(sales, cutoff, "date")))
-    examples = _examples(history, starts, horizon, past=True).withColumn("features", array_to_vector("features"))
+    end = (dt.date.fromisoformat(cutoff) - dt.date(1970, 1, 1)).days
+    starts = [end - horizon * n for n in range(1, PAST_PERIODS + 1)]
+    points, weight = _same_moments(_moments(_history(sales, cutoff), starts, horizon))
+    rows = [(weight, float(point[-1]), Vectors.dense(point[:-1])) for point in points]
+    examples = sales.sparkSession.createDataFrame(rows, ["level", "share", "features"])
     model = LinearRegression(labelCol="share", weightCol="level", regParam=1e-4, solver="normal").fit(examples)
     model.save(path)
     return model
@@ -110,12 +143,19 @@ def forecast(sales: DataFrame, path: str, cutoff: str, horizon: int = DEFAULT_HO
 
     A series whose recent sales are zero, or less for returns, stays at that level.
     """
+    ship_package()
     model = LinearRegressionModel.load(path)
-    history = complete_history(by_series(before_cutoff(sales, cutoff, "date")))
-    days = _examples(history, [dt.date.fromisoformat(cutoff)], horizon, past=False)
-    weights = F.array(*[F.lit(float(weight)) for weight in model.coefficients])
-    share = F.aggregate(F.zip_with("features", weights, lambda value, weight: value * weight), F.lit(float(model.intercept)), lambda total, part: total + part)
-    return days.select(*SERIES_KEYS, "ds", F.when(F.col("level") > 0, F.col("level") * F.greatest(share, F.lit(0.0))).otherwise(F.col("level")).alias("yhat"))
+    weights, intercept = model.coefficients.toArray(), float(model.intercept)
+    first = (dt.date.fromisoformat(cutoff) - dt.date(1970, 1, 1)).days
+    ahead = np.arange(first, first + horizon)
+
+    def of_series(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        level, features = day_features(*_in_order(rows), ahead)
+        yhat = level * np.maximum(features @ weights + intercept, 0) if level > 0 else level
+        return pd.DataFrame({"store": key[0], "item": key[1], "day": ahead, "yhat": yhat})
+
+    days = _history(sales, cutoff).groupBy(*SERIES_KEYS).applyInPandas(of_series, "store int, item int, day int, yhat double")
+    return days.select(*SERIES_KEYS, F.date_from_unix_date("day").alias("ds"), "yhat")
 
 
 def forecast_with_global_model(sales: DataFrame, path: str, cutoff: str, horizon: int = DEFAULT_HORIZON) -> DataFrame:
