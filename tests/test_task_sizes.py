@@ -4,7 +4,7 @@ import pytest
 from tests.made_sales import daily_rows, feed, weekly_pattern
 
 from tidecast.operators import approximate, history, quality, summaries
-from tidecast.plans import custom_model, fitting, prediction, similar_series
+from tidecast.plans import custom_model, fitting, nightly, prediction, refit, similar_series
 
 BY_SERIES = [
     custom_model.forecast_with_custom_model,
@@ -24,3 +24,19 @@ def test_a_larger_feed_gets_more_tasks(spark, monkeypatch, job):
     monkeypatch.setattr(history, "ROWS_PER_TASK", 50, raising=False)
     sales = feed(spark, *[daily_rows(store, 1, "2017-01-01", 40, weekly_pattern(5)) for store in range(30)])
     assert job(sales).rdd.getNumPartitions() == 24  # for 1,200 rows
+
+
+def _refit(sales):
+    return refit.refit_changed_series(sales, sales.sparkSession.createDataFrame([], nightly.MODELS_DDL))
+
+
+PARTITIONED = [
+    _refit,
+]
+
+
+@pytest.mark.parametrize("job", PARTITIONED, ids=["refit"])
+def test_larger_tables_are_partitioned_further(spark, monkeypatch, capsys, job):
+    monkeypatch.setattr(history, "ROWS_PER_TASK", 50, raising=False)
+    job(feed(spark, *[daily_rows(store, 1, "2017-01-01", 40, weekly_pattern(5)) for store in range(30)])).explain()
+    assert ", 24), REPARTITION_BY_NUM" in capsys.readouterr().out
