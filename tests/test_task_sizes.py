@@ -4,7 +4,8 @@ import pytest
 from tests.made_sales import daily_rows, feed, weekly_pattern
 
 from tidecast.operators import approximate, history, quality, summaries
-from tidecast.plans import custom_model, fitting, nightly, prediction, refit, similar_series
+from tidecast.operators.history import complete_history
+from tidecast.plans import custom_model, fitting, nightly, prediction, reconciliation, refit, similar_series
 
 BY_SERIES = [
     custom_model.forecast_with_custom_model,
@@ -32,10 +33,11 @@ def _refit(sales):
 
 PARTITIONED = [
     _refit,
+    lambda sales: reconciliation.node_histories(complete_history(sales)),
 ]
 
 
-@pytest.mark.parametrize("job", PARTITIONED, ids=["refit"])
+@pytest.mark.parametrize("job", PARTITIONED, ids=["refit", "hierarchy"])
 def test_larger_tables_are_partitioned_further(spark, monkeypatch, capsys, job):
     monkeypatch.setattr(history, "ROWS_PER_TASK", 50, raising=False)
     job(feed(spark, *[daily_rows(store, 1, "2017-01-01", 40, weekly_pattern(5)) for store in range(30)])).explain()

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.operators.history import by_series, complete_history
+from tidecast.operators.history import by_series, complete_history, partition_by_series, partitions_for
 from tidecast.plans.fitting import fit_models
 from tidecast.plans.model_fit import ModelSpec
 from tidecast.plans.prediction import DEFAULT_HORIZON, PREDICTION_COLUMNS, score, with_model_constants
@@ -34,14 +34,17 @@ def node_histories(history: DataFrame, active_days: int = 28) -> DataFrame:
     A series is active if it has two days at least, the last of them within
     ``active_days`` days of the last day of all.  Inapplicable keys are 0.
     """
-    last = history.agg(F.max("ds")).first()[0]
+    last, tasks = history.agg(F.max("ds")).first()[0], partitions_for(history)
+    history = partition_by_series(history.select("store", "item", "ds", "y"), n=tasks)
     spans = history.groupBy("store", "item").agg(F.count("*").alias("days"), F.max("ds").alias("last"))
     active = spans.where((F.col("days") >= 2) & (F.col("last") > F.date_sub(F.lit(last).cast("date"), active_days)))
     series = history.join(active.select("store", "item"), ["store", "item"], "left_semi")
+    stores = series.repartition(tasks, "store", "ds").groupBy("store", "ds").agg(F.sum("y").alias("y"))
+    chain = stores.groupBy("ds").agg(F.sum("y").alias("y"))
     none = F.lit(0)
-    levels = [("series", F.col("store"), F.col("item")), ("store", F.col("store"), none), ("chain", none, none)]
-    nodes = F.explode(F.array(*[F.struct(F.lit(name).alias("level"), store.alias("_store"), item.alias("_item")) for name, store, item in levels]))
-    return series.select(nodes.alias("node"), "ds", "y").groupBy("node.level", "node._store", "node._item", "ds").agg(F.sum("y").alias("y"))
+    levels = [("series", series, F.col("store"), F.col("item")), ("store", stores, F.col("store"), none), ("chain", chain, none, none)]
+    nodes = [days.select(F.lit(name).alias("level"), store.alias("_store"), item.alias("_item"), "ds", "y") for name, days, store, item in levels]
+    return nodes[0].unionByName(nodes[1]).unionByName(nodes[2])
 
 
 def add_up(own: DataFrame) -> DataFrame:
@@ -82,7 +85,7 @@ def reconciled_forecast(sales: DataFrame, horizon: int = DEFAULT_HORIZON, active
     complete_history(by_series(sales)).write.parquet(f"{folder}/history")
     history = spark.read.parquet(f"{folder}/history")
     last = history.agg(F.max("ds")).first()[0]
-    models = with_model_constants(fit_models(node_histories(history, active_days), NODE, spec))
+    models = with_model_constants(fit_models(node_histories(history, active_days), NODE, spec, partitions_for(history)))
     first, final = (F.date_add(F.lit(last).cast("date"), n) for n in (1, horizon))
     days = models.withColumn("ds", F.explode(F.sequence(first, final))).withColumn("_y_scale", F.col("y_scale"))
     own = score(days.withColumnsRenamed({"_store": "of_store", "_item": "of_item", "_y_scale": "scale"}), PREDICTION_COLUMNS)
