@@ -6,6 +6,7 @@ from tests.made_sales import daily_rows, feed, weekly_pattern
 from tidecast.operators import approximate, history, quality, summaries
 from tidecast.operators.history import complete_history
 from tidecast.plans import custom_model, fitting, nightly, prediction, reconciliation, refit, similar_series
+from tidecast.streaming import forecast_alerts
 
 BY_SERIES = [
     custom_model.forecast_with_custom_model,
@@ -27,6 +28,10 @@ def test_a_larger_feed_gets_more_tasks(spark, monkeypatch, job):
     assert job(sales).rdd.getNumPartitions() == 24  # for 1,200 rows
 
 
+def _stored_forecasts(sales):
+    return sales.selectExpr("store", "item", "date as ds", "date'2016-12-31' as training_date", "sales as y", "1d as yhat", "0d as yhat_lower", "2d as yhat_upper")
+
+
 def _refit(sales):
     return refit.refit_changed_series(sales, sales.sparkSession.createDataFrame([], nightly.MODELS_DDL))
 
@@ -34,10 +39,11 @@ def _refit(sales):
 PARTITIONED = [
     _refit,
     lambda sales: reconciliation.node_histories(complete_history(sales)),
+    lambda sales: forecast_alerts.forecasts_in_force(_stored_forecasts(sales)),
 ]
 
 
-@pytest.mark.parametrize("job", PARTITIONED, ids=["refit", "hierarchy"])
+@pytest.mark.parametrize("job", PARTITIONED, ids=["refit", "hierarchy", "forecasts_in_force"])
 def test_larger_tables_are_partitioned_further(spark, monkeypatch, capsys, job):
     monkeypatch.setattr(history, "ROWS_PER_TASK", 50, raising=False)
     job(feed(spark, *[daily_rows(store, 1, "2017-01-01", 40, weekly_pattern(5)) for store in range(30)])).explain()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.operators.forecast_store import as_dates_and_doubles
-from tidecast.operators.history import observed_history
+from tidecast.operators.history import observed_history, partitions_for
 from tidecast.session import fresh_dir
 from tidecast.sources import changes
 from tidecast.streaming.daily_history import sales_stream
@@ -29,14 +29,14 @@ DAYS_DDL = (
 def forecasts_in_force(stored: DataFrame) -> DataFrame:
     """For each series and day, the latest forecast with both bounds that was made on or before that day."""
     usable = as_dates_and_doubles(stored).where("training_date <= ds AND yhat_lower IS NOT NULL AND yhat_upper IS NOT NULL")
-    latest = usable.groupBy(*DAY).agg(F.max_by(F.struct(*FORECAST), F.col("training_date")).alias("f"))
+    latest = usable.repartition(partitions_for(stored), *DAY).groupBy(*DAY).agg(F.max_by(F.struct(*FORECAST), F.col("training_date")).alias("f"))
     return latest.select(*DAY, *[f"f.{c}" for c in FORECAST])
 
 
 def _latest(days: DataFrame) -> DataFrame:
     """The last judgement of each series and day."""
     values = [c for c in days.columns if c not in DAY]
-    return days.groupBy(*DAY).agg(F.max_by(F.struct(*values), F.col("version")).alias("v")).select(*DAY, *[f"v.{c}" for c in values])
+    return days.repartition(partitions_for(days), *DAY).groupBy(*DAY).agg(F.max_by(F.struct(*values), F.col("version")).alias("v")).select(*DAY, *[f"v.{c}" for c in values])
 
 
 def judged_days(feed: DataFrame, before: DataFrame, in_force: DataFrame) -> DataFrame:
@@ -45,13 +45,14 @@ def judged_days(feed: DataFrame, before: DataFrame, in_force: DataFrame) -> Data
     ``before`` has the latest judgement of each day.  ``event`` tells what the batch
     did: ``raised``, ``corrected`` (other sales or direction), ``withdrawn`` or null.
     """
-    new = observed_history(feed).withColumnRenamed("y", "new")
+    tasks = max(partitions_for(feed), partitions_for(in_force))
+    new = observed_history(feed.repartition(tasks, "store", "item", F.col("date"))).withColumnRenamed("y", "new")
     # Only the days between the batch's first and last one can have changed.
     first, last = new.agg(F.min("ds"), F.max("ds")).first()
     near = F.col("ds").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
     old = before.where(near).select(*DAY, F.col("y").alias("old"), F.col("direction").alias("was"), "version")
     y = F.when(F.col("old").isNotNull() | F.col("new").isNotNull(), F.coalesce("old", F.lit(0)) + F.coalesce("new", F.lit(0)))
-    days = new.join(old, list(DAY), "left").withColumn("y", y).join(in_force.where(near), list(DAY), "left")
+    days = new.join(old, list(DAY), "left").withColumn("y", y).join(in_force.where(near).repartition(tasks, *DAY), list(DAY), "left")
     direction = F.when(F.col("y") < F.col("yhat_lower"), "below").when(F.col("y") > F.col("yhat_upper"), "above")
     is_, was = F.col("direction").isNotNull(), F.col("was").isNotNull()
     changed = (F.col("direction") != F.col("was")) | ~F.col("y").eqNullSafe(F.col("old"))
