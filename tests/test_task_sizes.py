@@ -5,7 +5,7 @@ from tests.made_sales import daily_rows, feed, weekly_pattern
 
 from tidecast.operators import approximate, history, quality, summaries
 from tidecast.operators.history import complete_history
-from tidecast.plans import custom_model, fitting, nightly, prediction, reconciliation, refit, similar_series
+from tidecast.plans import custom_model, fitting, new_series, nightly, prediction, reconciliation, refit, similar_series
 from tidecast.streaming import forecast_alerts
 
 BY_SERIES = [
@@ -48,3 +48,10 @@ def test_larger_tables_are_partitioned_further(spark, monkeypatch, capsys, job):
     monkeypatch.setattr(history, "ROWS_PER_TASK", 50, raising=False)
     job(feed(spark, *[daily_rows(store, 1, "2017-01-01", 40, weekly_pattern(5)) for store in range(30)])).explain()
     assert ", 24), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_peers_are_summed_per_day_before_they_are_grouped(spark, capsys):
+    sales = feed(spark, daily_rows(1, 1, "2016-01-01", 400, weekly_pattern(9)), daily_rows(2, 1, "2017-01-01", 40, weekly_pattern(5)))
+    new_series.forecast_new_series(sales).explain()
+    below = capsys.readouterr().out.split("Generate explode(array(", 1)[1].splitlines()[1:3]
+    assert any("HashAggregate(keys=[item" in line for line in below), below

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidecast import SERIES_KEYS
-from tidecast.operators.history import by_series, complete_history
+from tidecast.operators.history import by_series, complete_history, partitions_for
 from tidecast.plans.fitting import fit_models
 from tidecast.plans.model_fit import ModelSpec
 from tidecast.plans.prediction import DEFAULT_HORIZON, PREDICTION_COLUMNS, future_days, score, with_model_constants
@@ -42,13 +42,14 @@ def forecast_new_series(sales: DataFrame, horizon: int = DEFAULT_HORIZON, full_y
         F.coalesce("item_peers", F.lit(peers.count())).alias("peers"),
     )
     groups = [F.struct(F.lit(same).alias("same_item"), item.alias("peer_item")) for same, item in ((True, F.col("item")), (False, F.lit(0)))]
-    peer_days = history.join(peers.select(*keys), keys, "left_semi").select("ds", "y", F.explode(F.array(*groups)).alias("group")).select("ds", "y", "group.*")
-    needed = peer_days.join(new.select(*GROUP).distinct(), list(GROUP), "left_semi")
-    means = needed.groupBy(*GROUP, "ds").agg(F.avg("y").alias("y"))
+    # Summed per item and day first: the group of all items has every row of the history.
+    item_days = history.join(peers.select(*keys), keys, "left_semi").groupBy("item", "ds").agg(F.sum("y").alias("y"), F.count("y").alias("n"))
+    peer_days = item_days.select("ds", "y", "n", F.explode(F.array(*groups)).alias("group")).groupBy("group", "ds").agg((F.sum("y") / F.sum("n")).alias("y"))
+    means = peer_days.select("group.*", "ds", "y").join(F.broadcast(new.select(*GROUP).distinct()), list(GROUP), "left_semi")
 
     shared = history.join(new, keys).select(*keys, *GROUP, "ds", "y").join(means.withColumnRenamed("y", "peer_y"), [*GROUP, "ds"])
     ratios = shared.groupBy(*keys).agg(F.try_divide(F.sum("y").cast("double"), F.sum("peer_y")).alias("ratio"))
     days = future_days(new, horizon, [*keys, *GROUP, "peers"]).join(ratios, keys, "left")
-    models = with_model_constants(fit_models(means, GROUP, spec))
+    models = with_model_constants(fit_models(means, GROUP, spec, partitions_for(history)))
     found = score(days.join(models, list(GROUP), "left"), PREDICTION_COLUMNS)
     return found.select(*keys, "ds", "peers", "ratio", (F.col("ratio") * F.col("yhat")).alias("yhat"))
