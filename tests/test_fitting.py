@@ -1,5 +1,6 @@
 import datetime as dt
 import math
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tests.conftest import folder
 from tidecast.plans import backtesting as BT
 from tidecast.plans import fitting as FT
 from tidecast.plans import forecasting as FC
-from tidecast.plans.model_fit import ModelSpec, fit_series, fourier_features
+from tidecast.plans.model_fit import ModelSpec, SquareSums, changepoint_positions, fit_series, fourier_features
 from tidecast.sources.tables import read_table
 
 EPOCH_2013 = (dt.date(2013, 1, 1) - dt.date(1970, 1, 1)).days
@@ -80,6 +81,22 @@ def test_lasso_block_satisfies_optimality():
     assert np.all(np.abs(grad[2:][~nz]) <= lam * (1 + 1e-4) + 1e-6 * scale)
 
 
+@pytest.mark.parametrize("n", [2, 30, 700])
+def test_sums_by_stretch_equal_the_products_of_all_days(n):
+    rng = np.random.default_rng(n)
+    d = np.sort(rng.choice(np.arange(16000, 17000), n, replace=False)).astype(float)
+    t = (d - d[0]) / (d[-1] - d[0])
+    cps = changepoint_positions(t, ModelSpec())
+    a = np.column_stack([np.ones_like(t), t, np.maximum(t[:, None] - cps, 0)])
+    x = np.hstack([fourier_features(d, 7, 3), np.isin(d, d[::5])[:, None]])
+    theta, beta = rng.normal(size=a.shape[1]), rng.normal(size=x.shape[1])
+    trend, season = a * (1 + x @ beta)[:, None], x * (a @ theta)[:, None]
+    sums = SquareSums(t, x, cps)
+    own, mixed = sums.trend(beta, theta)
+    assert np.allclose(own, trend.T @ trend) and np.allclose(sums.trend(beta), own)
+    assert np.allclose(mixed, trend.T @ season) and np.allclose(sums.seasonal(theta), season.T @ season)
+
+
 @pytest.mark.parametrize(
     "d,y,status",
     [
@@ -261,6 +278,12 @@ def test_backtest_matches_brute_force(spark):
     assert r.rmse == pytest.approx(math.sqrt(np.mean(err**2)), rel=1e-9)
 
 
+def test_a_series_is_read_once_for_all_origins(spark, capsys):
+    d = range(17000, 17100)
+    BT.rolling_origin_backtest(sales_frame(spark, {(1, 1): (d, [3] * 100)})).explain()
+    assert re.search(r"FlatMapGroupsInPandas \[store#\d+, item#\d+\]", capsys.readouterr().out)
+
+
 def test_refit_only_changed_series(spark, tmp_path):
     from tidecast.plans import refit as RF
 
