@@ -149,6 +149,20 @@ def test_disruption_counts_closed_days_and_ignores_later_sales_in_what_was_expec
     assert high[1].expected_observed == low[1].expected_observed and high[1].actual == 2400
 
 
+def test_disruption_gives_the_same_sums_however_spark_joins(spark):
+    sales = feed(spark, *[daily_rows(store, 1, "2017-01-01", 340, weekly_pattern(90 + store, store)) for store in range(1, 9)])
+    usual = sorted(disruption_impact(sales).collect())
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert sorted(disruption_impact(sales).collect()) == usual
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_new_series_borrow_from_the_same_item_or_from_all(spark):
     peers = [daily_rows(1, 1, "2016-01-01", 400, weekly_pattern(10)), daily_rows(2, 1, "2016-01-01", 500, weekly_pattern(20)), daily_rows(1, 2, "2016-01-01", 400, weekly_pattern(60))]
     new = [

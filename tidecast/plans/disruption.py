@@ -39,9 +39,12 @@ def disruption_impact(
         (F.col("days") >= 2) & (F.col("until") >= F.date_sub(first, active_days))
     )
     models = with_model_constants(fit_partitioned(active.select(*keys, "ds", "y"), keys, spec))
-    expected = score(models.withColumn("ds", F.explode(F.sequence(first, last))), PREDICTION_COLUMNS)
-    actual = complete_history(by_series(sales.where(F.col("date").between(first, last)))).select(*keys, "ds", "y")
-    days = expected.join(actual, [*keys, "ds"], "left")
+    # Joined series by series, so that a series' days stay together in order and their sums never differ between runs.
+    by_day = F.map_from_entries(F.collect_list(F.struct("ds", "y"))).alias("_sold")
+    actual = complete_history(by_series(sales.where(F.col("date").between(first, last)))).groupBy(*keys).agg(by_day)
+    calendar = F.transform(F.sequence(first, last), lambda ds: F.struct(ds.alias("ds"), F.try_element_at("_sold", ds).alias("y")))
+    ahead = models.join(actual, keys, "left").select(*models.columns, F.inline(calendar))
+    days = score(ahead, PREDICTION_COLUMNS)
     sold = F.col("y").isNotNull()
 
     def expected_on(days_of_kind):
