@@ -11,6 +11,7 @@ from tests.conftest import folder
 from tidecast.plans import backtesting as BT
 from tidecast.plans import fitting as FT
 from tidecast.plans import forecasting as FC
+from tidecast.plans import model_fit
 from tidecast.plans.model_fit import ModelSpec, SquareSums, changepoint_positions, fit_series, fourier_features
 from tidecast.sources.tables import read_table
 
@@ -97,6 +98,19 @@ def test_sums_by_stretch_equal_the_products_of_all_days(n):
     assert np.allclose(mixed, trend.T @ season) and np.allclose(sums.seasonal(theta), season.T @ season)
 
 
+def test_fits_of_the_same_days_share_what_prior_scales_leave_alone(monkeypatch):
+    d, rng = np.arange(16000.0, 16900.0), np.random.default_rng(3)
+    y = 100 + np.maximum(d - 16450, 0) / 9 + 10 * np.sin(2 * np.pi * d / 7) + rng.normal(0, 5, len(d))
+    specs = [ModelSpec(changepoint_prior_scale=scale) for scale in (0.5, 0.05, 0.0002, 0.0001)]
+    apart = [fit_series(d, y, spec) for spec in specs]
+    made, known = [], {}
+    monkeypatch.setattr(model_fit, "SquareSums", lambda *terms: made.append(terms) or SquareSums(*terms))
+    together = [fit_series(d, y, spec, known) for spec in specs]
+    assert together == apart and len(made) == 1
+    assert any(together[1].delta) and together[0].delta != together[1].delta
+    assert not any(together[2].delta) and together[3] is together[2]
+
+
 @pytest.mark.parametrize(
     "d,y,status",
     [
